@@ -137,44 +137,15 @@ def sessions(df: DataFrame, keys: Sequence[str], bucket: Column, ts: Column, gap
     return d.withColumn(name, sess).drop("_ts", "_n", "_prev", "_start", "_sess")
 
 
-def preceding_rows_frame(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[Column],
-                         n: int, specs: Sequence[tuple[str, str, Column]]) -> DataFrame:
-    """Aggregates over the current row and up to ``n`` rows before it.
-
-    Each bucket borrows the ``n`` rows that precede its first row (found
-    among the last ``n`` rows of earlier buckets) as read-only halo rows.
-    """
-    keys = list(keys)
-    part = _cols(keys) + [F.col(BUCKET)]
-    cols = df.columns
-    d = df.withColumn(BUCKET, bucket).withColumn("_halo", F.lit(False))
-    ordk = [o.alias(f"_k{i}") for i, o in enumerate(order)]
-    d = d.select("*", *ordk)
-    kcols = [F.col(f"_k{i}") for i in range(len(order))]
-    wdesc = Window.partitionBy(*part).orderBy(*[k.desc() for k in kcols])
-    tail = d.withColumn("_rd", F.row_number().over(wdesc)).where(F.col("_rd") <= n).drop("_rd")
-    wt = Window.partitionBy(*_cols(keys)).orderBy(F.col(BUCKET), *kcols)
-    row = F.struct(*[F.col(c) for c in cols + [f"_k{i}" for i in range(len(order))]])
-    tail = tail.select(
-        *keys, BUCKET, *kcols,
-        F.collect_list(row).over(wt.rowsBetween(-n, -1)).alias("_before"),
-        F.row_number().over(Window.partitionBy(*part).orderBy(*kcols)).alias("_ri"),
-    ).where(F.col("_ri") == 1)
-    halo = tail.select(BUCKET, F.explode("_before").alias("_r")).select(
-        BUCKET, "_r.*").withColumn("_halo", F.lit(True))
-    allrows = d.unionByName(halo.select(*d.columns))
-    w = Window.partitionBy(*part).orderBy(*kcols).rowsBetween(-n, Window.currentRow)
-    for name, kind, expr in specs:
-        allrows = allrows.withColumn(name, _LOCAL[kind](expr).over(w))
-    return allrows.where(~F.col("_halo")).drop(BUCKET, "_halo", *[f"_k{i}" for i in range(len(order))])
-
-
 def trailing_range_frame(df: DataFrame, keys: Sequence[str], ts: Column, width: int, span: int,
                          specs: Sequence[tuple[str, str, Column]]) -> DataFrame:
     """Aggregates over rows of the key with ``ts - span <= t <= ts`` (numeric ts).
 
     Buckets are ``width`` wide; rows in the last ``span`` units of a bucket
-    are copied into the next bucket as read-only halo rows.
+    are copied into the next bucket as read-only halo rows, so every frame is
+    complete inside one ``(key, bucket)`` partition.  With ``ts`` a dense row
+    number this is also the "current row and ``span`` rows before it" frame.
+    Kinds: ``sum``, ``count``, ``max``, ``min``, ``avg``.
     """
     if width < span:
         raise ValueError("bucket width must be at least the frame span")
@@ -188,3 +159,24 @@ def trailing_range_frame(df: DataFrame, keys: Sequence[str], ts: Column, width:
     for name, kind, expr in specs:
         allrows = allrows.withColumn(name, _LOCAL[kind](expr).over(w))
     return allrows.where(~F.col("_halo")).drop(BUCKET, "_halo", "_t")
+
+
+def running_concat(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[Column],
+                   value: Column, name: str, seed: str = "", sep: str = "-") -> DataFrame:
+    """A growing text trail per key: ``seed`` then every non-null value so
+    far, joined by ``sep``.  Output size is quadratic in a key's row count."""
+    keys = list(keys)
+    part = _cols(keys) + [F.col(BUCKET)]
+    d = df.withColumn(BUCKET, bucket).withColumn("_v", value.cast("string"))
+    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("_local", F.array_join(F.collect_list("_v").over(w), sep))
+    ordk = F.struct(*_order_exprs(order), F.col("_v").alias("_val"))
+    per_bucket = d.groupBy(*part).agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(ordk)), lambda x: x["_val"]), sep).alias("_bs"))
+    wb = Window.partitionBy(*_cols(keys)).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_bucket.select(*part, F.array_join(
+        F.filter(F.collect_list("_bs").over(wb), lambda x: x != ""), sep).alias("_prior"))
+    out = d.join(prior, on=keys + [BUCKET], how="inner")
+    parts = [F.when(F.col(c) != "", F.col(c)) for c in ("_prior", "_local")]
+    trail = F.concat_ws(sep, *([F.lit(seed)] if seed else []), *parts)
+    return out.withColumn(name, trail).drop(BUCKET, "_v", "_local", "_prior")
