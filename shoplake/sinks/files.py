@@ -37,8 +37,11 @@ def write_lines(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorife
 def write_partitioned(df: DataFrame, path: str, route_cols: Sequence[str], mode: str = "errorifexists") -> None:
     """Each value of ``route_cols`` into its own sub-directory.
 
-    Rows are clustered by the route first so every task writes few files."""
-    df.repartition(*route_cols).write.mode(mode).partitionBy(*route_cols).parquet(path)
+    Rows are not shuffled by the route: a route holding most of the rows
+    would otherwise land in one task.  The writer sorts each task's rows by
+    the route, so a task keeps one open file at a time.
+    """
+    df.write.mode(mode).partitionBy(*route_cols).parquet(path)
 
 
 def write_hashed(df: DataFrame, path: str, key: str, n: int, mode: str = "errorifexists") -> None:
