@@ -25,7 +25,8 @@ def write_sorted_csv(df: DataFrame, path: str, order: Sequence, header: bool = T
     ``orderBy`` range-partitions the rows, so part files are written in
     order and each holds a sorted slice; nothing is funnelled into one task.
     """
-    df.orderBy(*order).write.mode(mode).option("header", header).csv(path)
+    ordered = df.orderBy(*order) if order else df
+    ordered.write.mode(mode).option("header", header).csv(path)
 
 
 def write_lines(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists") -> None:
