@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 
@@ -18,4 +19,5 @@ def sf_dir(data_root):
 @pytest.fixture(scope="session")
 def spark():
     return build_session("local[*]", shuffle_partitions=8,
-                         extra={"spark.driver.memory": "8g", "spark.sql.mapKeyDedupPolicy": "LAST_WIN"})
+                         extra={"spark.driver.memory": "8g", "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+                                "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="shoplake-warehouse-")})
