@@ -4,8 +4,6 @@ an incremental poll with a stored cursor."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,7 +96,7 @@ def job_postings_incremental_poll(spark: SparkSession, data_dir: str, polls: int
                                   root: str | None = None) -> DataFrame:
     """Everything shipped by ``polls`` consecutive polls from cursor 0."""
     base = root or scratch_path(spark, "postings-poll")
-    state, sink = os.path.join(base, "state"), os.path.join(base, "sink")
+    state, sink = f"{base}/state", f"{base}/sink"
     for _ in range(polls):
         poll_postings(spark, data_dir, state, sink)
     return incremental.shipped(spark, sink).select("job_id", "line")

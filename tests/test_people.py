@@ -49,6 +49,7 @@ def test_salary_upper_examples(spark):
 def test_poll_resumes_from_cursor_without_repeats(spark, sf_dir, tmp_path):
     rows = J.postings(spark, sf_dir)
     ids = sorted(r[0] for r in rows.select(J.numeric_id()).collect() if r[0] is not None and r[0] > 0)
+    assert incremental.read_cursor(spark, str(tmp_path / "state"), "job_postings") == 0
     half = ids[len(ids) // 2]
     state, sink = str(tmp_path / "state"), str(tmp_path / "sink")
     first = incremental.poll_once(spark, rows.where(J.numeric_id() <= half), J.numeric_id(),
