@@ -44,7 +44,8 @@ def register_place_words(spark: SparkSession) -> None:
 
 
 def longest(words: pd.Series) -> str:
-    """The longest word; ties go to the first in byte order."""
+    """The longest word; ties go to the first in byte order.  A pandas
+    aggregate for use over bounded groups (one record's words)."""
     w = words.dropna()
     if w.empty:
         return None
@@ -57,8 +58,18 @@ def register_longest_word(spark: SparkSession) -> None:
     udfs.register_pandas_aggregate(spark, "longest_word", longest, "string")
 
 
+def register_longest_of(spark: SparkSession) -> None:
+    """Scalar SQL function over a word array: the longest word, ties to the
+    first in byte order.  Runs as one array expression in generated code."""
+    udfs.register_sql_function(
+        spark, "longest_of", "words ARRAY<STRING>", "STRING",
+        "aggregate(words, CAST(NULL AS STRING), (acc, x) -> CASE WHEN x IS NULL THEN acc "
+        "WHEN acc IS NULL OR char_length(x) > char_length(acc) "
+        "OR (char_length(x) = char_length(acc) AND x < acc) THEN x ELSE acc END)")
+
+
 LISTING_WORDS_QUERY = """
-SELECT h.listing_id, clean_year(h.house_age) AS build_year, longest_word(w.word) AS longest
+SELECT h.listing_id, clean_year(h.house_age) AS build_year, longest_of(collect_list(w.word)) AS longest
 FROM house_sales h, LATERAL place_words(h.part_place) w
 GROUP BY h.listing_id, h.house_age
 """
@@ -66,10 +77,10 @@ GROUP BY h.listing_id, h.house_age
 
 def sql_with_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listing: cleaned build year (SQL scalar function) and the longest
-    place word (SQL table function, then a pandas aggregate over one
-    listing's own words, a bounded group)."""
+    place word (SQL table function, then a scalar function over the
+    listing's own words, a group bounded by one text)."""
     return udfs.sql_with_functions(spark, LISTING_WORDS_QUERY,
-                                   [register_clean_year, register_place_words, register_longest_word],
+                                   [register_clean_year, register_place_words, register_longest_of],
                                    house_sales=load(spark, data_dir, "house_sales"))
 
 

@@ -28,3 +28,11 @@ def test_file_inventory_lists_the_tables(spark, sf_dir):
     inv = Ad.file_inventory(spark, sf_dir).collect()
     assert any(r["path"].endswith(".parquet") for r in inv)
     assert all(r["size"] > 0 for r in inv)
+
+
+def test_pandas_aggregate_over_bounded_groups(spark):
+    Ad.register_longest_word(spark)
+    df = spark.createDataFrame([(1, "bb"), (1, "aa"), (1, None), (2, "c"), (3, None)], "k int, w string")
+    df.createOrReplaceTempView("words_by_key")
+    got = {r["k"]: r["l"] for r in spark.sql("SELECT k, longest_word(w) AS l FROM words_by_key GROUP BY k").collect()}
+    assert got == {1: "aa", 2: "c", 3: None}
