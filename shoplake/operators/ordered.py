@@ -164,19 +164,26 @@ def trailing_range_frame(df: DataFrame, keys: Sequence[str], ts: Column, width:
 def running_concat(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[Column],
                    value: Column, name: str, seed: str = "", sep: str = "-") -> DataFrame:
     """A growing text trail per key: ``seed`` then every non-null value so
-    far, joined by ``sep``.  Output size is quadratic in a key's row count."""
+    far, joined by ``sep``.  Output size is quadratic in a key's row count.
+
+    Each bucket's whole trail is built once; a row's part of it is a prefix
+    whose length is a running sum of value lengths, so rows copy a substring
+    instead of re-joining a growing list.
+    """
     keys = list(keys)
     part = _cols(keys) + [F.col(BUCKET)]
     d = df.withColumn(BUCKET, bucket).withColumn("_v", value.cast("string"))
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("_local", F.array_join(F.collect_list("_v").over(w), sep))
+    step = F.when(F.col("_v").isNotNull(), F.char_length("_v") + len(sep)).otherwise(0)
+    d = d.withColumn("_plen", F.sum(step).over(w))
     ordk = F.struct(*_order_exprs(order), F.col("_v").alias("_val"))
     per_bucket = d.groupBy(*part).agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(ordk)), lambda x: x["_val"]), sep).alias("_bs"))
     wb = Window.partitionBy(*_cols(keys)).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_bucket.select(*part, F.array_join(
+    prior = per_bucket.select(*part, "_bs", F.array_join(
         F.filter(F.collect_list("_bs").over(wb), lambda x: x != ""), sep).alias("_prior"))
     out = d.join(prior, on=keys + [BUCKET], how="inner")
-    parts = [F.when(F.col(c) != "", F.col(c)) for c in ("_prior", "_local")]
+    local = F.when(F.col("_plen") > 0, F.substring("_bs", F.lit(1), F.col("_plen") - len(sep)))
+    parts = [F.when(F.col("_prior") != "", F.col("_prior")), local]
     trail = F.concat_ws(sep, *([F.lit(seed)] if seed else []), *parts)
-    return out.withColumn(name, trail).drop(BUCKET, "_v", "_local", "_prior")
+    return out.withColumn(name, trail).drop(BUCKET, "_v", "_plen", "_bs", "_prior")
