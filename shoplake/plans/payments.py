@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import interval_join
 from ..sources.tables import load
 
 
@@ -46,30 +47,12 @@ def order_receipt_window_join(spark: SparkSession, data_dir: str, size: int = 5)
             .select("tx_id", "order_id", "pay_time", "receipt_time", "pay_channel", "window_start"))
 
 
-def interval_pairs(left: DataFrame, right: DataFrame, key: str, lt: str, rt: str, lower: int,
-                   upper: int, how: str = "inner") -> DataFrame:
-    """Rows of ``left`` and ``right`` with equal ``key`` and
-    ``lt + lower < rt < lt + upper`` (integer times, both bounds exclusive).
-
-    ``right`` rows sit in buckets of the window's width; each ``left`` row
-    looks into the buckets its window overlaps, so a pair is found once.
-    """
-    width = max(upper - lower, 1)
-    lo = F.floor((F.col(lt) + lower + 1) / width)
-    hi = F.floor((F.col(lt) + upper - 1) / width)
-    l_b = left.withColumn("_b", F.explode(F.sequence(lo, hi)))
-    r_b = right.withColumn("_rb", F.floor(F.col(rt) / width))
-    cond = ((l_b[key] == r_b[key]) & (l_b["_b"] == r_b["_rb"])
-            & (r_b[rt] > l_b[lt] + lower) & (r_b[rt] < l_b[lt] + upper))
-    return l_b.join(r_b, cond, how).drop(r_b[key]).drop("_b", "_rb")
-
-
 def order_receipt_interval_join(spark: SparkSession, data_dir: str, within: int = 3) -> DataFrame:
     """Payment/receipt pairs of one transaction strictly within ``within``
     seconds of each other."""
     pays = payments(events(spark, data_dir)).select("tx_id", "order_id", F.col("event_time").alias("pay_time"))
     recs = receipts(spark, data_dir).select("tx_id", F.col("event_time").alias("receipt_time"), "pay_channel")
-    return (interval_pairs(pays, recs, "tx_id", "pay_time", "receipt_time", -within, within)
+    return (interval_join(pays, recs, "tx_id", "pay_time", "receipt_time", -within, within)
             .select("tx_id", "order_id", "pay_time", "receipt_time", "pay_channel"))
 
 
@@ -107,7 +90,7 @@ def order_pay_timeout(spark: SparkSession, data_dir: str, timeout: int = 10) ->
         "order_id", F.col("event_time").alias("create_time"), F.col("price").alias("create_price"))
     pays = ev.where(F.col("event_type") == "pay").select(
         F.col("order_id").alias("pay_order"), F.col("event_time").alias("pay_time"), F.col("price").alias("pay_price"))
-    pairs = interval_pairs(creates.withColumnRenamed("order_id", "k"), pays.withColumnRenamed("pay_order", "k"),
+    pairs = interval_join(creates.withColumnRenamed("order_id", "k"), pays.withColumnRenamed("pay_order", "k"),
                            "k", "create_time", "pay_time", -1, timeout, how="left")
     first = pairs.groupBy("k", "create_time", "create_price").agg(
         F.min(F.when(F.col("pay_time").isNotNull(), F.struct("pay_time", "pay_price"))).alias("pay"))

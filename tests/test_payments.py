@@ -1,5 +1,6 @@
 import pytest
 
+from shoplake.operators.joins import interval_join
 from shoplake.plans import payments as Pay
 
 from .oracle import assert_same
@@ -22,11 +23,11 @@ def test_matches_sql(spark, data_root, sf, fn, sql):
     assert_same(fn(spark, d), d, sql)
 
 
-def test_interval_pairs_matches_brute_force(spark):
+def test_interval_join_matches_brute_force(spark):
     left = spark.createDataFrame([("a", t) for t in range(-7, 8)] + [("b", 0), (None, 1)], "k string, lt bigint")
     right = spark.createDataFrame([("a", t, t) for t in range(-10, 11)] + [("a", 2, 99), ("c", 0, 0)],
                                   "k string, rt bigint, tag int")
-    got = sorted(tuple(r) for r in Pay.interval_pairs(left, right, "k", "lt", "rt", -3, 3)
+    got = sorted(tuple(r) for r in interval_join(left, right, "k", "lt", "rt", -3, 3)
                  .select("k", "lt", "rt", "tag").collect())
     want = sorted((lk, lt, rt, tag) for lk, lt in left.collect() for rk, rt, tag in right.collect()
                   if lk is not None and lk == rk and lt - 3 < rt < lt + 3)
