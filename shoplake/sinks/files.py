@@ -64,3 +64,31 @@ def compact(spark: SparkSession, src: str, dst: str, n_files: int, fmt: str = "p
 def write_snapshot(df: DataFrame, path: str) -> None:
     """A new table version in its own directory, never in place."""
     df.write.mode("errorifexists").parquet(path)
+
+
+def write_text(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists") -> None:
+    """Rows as text lines (alias of ``write_lines``)."""
+    write_lines(df, path, sep, mode)
+
+
+def write_routed(df: DataFrame, path: str, route: str | None = None, n: int | None = None,
+                 rule=None, mode: str = "errorifexists") -> None:
+    """Distribute rows into sub-folders by a rule Column, a key hash
+    (``route`` with ``n`` folders) or, with neither, one constant folder."""
+    if rule is not None:
+        routed = df.withColumn("route", rule)
+    elif route is not None:
+        routed = df.withColumn("route", F.pmod(F.hash(F.col(route)), F.lit(n or 1)))
+    else:
+        routed = df.withColumn("route", F.lit(0))
+    write_partitioned(routed, path, ["route"], mode)
+
+
+def write_table(df: DataFrame, name: str, overwrite: bool = False) -> None:
+    """``INSERT INTO`` / ``INSERT OVERWRITE`` a catalog table, binding
+    columns by position; the table is created the first time."""
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        df.write.insertInto(name, overwrite=overwrite)
+    else:
+        df.write.saveAsTable(name)

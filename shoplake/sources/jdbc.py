@@ -44,3 +44,4 @@ def append(df: DataFrame, url: str, table: str, properties: dict | None = None,
     ``batch_size`` and commits once."""
     (df.write.mode("append").option("batchsize", batch_size).option("isolationLevel", "READ_COMMITTED")
      .jdbc(url, table, properties=properties or {}))
+

@@ -80,3 +80,17 @@ def test_inventory_lists_files_recursively(spark, tmp_path):
     (tmp_path / "a" / "b" / "y.bin").write_bytes(b"\0" * 1000)
     got = {os.path.basename(r["path"]): r["size"] for r in inventory(spark, str(tmp_path)).collect()}
     assert got == {"x.txt": 5, "y.bin": 1000}
+
+
+def test_versioned_upsert_replace_keep_and_retry(spark, tmp_path):
+    from shoplake.sinks.tables import read_version, upsert
+    root = str(tmp_path / "t")
+    a = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    b = spark.createDataFrame([(2, "B"), (3, "C")], "k int, v string")
+    assert upsert(a, root, ["k"]) == 1
+    assert upsert(b, root, ["k"], "keep") == 2
+    assert sorted(read_version(spark, root).collect()) == [(1, "a"), (2, "b"), (3, "C")]
+    assert upsert(b, root, ["k"], "replace", version=3) == 3
+    # A retried batch rewrites the same version from the same predecessor.
+    assert upsert(b, root, ["k"], "replace", version=3) == 3
+    assert sorted(read_version(spark, root).collect()) == [(1, "a"), (2, "B"), (3, "C")]
