@@ -157,3 +157,16 @@ def observed_counts(df: DataFrame, **metrics: Column) -> DataFrame:
     """Job-wide counters in one pass: each metric is an aggregate Column
     (``count_if``, ``sum``...), computed map-side and merged."""
     return df.agg(*[m.alias(n) for n, m in metrics.items()])
+
+
+def pv_uv(df: DataFrame, ts, user, dims: Sequence[str] = (), grain: str = "minute") -> DataFrame:
+    """Views (rows) and exact distinct non-null users per time bucket
+    (``grain``: minute, hour or day, as ``period`` text) and ``dims``.
+
+    The distinct count is planned as a two-level aggregation keyed by the
+    user first, so a bot user holding many rows is spread like any other.
+    """
+    fmt = {"minute": "yyyy-MM-dd HH:mm", "hour": "yyyy-MM-dd HH", "day": "yyyy-MM-dd"}[grain]
+    period = F.date_format(_c(ts), fmt).alias("period")
+    return (df.groupBy(period, *dims)
+            .agg(F.count(F.lit(1)).alias("pv"), F.count_distinct(_c(user)).alias("uv")))
