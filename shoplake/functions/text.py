@@ -106,3 +106,11 @@ def decimal_text(col) -> Column:
     """A text read as a decimal number, NULL when it is not one."""
     c = _c(col)
     return F.when(c.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), c.try_cast("double"))
+
+
+def rows_to_lines(*cols, sep: str = ",", trailing: bool = True) -> Column:
+    """Fields as one text line without quoting; NULL is empty.  With
+    ``trailing`` every field is followed by ``sep``."""
+    if trailing:
+        return terminated_line(*cols, sep=sep)
+    return F.concat_ws(sep, *[F.coalesce(_c(c).cast("string"), F.lit("")) for c in cols])

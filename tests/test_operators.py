@@ -154,3 +154,42 @@ def test_window_apply_gets_whole_windows(spark):
 
     out = Wn.window_apply(df, ["k"], "ts", 5, int_mean, "k string, n long, mean long")
     assert rows(out, "k", "n", "mean") == [("a", 1, 7), ("a", 2, 2), ("b", 1, -3)]
+
+
+def test_over_and_running_operators_match_brute_force(spark):
+    from shoplake.operators import over
+    data = [("a", 1, 1, 5), ("a", 2, 1, 3), ("a", 3, 4, None), ("a", 4, 9, 8), ("a", 5, 12, 1), ("b", 6, 0, -2)]
+    df = spark.createDataFrame(data, "k string, id bigint, ts bigint, v int")
+    b = F.floor(F.col("ts") / 5)
+    rng = dict(rows(over.over_unbounded_range(df, ["k"], F.col("ts"), b, [("m", "max", F.col("v"))]), "id", "m"))
+    assert rng == {1: 5, 2: 5, 3: 5, 4: 8, 5: 8, 6: -2}
+    tr = dict(rows(over.over_time_range(df, ["k"], F.col("ts"), 5, [("s", "sum", F.col("v"))], 10), "id", "s"))
+    assert tr == {1: 8, 2: 8, 3: 8, 4: 8, 5: 9, 6: -2}
+    lr = dict(rows(over.over_last_rows(df, ["k"], [F.col("id")], b, 1, [("s", "sum", F.col("v"))]), "id", "s"))
+    assert lr == {1: 5, 2: 8, 3: 3, 4: 8, 5: 9, 6: -2}
+    avg = rows(over.running_average(df, ["k"], [F.col("id")], b, F.col("v")), "id", "running_count", "running_mean")
+    assert avg[2] == (3, 2, 4.0) and avg[5] == (6, 1, -2.0)
+    trail = dict(rows(over.running_concat(df, ["k"], [F.col("id")], b, F.col("v")), "id", "trail"))
+    assert trail[1] == "contains-5" and trail[3] == "contains-5-3" and trail[5] == "contains-5-3-8-1"
+    ch = rows(over.chunk_rows(df, ["k"], [F.col("id")], b, 2, ["id", "v"]), "k", "chunk_no", "id", "v")
+    assert ch == [("a", 1, [1, 2], [5, 3]), ("a", 2, [3, 4], [None, 8])]
+
+
+def test_change_log_helpers(spark):
+    from shoplake.operators import changelog as CL
+    # Made-up change messages for the test.
+    msgs = [(0, 0, '{"table": "t", "type": "insert", "data": {"id": 1, "x": 10}}'),
+            (0, 1, '{"table": "t", "type": "update", "data": {"id": 2, "x": 11}, "old": {"id": 1}}'),
+            (0, 2, '{"table": "t", "type": "insert", "data": {"id": 3, "x": 5}}'),
+            (0, 3, '{"table": "t", "type": "delete", "data": {"id": 3, "x": 5}}'),
+            (0, 3, '{"table": "t", "type": "delete", "data": {"id": 3, "x": 5}}'),
+            (0, 4, "broken")]
+    log = spark.createDataFrame(msgs, "partition int, offset bigint, value string")
+    ch = CL.decode_changes(log, "t", "id int, x int")
+    assert ch.count() == 4
+    cur = CL.apply_changes(ch, "id")
+    assert rows(cur, "id", "x") == [(2, 11)]
+    sums = rows(CL.changelog_sum(ch, "id", F.lit("all"), "x", F.col("x") > 0), "group", "total")
+    assert sums == [("all", 11)]
+    ups = rows(CL.to_upserts(cur, ch.select(F.col("data.id").alias("id")), "id"), "id", "deleted", "value")
+    assert ups == [(1, True, None), (2, False, '{"id":2,"x":11}'), (3, True, None)]
