@@ -42,14 +42,19 @@ def split_log_lines(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     that is not well formed (including an impossible date) goes to the
     quarantine with its host and arrival time.
     """
+    # One regex pass packs all groups into one text joined by \x01; a line
+    # whose groups themselves hold \x01 (so the split count is off) falls
+    # back to extracting each group separately.
+    packed = F.split(F.regexp_replace("line", LOG_LINE, "\x01".join(f"${i}" for i in range(1, 12))), "\x01", -1)
+
     def g(i):
-        return F.regexp_extract("line", LOG_LINE, i)
+        return F.when(F.size("_p") == 11, F.get("_p", i - 1)).otherwise(F.regexp_extract("line", LOG_LINE, i))
 
     def dashed(c):
         return F.when(c != "-", c)
 
     ok = F.col("line").rlike(LOG_LINE)
-    parsed = log.withColumn("_ok", ok).withColumn(
+    parsed = log.withColumn("_ok", ok).withColumn("_p", F.when(F.col("_ok"), packed)).withColumn(
         "request_time",
         F.when(F.col("_ok"), F.try_to_timestamp(F.concat_ws(" ", g(3), g(4)), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))),
     )
