@@ -116,25 +116,40 @@ def sessions(df: DataFrame, keys: Sequence[str], bucket: Column, ts: Column, gap
 
     Adds ``name`` = the ``ts`` of the session's first row.  ``gap`` is a
     number (for numeric ``ts``) or a number of seconds for timestamps.
+
+    One sorted pass per ``(key, bucket)`` finds the local sessions; a table
+    with one row per bucket then tells, per key in bucket order, whether a
+    bucket's first session continues the one open at the end of the bucket
+    before, and where that one started.  Only rows of a bucket's first
+    session take the carried start.
     """
     keys = list(keys)
-    num = ts
-    is_ts = False
     d = df.withColumn("_ts", ts)
     if dict(d.dtypes)["_ts"].startswith("timestamp"):
-        is_ts = True
-        num = F.unix_micros(F.col("_ts"))
-        gap_v = int(gap * 1_000_000)
+        is_ts, num, gap_v = True, F.unix_micros(F.col("_ts")), int(gap * 1_000_000)
     else:
-        num = F.col("_ts")
-        gap_v = gap
-    d = d.withColumn("_n", num)
-    d = previous(d, keys, bucket, [F.col("_n")], F.col("_n"), "_prev")
-    start = F.when(F.col("_prev").isNull() | (F.col("_n") - F.col("_prev") > gap_v), F.col("_n"))
-    d = running(d.withColumn("_start", start), keys, bucket, [F.col("_n")],
-                [("_sess", "max", F.col("_start"))], ties_share=True)
-    sess = F.timestamp_micros(F.col("_sess")) if is_ts else F.col("_sess")
-    return d.withColumn(name, sess).drop("_ts", "_n", "_prev", "_start", "_sess")
+        is_ts, num, gap_v = False, F.col("_ts"), gap
+    part = _cols(keys) + [F.col(BUCKET)]
+    d = d.withColumn("_n", num).withColumn(BUCKET, bucket)
+    w = Window.partitionBy(*part).orderBy("_n")
+    prev = F.lag("_n").over(w)
+    d = d.withColumn("_new", prev.isNull() | (F.col("_n") - prev > gap_v))
+    d = d.withColumn("_ls", F.max(F.when(F.col("_new"), F.col("_n"))).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    per_bucket = d.groupBy(*part).agg(F.min("_n").alias("_first"), F.max("_n").alias("_last"),
+                                     F.max("_ls").alias("_last_start"), F.count_if("_new").alias("_k"))
+    wb = Window.partitionBy(*_cols(keys)).orderBy(BUCKET)
+    cont = F.lag("_last").over(wb).isNotNull() & (F.col("_first") - F.lag("_last").over(wb) <= gap_v)
+    per_bucket = per_bucket.withColumn("_cont", cont)
+    anchor = F.when((F.col("_k") > 1) | ~F.col("_cont"), F.col("_last_start"))
+    per_bucket = per_bucket.withColumn("_carry", F.last(anchor, ignorenulls=True).over(
+        wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    first_start = F.when(F.col("_cont"), F.lag("_carry").over(wb)).otherwise(F.col("_first"))
+    per_bucket = per_bucket.select(*part, "_first", first_start.alias("_fs"))
+    out = d.join(per_bucket, on=keys + [BUCKET], how="inner")
+    start = F.when(F.col("_ls") == F.col("_first"), F.col("_fs")).otherwise(F.col("_ls"))
+    sess = F.timestamp_micros(start) if is_ts else start
+    return out.withColumn(name, sess).drop("_ts", "_n", BUCKET, "_new", "_ls", "_first", "_fs")
 
 
 def trailing_range_frame(df: DataFrame, keys: Sequence[str], ts: Column, width: int, span: int,

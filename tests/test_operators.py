@@ -193,3 +193,29 @@ def test_change_log_helpers(spark):
     assert sums == [("all", 11)]
     ups = rows(CL.to_upserts(cur, ch.select(F.col("data.id").alias("id")), "id"), "id", "deleted", "value")
     assert ups == [(1, True, None), (2, False, '{"id":2,"x":11}'), (3, True, None)]
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_sessions_across_many_small_buckets(spark, seed):
+    import random
+
+    from shoplake.operators import ordered
+    rnd = random.Random(seed)
+    data, t = [], {"a": 0, "b": 0, "c": 0}
+    for i in range(300):
+        k = rnd.choice("aab c")
+        k = "c" if k == " " else k
+        t[k] += rnd.choice([0, 1, 1, 2, 3, 6, 9])
+        data.append((i, k, t[k]))
+    df = spark.createDataFrame(data, "id int, k string, ts bigint")
+    got = dict(rows(ordered.sessions(df, ["k"], F.floor(F.col("ts") / 3), F.col("ts"), 4), "id", "session_start"))
+    want = {}
+    for k in "abc":
+        pts = sorted((ts, i) for i, kk, ts in data if kk == k)
+        start, prev = None, None
+        for ts, i in pts:
+            if prev is None or ts - prev > 4:
+                start = ts
+            want[i] = start
+            prev = ts
+    assert got == want
