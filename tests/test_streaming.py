@@ -87,3 +87,51 @@ def test_window_counts_with_lateness_run_on_a_stream(spark, sf_dir, tmp_path):
     joined = final.join(batch, ["sensor_id", "window_start"])
     assert joined.count() > 0
     assert joined.where(F.col("n") > F.col("readings") + 1000).count() == 0
+
+
+def _sentinel_order(spark, path, t):
+    """A far-future event (made up for the test) that moves the watermark
+    past every real deadline."""
+    spark.createDataFrame([(-1, "create", "", t, 0.0)],
+                          "order_id long, event_type string, tx_id string, event_time long, price double") \
+        .coalesce(1).write.mode("append").parquet(path)
+
+
+def test_pay_timeouts_settle_when_the_watermark_passes(spark, sf_dir, tmp_path):
+    from shoplake.plans import payments as Pay
+    from shoplake.streaming import patterns as SP
+    ev = load(spark, sf_dir, "order_events")
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    land(ev, src, 3, "event_time")
+    _sentinel_order(spark, src, 4_000_000_000)
+    schema = spark.read.parquet(src).schema
+    for _ in range(2):
+        q = (SP.pay_timeouts(table_stream(spark, src, schema, 1)).writeStream.format("parquet")
+             .option("path", out).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+        q.awaitTermination()
+    got = spark.read.parquet(out).where("order_id >= 0")
+    same(got, Pay.order_pay_timeout(spark, sf_dir))
+
+
+def test_reconcile_stream_matches_batch(spark, sf_dir, tmp_path):
+    from shoplake.plans import payments as Pay
+    from shoplake.streaming import patterns as SP
+    pays = Pay.payments(load(spark, sf_dir, "order_events")).select("tx_id", "order_id", "event_time")
+    recs = load(spark, sf_dir, "pay_receipts")
+    rows = (pays.select("tx_id", "order_id", "event_time", F.lit(None).cast("string").alias("pay_channel"),
+                        F.lit("pay").alias("side"))
+            .unionByName(recs.select("tx_id", F.lit(None).cast("bigint").alias("order_id"), "event_time",
+                                     "pay_channel", F.lit("receipt").alias("side"))))
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    land(rows, src, 3, "event_time")
+    # A far-future receipt (made up for the test) settles every open transaction.
+    spark.createDataFrame([("~sentinel", None, 4_000_000_000, "x", "receipt")], rows.schema) \
+        .coalesce(1).write.mode("append").parquet(src)
+    stream = table_stream(spark, src, spark.read.parquet(src).schema, 1)
+    for _ in range(2):
+        q = (SP.reconcile_stream(stream.where("side = 'pay'"), stream.where("side = 'receipt'"))
+             .writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+    got = spark.read.parquet(out).where("tx_id <> '~sentinel'")
+    same(got, Pay.order_receipt_reconcile(spark, sf_dir))
