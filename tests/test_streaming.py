@@ -135,3 +135,21 @@ def test_reconcile_stream_matches_batch(spark, sf_dir, tmp_path):
         q.awaitTermination()
     got = spark.read.parquet(out).where("tx_id <> '~sentinel'")
     same(got, Pay.order_receipt_reconcile(spark, sf_dir))
+
+
+def test_trailing_frame_on_a_stream_matches_batch_without_drops(spark, sf_dir, tmp_path):
+    from shoplake.streaming import frames
+    readings = load(spark, sf_dir, "sensor_readings")
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    land(readings, src, 3, "reading_id")
+    # A far-future reading (made up for the test) moves the watermark past every real one.
+    spark.createDataFrame([(-1, "~sentinel", 4_000_000_000, 0, None)], readings.schema) \
+        .coalesce(1).write.mode("append").parquet(src)
+    schema = spark.read.parquet(src).schema
+    for _ in range(2):
+        q = (frames.over_time_range_stream(table_stream(spark, src, schema, 1), 5, delay=10 ** 8)
+             .writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+    got = spark.read.parquet(out).where("reading_id >= 0")
+    same(got, S.sensor_max_avg_last_5s(spark, sf_dir))
