@@ -169,9 +169,12 @@ def access_visit_sessions(spark: SparkSession, data_dir: str, gap_minutes: int =
     """Visits per address: a new visit starts after more than ``gap_minutes``
     of silence; requests exactly that far apart share a visit."""
     requests, _ = split_log_lines(access_log(spark, data_dir))
+    # The session steps read their input twice; a reliable checkpoint of the
+    # three columns they need (in the shared checkpoint folder) parses the
+    # log once instead of once per read.
+    visits = requests.select("ip", "request_time", "path").checkpoint(eager=True)
     bucket = F.floor(F.unix_seconds("request_time") / bucket_seconds)
-    s = ordered.sessions(requests.select("ip", "request_time", "path"), ["ip"], bucket,
-                         F.col("request_time"), gap_minutes * 60)
+    s = ordered.sessions(visits, ["ip"], bucket, F.col("request_time"), gap_minutes * 60)
     return (s.groupBy("ip", "session_start")
             .agg(F.max("request_time").alias("_last"), F.count(F.lit(1)).alias("requests"),
                  F.count_distinct("path").alias("distinct_paths"))
