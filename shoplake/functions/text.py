@@ -22,7 +22,7 @@ def java_split(col, pattern: str = " ") -> Column:
     separators gives none.  NULL stays NULL.
     """
     c = _c(col)
-    stripped = F.regexp_replace(c, f"(?:{pattern})+$", "")
+    stripped = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
     parts = F.split(stripped, pattern, -1)
     return (
         F.when(c.isNull(), F.lit(None).cast("array<string>"))
@@ -79,7 +79,7 @@ def range_upper(col) -> Column:
     c = _c(col)
     parts = java_split(F.replace(c, F.lit("k"), F.lit("")), "-")
     second = F.get(parts, 1)
-    value = F.when(second.rlike("^[0-9]+$"), second.try_cast("int"))
+    value = F.when(second.rlike("^[0-9]+\\z"), second.try_cast("int"))
     ok = c.isNotNull() & (c != "") & c.contains("k") & c.contains("-")
     return F.when(ok, F.coalesce(value, F.lit(0))).otherwise(F.lit(0)).cast("int")
 
@@ -88,7 +88,7 @@ def keep_digits_or(col, default: str = "1990") -> Column:
     """The value if it is made only of ASCII digits (empty included), else
     ``default``; NULL also gives ``default``."""
     c = _c(col)
-    return F.when(c.rlike("^[0-9]*$"), c).otherwise(F.lit(default))
+    return F.when(c.rlike("^[0-9]*\\z"), c).otherwise(F.lit(default))
 
 
 def text_length(col) -> Column:
@@ -99,13 +99,13 @@ def text_length(col) -> Column:
 def integer_text(col, type_: str = "int") -> Column:
     """The value of a plain integer text (optional minus, digits only)."""
     c = _c(col)
-    return F.when(c.rlike("^-?[0-9]+$"), c.try_cast(type_))
+    return F.when(c.rlike("^-?[0-9]+\\z"), c.try_cast(type_))
 
 
 def decimal_text(col) -> Column:
     """A text read as a decimal number, NULL when it is not one."""
     c = _c(col)
-    return F.when(c.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), c.try_cast("double"))
+    return F.when(c.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"), c.try_cast("double"))
 
 
 def rows_to_lines(*cols, sep: str = ",", trailing: bool = True) -> Column:

@@ -37,8 +37,8 @@ def register_clean_year(spark: SparkSession) -> None:
 def register_place_words(spark: SparkSession) -> None:
     """Table function: the space-separated words of a text with Java split
     rules (trailing empty words dropped), with their positions."""
-    words = ("CASE WHEN s = '' THEN array('') WHEN regexp_replace(s, ' +$', '') = '' THEN CAST(array() AS ARRAY<STRING>) "
-             "ELSE split(regexp_replace(s, ' +$', ''), ' ', -1) END")
+    words = ("CASE WHEN s = '' THEN array('') WHEN regexp_replace(s, ' +\\\\z', '') = '' THEN CAST(array() AS ARRAY<STRING>) "
+             "ELSE split(regexp_replace(s, ' +\\\\z', ''), ' ', -1) END")
     udfs.register_sql_function(spark, "place_words", "s STRING", "TABLE (pos INT, word STRING)",
                                f"SELECT pos, col AS word FROM (SELECT posexplode({words}))")
 

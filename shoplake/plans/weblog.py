@@ -25,7 +25,7 @@ MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 # path, protocol, status, bytes, referer, agent.
 LOG_LINE = (
     r'^([^ ]+) - ([^ ]+) \[([0-9]{2}/(?:' + MONTHS + r')/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) '
-    r'([+-][0-9]{4})\] "([^ ]+) ([^ ]+) ([^ ]+)" ([0-9]{3}) ([0-9]+|-) "([^"]*)" "(.*)"$'
+    r'([+-][0-9]{4})\] "([^ ]+) ([^ ]+) ([^ ]+)" ([0-9]{3}) ([0-9]+|-) "([^"]*)" "(.*)"\z'
 )
 BLOCKED_WORDS = ("delete", "drop", "alert")
 
@@ -248,7 +248,7 @@ def access_expiring_path_counts(spark: SparkSession, data_dir: str, idle_seconds
 # Reference SQL (DuckDB) stating what each report returns, over views named
 # like the tables.  Java split rules are spelled out: trailing spaces are
 # trimmed before splitting, and a text of only spaces has no tokens.
-LOG_LINE_SQL = LOG_LINE.replace("$", r"\z")
+LOG_LINE_SQL = LOG_LINE
 PARSED_REQUESTS_SQL = f"""
 SELECT log_host, received_at, g.ip, nullif(g.usr, '-') AS user,
        try_strptime(g.ts || ' ' || g.zone, '%d/%b/%Y:%H:%M:%S %z') AS request_time,
