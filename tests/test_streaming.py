@@ -153,3 +153,18 @@ def test_trailing_frame_on_a_stream_matches_batch_without_drops(spark, sf_dir, t
         q.awaitTermination()
     got = spark.read.parquet(out).where("reading_id >= 0")
     same(got, S.sensor_max_avg_last_5s(spark, sf_dir))
+
+
+def test_per_batch_counts_carry_nothing_between_batches(spark, sf_dir, tmp_path):
+    log = load(spark, sf_dir, "access_log").withColumn("_t", F.unix_micros("received_at"))
+    src, out, top, ckpt, ckpt2 = (str(tmp_path / n) for n in ("src", "out", "top", "ckpt", "ckpt2"))
+    land(log, src, 3, "_t")
+    schema = spark.read.parquet(src).schema
+    counters.start_per_batch_counts(table_stream(spark, src, schema, 1), out, ckpt).awaitTermination()
+    counters.start_per_batch_counts(table_stream(spark, src, schema, 1), top, ckpt2, top_n=3).awaitTermination()
+    per_batch = spark.read.parquet(out)
+    assert per_batch.select("batch").distinct().count() == 3
+    summed = per_batch.groupBy("path").agg(F.sum("hits").alias("hits"))
+    same(summed, W.access_cumulative_path_counts(spark, sf_dir))
+    ranks = spark.read.parquet(top).groupBy("batch").agg(F.max("rank").alias("r"), F.count("*").alias("n"))
+    assert all(r["r"] <= 3 and r["n"] <= 3 for r in ranks.collect())
