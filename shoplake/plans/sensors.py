@@ -245,11 +245,13 @@ def sensor_over_stream(spark: SparkSession, data_dir: str, delay: int = 2) -> Da
 
 # --- late data ------------------------------------------------------------
 
-def tag_late(df: DataFrame, size: int = 10, delay: int = 3, lateness: int = 2) -> DataFrame:
+def tag_late(df: DataFrame, size: int = 10, delay: int = 3, lateness: int = 2,
+             batch: F.Column | None = None) -> DataFrame:
     """Flag rows whose event-time window had expired when their arrival batch
-    (arrival second) started: ``window_end + lateness <= H - delay`` with
-    ``H`` the largest ``tp`` of all earlier batches."""
-    rows = df.withColumn("_batch", F.date_trunc("second", "arrival_ts"))
+    started: ``window_end + lateness <= H - delay`` with ``H`` the largest
+    ``tp`` of all earlier batches.  Batches are arrival seconds unless
+    ``batch`` (a timestamp column growing with arrival) is given."""
+    rows = df.withColumn("_batch", batch if batch is not None else F.date_trunc("second", "arrival_ts"))
     batches = rows.groupBy("_batch").agg(F.max("tp").alias("_bmax"))
     day = F.floor(F.unix_seconds("_batch") / 86400)
     b = ordered.running(batches, [], day, [F.col("_batch")], [("_hi", "max", F.col("_bmax"))])

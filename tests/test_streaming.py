@@ -168,3 +168,20 @@ def test_per_batch_counts_carry_nothing_between_batches(spark, sf_dir, tmp_path)
     same(summed, W.access_cumulative_path_counts(spark, sf_dir))
     ranks = spark.read.parquet(top).groupBy("batch").agg(F.max("rank").alias("r"), F.count("*").alias("n"))
     assert all(r["r"] <= 3 and r["n"] <= 3 for r in ranks.collect())
+
+
+def test_late_rows_go_to_a_side_output(spark, sf_dir, tmp_path):
+    from shoplake.streaming import late
+    readings = load(spark, sf_dir, "sensor_readings")
+    src, out, state, ckpt = (str(tmp_path / n) for n in ("src", "out", "state", "ckpt"))
+    edges = readings.approxQuantile("reading_id", [0.25, 0.5, 0.75], 0.0)
+    land(readings, src, 4, "reading_id")
+    late.start_late_tagging(table_stream(spark, src, None, 1), out, state, ckpt).awaitTermination()
+    kept = spark.read.parquet(f"{out}/kept").drop("batch")
+    lost = spark.read.parquet(f"{out}/late").drop("batch")
+    assert kept.count() + lost.count() == readings.count()
+    assert lost.count() > 0
+    batch_no = F.when(F.col("reading_id") <= edges[0], 0).when(F.col("reading_id") <= edges[1], 1) \
+        .when(F.col("reading_id") <= edges[2], 2).otherwise(3)
+    want = S.tag_late(readings, batch=F.timestamp_seconds(batch_no)).where("is_late")
+    same(lost.select("reading_id", "is_late"), want.select("reading_id", "is_late"))
