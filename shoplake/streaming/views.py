@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from ..functions.json_fields import json_object
-from ..plans.activity import POSITION, minute_records
+from ..plans.activity import POSITION, minute_records, record_fields
 
 
 def _committed(spark: SparkSession, root: str, before: int) -> int | None:
@@ -36,12 +35,12 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Fold one micro-batch of topic records into state version ``batch_id``."""
     spark = batch.sparkSession
     prev = _committed(spark, root, batch_id)
-    recs = batch.dropDuplicates(POSITION)
+    recs = record_fields(batch).dropDuplicates(POSITION)
     if prev is not None:
         seen = _version(spark, root, "offsets", prev).withColumnRenamed("offset", "_done")
         recs = (recs.join(seen, ["topic", "partition"], "left")
                 .where(F.col("_done").isNull() | (F.col("offset") > F.col("_done"))).drop("_done"))
-    recs = recs.select(*POSITION, json_object("value").alias("fields")).persist()
+    recs = recs.persist()
     rows = minute_records(recs)
     pv = rows.groupBy("minute", "language").agg(F.count(F.lit(1)).alias("pv"))
     users = rows.where(F.col("user_id").isNotNull()).select("minute", "language", "user_id").distinct()
