@@ -185,3 +185,20 @@ def test_late_rows_go_to_a_side_output(spark, sf_dir, tmp_path):
         .when(F.col("reading_id") <= edges[2], 2).otherwise(3)
     want = S.tag_late(readings, batch=F.timestamp_seconds(batch_no)).where("is_late")
     same(lost.select("reading_id", "is_late"), want.select("reading_id", "is_late"))
+
+
+def test_sql_over_a_streaming_view_and_a_literal_table(spark, sf_dir, tmp_path):
+    from shoplake.operators import udfs
+    from shoplake.plans import adhoc
+    readings = load(spark, sf_dir, "sensor_readings")
+    src, ckpt = str(tmp_path / "src"), str(tmp_path / "ckpt")
+    land(readings, src, 2, "reading_id")
+    live = table_stream(spark, src, None, 1)
+    query = adhoc.BANDS_REPORT.replace("FROM sensor_readings r", "FROM live_readings r")
+    out = udfs.sql_over_views(spark, query, live_readings=live,
+                              bands=(adhoc.TEMPERATURE_BANDS, "band string, low int, high int"))
+    assert out.isStreaming
+    q = (out.writeStream.format("memory").queryName("bands_live").outputMode("complete")
+         .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    q.awaitTermination()
+    same(spark.table("bands_live"), adhoc.sql_over_views(spark, sf_dir))
