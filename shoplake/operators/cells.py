@@ -166,3 +166,11 @@ def pack_families(cells: DataFrame, families: dict[str, Sequence[str]]) -> DataF
             present = present | F.col(f"{fam}__{q}").isNotNull()
         out.append(F.when(present, F.struct(*fields)).alias(fam))
     return wide.select(*out)
+
+
+def pack_columns(df: DataFrame, key: str, families: dict[str, Sequence[str]]) -> DataFrame:
+    """Flat rows (for example a CSV) as ``row_key`` plus one struct per
+    family, one row per key (the last of repeated keys is not defined; keys
+    are expected to be unique)."""
+    return df.select(F.col(key).cast("string").alias("row_key"),
+                     *[F.struct(*[F.col(c) for c in cols]).alias(fam) for fam, cols in families.items()])

@@ -92,3 +92,11 @@ def write_table(df: DataFrame, name: str, overwrite: bool = False) -> None:
         df.write.insertInto(name, overwrite=overwrite)
     else:
         df.write.saveAsTable(name)
+
+
+def json_to_csv(spark: SparkSession, src: str, dst: str, schema: str, columns: Sequence[str],
+                header: bool = False) -> None:
+    """Convert JSON lines to CSV with an explicit column order (bad lines
+    are dropped)."""
+    df = spark.read.schema(schema).option("mode", "DROPMALFORMED").json(src)
+    write_csv(df.select(*columns), dst, header=header)

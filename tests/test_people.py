@@ -94,3 +94,21 @@ def test_versioned_upsert_replace_keep_and_retry(spark, tmp_path):
     # A retried batch rewrites the same version from the same predecessor.
     assert upsert(b, root, ["k"], "replace", version=3) == 3
     assert sorted(read_version(spark, root).collect()) == [(1, "a"), (2, "B"), (3, "C")]
+
+
+def test_json_to_csv_and_csv_to_families_round_trip(spark, tmp_path):
+    from shoplake.operators.cells import pack_columns
+    from shoplake.sinks.files import json_to_csv
+    from shoplake.sources.readers import read_csv
+    src = tmp_path / "users.json"
+    # Made-up user records for the test, one of them malformed.
+    src.write_text('{"id": 1, "name": "Zoë", "email": "z@x", "date_time": "2024-01-01 00:00:00"}\n'
+                   '{"id": 2, "name": "Al, Jr", "date_time": "2024-01-02 00:00:00"}\n'
+                   '{"id": 3, "name": \n', encoding="utf-8")
+    dst = str(tmp_path / "csv")
+    json_to_csv(spark, str(src), dst, "id int, name string, email string, date_time string",
+                ["id", "name", "email", "date_time"])
+    back = read_csv(spark, dst, "id int, name string, email string, date_time string")
+    assert sorted(back.collect()) == [(1, "Zoë", "z@x", "2024-01-01 00:00:00"), (2, "Al, Jr", None, "2024-01-02 00:00:00")]
+    packed = pack_columns(back, "id", {"f1": ["name", "email", "date_time"]}).orderBy("row_key").collect()
+    assert packed[1]["row_key"] == "2" and packed[1]["f1"]["name"] == "Al, Jr"
