@@ -107,13 +107,14 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     """The first ``n`` rows of each group in ``order`` (which must decide
     ties), with their ``rank`` (1 = first).
 
-    Each input partition first keeps its own top ``n`` per group; only those
-    candidates are shuffled by group, so a huge group sends at most ``n``
-    rows per task to the final ranking.
+    Rows are first ranked within (group, input partition): that shuffle
+    spreads a huge group over as many tasks as the input has partitions.
+    Only each slice's top ``n`` rows go on to the final ranking per group,
+    so no task ever sorts a whole hot group.
     """
-    local = Window.partitionBy(*keys, F.spark_partition_id()).orderBy(*order)
-    cand = df.withColumn("_p", F.spark_partition_id()).withColumn("_lr", F.row_number().over(local)) \
-        .where(F.col("_lr") <= n).drop("_lr", "_p")
+    local = Window.partitionBy(*keys, "_p").orderBy(*order)
+    cand = (df.withColumn("_p", F.spark_partition_id()).withColumn("_lr", F.row_number().over(local))
+            .where(F.col("_lr") <= n).drop("_lr", "_p"))
     final = Window.partitionBy(*keys).orderBy(*order)
     return cand.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= n)
 
