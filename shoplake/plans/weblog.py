@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.text import first_field, java_split
 from ..functions.times import floor_to
 from ..operators import ordered
+from ..operators.relational import top_n_per_group
 from ..sinks.files import write_partitioned, compact
 from ..sources.tables import load
 from ..session import scratch_path
@@ -197,9 +198,8 @@ def path_counts_per_batch(log: DataFrame, batch_seconds: int) -> DataFrame:
 
 def top_paths(counts: DataFrame, n: int = 3) -> DataFrame:
     """Top ``n`` paths per batch by hits, ties by path in byte order."""
-    w = Window.partitionBy("batch_start").orderBy(F.col("hits").desc(), F.col("path").asc())
-    return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-            .select("batch_start", F.col("rank").cast("int"), "path", "hits"))
+    top = top_n_per_group(counts, ["batch_start"], [F.col("hits").desc(), F.col("path").asc()], n)
+    return top.select("batch_start", F.col("rank").cast("int"), "path", "hits")
 
 
 def access_top_paths_per_batch(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
