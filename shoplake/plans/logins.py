@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import mask_and_drop_fields
 from ..functions.times import day_key, minute_key, parse_strict
-from ..operators import ordered
+from ..operators import patterns
 from ..sources.tables import load
 
 # Rows of one user per ordering bucket, in login ids (arrival order).
@@ -61,9 +61,8 @@ def login_ip_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = logins(spark, data_dir).where(F.col("username").isNotNull())
     bucket = F.floor(F.col("login_id") / ID_BUCKET)
-    with_prev = ordered.previous(rows, ["username"], bucket, [F.col("login_id")], F.col("ip"), "prev_ip")
-    return (with_prev.where(F.col("prev_ip").isNotNull() & (F.col("ip") != F.col("prev_ip")))
-            .select("login_id", "username", "prev_ip", "ip", "operate_url", "time"))
+    changed = patterns.detect_change(rows, ["username"], [F.col("login_id")], bucket, "ip")
+    return changed.select("login_id", "username", "prev_ip", "ip", "operate_url", "time")
 
 
 LOGIN_TIME_NORMALIZE_SQL = """

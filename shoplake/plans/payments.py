@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import interval_join
+from ..operators.joins import interval_join, reconcile
 from ..sources.tables import load
 
 
@@ -59,27 +59,12 @@ def order_receipt_interval_join(spark: SparkSession, data_dir: str, within: int
 def order_receipt_reconcile(spark: SparkSession, data_dir: str, tolerance: int = 5) -> DataFrame:
     """Matched, unmatched-payment and unmatched-receipt rows per transaction,
     using each side's earliest row."""
-    pays = (payments(events(spark, data_dir)).groupBy("tx_id")
-            .agg(F.min(F.struct("event_time", "order_id")).alias("p"))
-            .select("tx_id", F.col("p.order_id").alias("order_id"), F.col("p.event_time").alias("pay_time")))
-    recs = (receipts(spark, data_dir).groupBy("tx_id")
-            .agg(F.min(F.struct("event_time", "pay_channel")).alias("r"))
-            .select("tx_id", F.col("r.event_time").alias("receipt_time"), F.col("r.pay_channel").alias("pay_channel")))
-    both = pays.join(recs, "tx_id", "full_outer")
-    has_p, has_r = F.col("pay_time").isNotNull(), F.col("receipt_time").isNotNull()
-    close = has_p & has_r & (F.abs(F.col("pay_time") - F.col("receipt_time")) <= tolerance)
-    matched = F.struct(F.lit("matched").alias("status"), "order_id", "pay_time", "receipt_time", "pay_channel")
-    lone_pay = F.struct(F.lit("unmatched_pay").alias("status"), "order_id", "pay_time",
-                        F.lit(None).cast("bigint").alias("receipt_time"),
-                        F.lit(None).cast("string").alias("pay_channel"))
-    lone_rec = F.struct(F.lit("unmatched_receipt").alias("status"), F.lit(None).cast("bigint").alias("order_id"),
-                        F.lit(None).cast("bigint").alias("pay_time"), "receipt_time", "pay_channel")
-    rows = (F.when(close, F.array(matched))
-            .when(has_p & has_r, F.array(lone_pay, lone_rec))
-            .when(has_p, F.array(lone_pay))
-            .otherwise(F.array(lone_rec)))
-    return both.select("tx_id", F.inline(rows)).select(
-        "tx_id", "status", "order_id", "pay_time", "receipt_time", "pay_channel")
+    pays = payments(events(spark, data_dir)).select("tx_id", F.col("event_time").alias("pay_time"), "order_id")
+    recs = receipts(spark, data_dir).select("tx_id", F.col("event_time").alias("receipt_time"), "pay_channel")
+    rows = reconcile(pays, recs, "tx_id", "pay_time", "receipt_time", tolerance, ["order_id"], ["pay_channel"])
+    status = (F.when(F.col("status") == "unmatched_left", "unmatched_pay")
+              .when(F.col("status") == "unmatched_right", "unmatched_receipt").otherwise(F.col("status")))
+    return rows.select("tx_id", status.alias("status"), "order_id", "pay_time", "receipt_time", "pay_channel")
 
 
 def order_pay_timeout(spark: SparkSession, data_dir: str, timeout: int = 10) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import ordered
+from ..operators import ordered, patterns
 from ..sources.tables import load
 
 # Reading ids are unique, so an id bucket of this width bounds its rows.
@@ -278,29 +278,11 @@ def sensor_window_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame
 
 def sensor_temp_spikes(spark: SparkSession, data_dir: str, threshold: int = 40, within: int = 10) -> DataFrame:
     """Every ordered triple of hot readings of one sensor with
-    ``tp(third) - tp(first) < within``.
-
-    Hits are filtered first.  Pairs (first, later hit) come from an
-    equi-join on (sensor, time bucket of width ``within``) against candidates
-    copied into their own and the previous bucket, so no sensor's hits are
-    paired wholesale; triples join two such pairs sharing the first hit.
-    """
-    hits = (readings(spark, data_dir).where(F.col("temp") >= threshold)
-            .select("sensor_id", "reading_id", "tp", F.floor(F.col("tp") / within).alias("b")))
-    first = hits.select("sensor_id", "b", F.col("reading_id").alias("a_id"), F.col("tp").alias("a_tp"))
-    later = hits.select("sensor_id", F.explode(F.array(F.col("b"), F.col("b") - 1)).alias("b"),
-                        F.col("reading_id").alias("x_id"), F.col("tp").alias("x_tp"))
-    after = (F.col("x_tp") > F.col("a_tp")) | ((F.col("x_tp") == F.col("a_tp")) & (F.col("x_id") > F.col("a_id")))
-    pairs = (first.join(later, ["sensor_id", "b"], "inner")
-             .where(after & (F.col("x_tp") - F.col("a_tp") < within))
-             .select("sensor_id", "a_id", "a_tp", "x_id", "x_tp"))
-    second = pairs.select("a_id", F.col("x_id").alias("b_id"), F.col("x_tp").alias("b_tp"))
-    third = pairs.select("sensor_id", "a_id", "a_tp", F.col("x_id").alias("c_id"), F.col("x_tp").alias("c_tp"))
-    before = (F.col("b_tp") < F.col("c_tp")) | ((F.col("b_tp") == F.col("c_tp")) & (F.col("b_id") < F.col("c_id")))
-    return (third.join(second, "a_id", "inner").where(before)
-            .select("sensor_id", F.col("a_id").alias("first_id"), F.col("b_id").alias("second_id"),
-                    F.col("c_id").alias("third_id"), F.col("a_tp").alias("first_tp"),
-                    F.col("c_tp").alias("third_tp")))
+    ``tp(third) - tp(first) < within`` (see ``patterns.repeated_within``)."""
+    triples = patterns.repeated_within(readings(spark, data_dir), "sensor_id", "tp", "reading_id",
+                                       F.col("temp") >= threshold, within)
+    return triples.select("sensor_id", "first_id", "second_id", "third_id",
+                          F.col("first_ts").alias("first_tp"), F.col("third_ts").alias("third_tp"))
 
 
 # Reference SQL (DuckDB) for each query, over a view named sensor_readings.
