@@ -10,6 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Characters with a meaning in Java regular expressions.
+REGEX_META = set(".$|()[]{}^?*+\\")
+
+
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -22,7 +26,11 @@ def java_split(col, pattern: str = " ") -> Column:
     separators gives none.  NULL stays NULL.
     """
     c = _c(col)
-    stripped = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
+    if len(pattern) == 1 and pattern not in REGEX_META:
+        # A single plain character: trimming it is cheaper than a regex.
+        stripped = F.rtrim(c, F.lit(pattern))
+    else:
+        stripped = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
     parts = F.split(stripped, pattern, -1)
     return (
         F.when(c.isNull(), F.lit(None).cast("array<string>"))
