@@ -202,3 +202,22 @@ def test_sql_over_a_streaming_view_and_a_literal_table(spark, sf_dir, tmp_path):
          .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
     q.awaitTermination()
     same(spark.table("bands_live"), adhoc.sql_over_views(spark, sf_dir))
+
+
+def test_tumbling_windows_give_the_same_result_on_a_stream(spark, sf_dir, tmp_path):
+    from shoplake.functions.times import with_event_time
+    from shoplake.operators import windows as Wn
+    readings = load(spark, sf_dir, "sensor_readings")
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    land(readings, src, 3, "reading_id")
+    aggs = {"readings": F.count(F.lit(1)), "max_temp": F.max("temp")}
+    live = with_event_time(table_stream(spark, src, None, 1), "tp", delay_seconds=10 ** 8)
+    assert live.isStreaming
+    q = (Wn.tumble(live, ["sensor_id"], "event_time", 5, aggs).writeStream.outputMode("update")
+         .foreachBatch(lambda b, i: b.write.mode("append").parquet(out)).option("checkpointLocation", ckpt)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    final = (spark.read.parquet(out).groupBy("sensor_id", "window_start")
+             .agg(F.max("readings").alias("readings"), F.max("max_temp").alias("max_temp")))
+    batch = Wn.tumble(readings, ["sensor_id"], "tp", 5, aggs).drop("window_end")
+    same(final, batch)
