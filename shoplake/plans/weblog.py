@@ -216,6 +216,23 @@ def access_cumulative_path_counts(spark: SparkSession, data_dir: str) -> DataFra
 DEFAULT_SEEDS = (("/", 10), ("/api/drop-cache", 20))
 
 
+def last_run_totals(rows: DataFrame, idle_seconds: float, bucket_seconds: int = 3600) -> DataFrame:
+    """Weighted rows ``(k, t, w)``: per key, the weight sum and the last
+    time of its last run of rows no more than ``idle_seconds`` apart.
+    Returns ``k, total, last_seen``."""
+    bucket = F.floor(F.unix_seconds("t") / bucket_seconds)
+    s = ordered.sessions(rows, ["k"], bucket, F.col("t"), idle_seconds)
+    runs = s.groupBy("k", "session_start").agg(F.sum("w").alias("total"), F.max("t").alias("last_seen"))
+    last = runs.groupBy("k").agg(F.max_by(F.struct("total", "last_seen"), F.col("session_start")).alias("r"))
+    return last.select("k", "r.total", "r.last_seen")
+
+
+def seed_rows(seeds, at: DataFrame, ts: str) -> DataFrame:
+    """Seed weights ``(k, t, w)`` placed at the earliest ``ts`` of ``at``."""
+    seed_array = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(v).cast("long").alias("w")) for k, v in seeds])
+    return at.agg(F.min(ts).alias("t")).select(F.inline(seed_array), "t").select("k", "t", "w")
+
+
 def expiring_counts(events: DataFrame, key: str, ts: str, seeds, idle_seconds: float,
                     origin: DataFrame | None = None, bucket_seconds: int = 3600) -> DataFrame:
     """Per key, the count of its last run of events no more than
@@ -226,15 +243,8 @@ def expiring_counts(events: DataFrame, key: str, ts: str, seeds, idle_seconds: f
     Returns ``key, total, last_seen``.
     """
     rows = events.select(F.col(key).alias("k"), F.col(ts).alias("t"), F.lit(1).cast("long").alias("w"))
-    seed_array = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(v).cast("long").alias("w")) for k, v in seeds])
-    seed_rows = ((origin if origin is not None else events).agg(F.min(ts).alias("t"))
-                 .select(F.inline(seed_array), "t").select("k", "t", "w"))
-    allrows = rows.unionByName(seed_rows)
-    bucket = F.floor(F.unix_seconds("t") / bucket_seconds)
-    s = ordered.sessions(allrows, ["k"], bucket, F.col("t"), idle_seconds)
-    runs = s.groupBy("k", "session_start").agg(F.sum("w").alias("total"), F.max("t").alias("last_seen"))
-    last = runs.groupBy("k").agg(F.max_by(F.struct("total", "last_seen"), F.col("session_start")).alias("r"))
-    return last.select(F.col("k").alias(key), "r.total", "r.last_seen")
+    allrows = rows.unionByName(seed_rows(seeds, origin if origin is not None else events, ts))
+    return last_run_totals(allrows, idle_seconds, bucket_seconds).withColumnRenamed("k", key)
 
 
 def access_expiring_path_counts(spark: SparkSession, data_dir: str, idle_seconds: float = 5.0,

@@ -221,3 +221,13 @@ def test_tumbling_windows_give_the_same_result_on_a_stream(spark, sf_dir, tmp_pa
              .agg(F.max("readings").alias("readings"), F.max("max_temp").alias("max_temp")))
     batch = Wn.tumble(readings, ["sensor_id"], "tp", 5, aggs).drop("window_end")
     same(final, batch)
+
+
+def test_expiring_counts_continue_runs_across_batches(spark, sf_dir, tmp_path):
+    from shoplake.streaming import expiring
+    log = load(spark, sf_dir, "access_log").withColumn("_t", F.unix_micros("received_at"))
+    src, root, ckpt = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    land(log, src, 3, "_t")
+    schema = spark.read.parquet(src).schema
+    expiring.start_expiring_counts(table_stream(spark, src, schema, 1), root, ckpt).awaitTermination()
+    same(expiring.current_counts(spark, root), W.access_expiring_path_counts(spark, sf_dir))
