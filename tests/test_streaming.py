@@ -231,3 +231,20 @@ def test_expiring_counts_continue_runs_across_batches(spark, sf_dir, tmp_path):
     schema = spark.read.parquet(src).schema
     expiring.start_expiring_counts(table_stream(spark, src, schema, 1), root, ckpt).awaitTermination()
     same(expiring.current_counts(spark, root), W.access_expiring_path_counts(spark, sf_dir))
+
+
+def test_over_stream_does_not_depend_on_batch_boundaries(spark, sf_dir, tmp_path):
+    from shoplake.streaming import disorder
+    readings = load(spark, sf_dir, "sensor_readings")
+    results = []
+    for parts in (2, 5):
+        base = tmp_path / f"p{parts}"
+        src, root, out, ckpt = (str(base / n) for n in ("src", "state", "out", "ckpt"))
+        land(readings, src, parts, "reading_id")
+        # A far-future reading (made up for the test) settles every open frame.
+        spark.createDataFrame([(10 ** 12, "~sentinel", 4_000_000_000, 0, None)], readings.schema) \
+            .coalesce(1).write.mode("append").parquet(src)
+        disorder.start_over_stream(table_stream(spark, src, None, 1), root, out, ckpt).awaitTermination()
+        results.append(spark.read.parquet(out).drop("batch").where("sensor_id <> '~sentinel'"))
+    same(results[0], S.sensor_over_stream(spark, sf_dir))
+    same(results[1], S.sensor_over_stream(spark, sf_dir))
