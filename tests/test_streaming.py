@@ -248,3 +248,19 @@ def test_over_stream_does_not_depend_on_batch_boundaries(spark, sf_dir, tmp_path
         results.append(spark.read.parquet(out).drop("batch").where("sensor_id <> '~sentinel'"))
     same(results[0], S.sensor_over_stream(spark, sf_dir))
     same(results[1], S.sensor_over_stream(spark, sf_dir))
+
+
+def test_daily_gmv_upserts_and_tombstones_end_in_the_batch_totals(spark, data_root, tmp_path):
+    from shoplake.plans import orders as O
+    from shoplake.streaming import gmv
+    for sf in ("sf0.01", "odd"):
+        d = f"{data_root}/{sf}"
+        log = load(spark, d, "order_binlog")
+        base = tmp_path / sf
+        src, root, out, ckpt = (str(base / n) for n in ("src", "state", "out", "ckpt"))
+        land(log, src, 4, "offset")
+        gmv.start_daily_gmv(table_stream(spark, src, None, 1), root, out, ckpt).awaitTermination()
+        last = gmv.latest_messages(spark, out)
+        live = last.where(F.col("value").isNotNull()).select(
+            "day_str", F.get_json_object("value", "$.gmv").cast("decimal(20,2)").alias("gmv"))
+        same(live, O.daily_gmv(spark, d))
