@@ -19,7 +19,7 @@ from ..sources.tables import load
 # Reading ids are unique, so an id bucket of this width bounds its rows.
 ID_BUCKET = 1_000_000
 # Event-time buckets (seconds) for operators ordered by ``tp``.
-TIME_BUCKET = 3600
+TIME_BUCKET = 600
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -166,7 +166,7 @@ def access_clicks_per_ip_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def access_visit_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30,
-                          bucket_seconds: int = 6 * 3600) -> DataFrame:
+                          bucket_seconds: int = 600) -> DataFrame:
     """Visits per address: a new visit starts after more than ``gap_minutes``
     of silence; requests exactly that far apart share a visit."""
     requests, _ = split_log_lines(access_log(spark, data_dir))
@@ -216,7 +216,7 @@ def access_cumulative_path_counts(spark: SparkSession, data_dir: str) -> DataFra
 DEFAULT_SEEDS = (("/", 10), ("/api/drop-cache", 20))
 
 
-def last_run_totals(rows: DataFrame, idle_seconds: float, bucket_seconds: int = 3600) -> DataFrame:
+def last_run_totals(rows: DataFrame, idle_seconds: float, bucket_seconds: int = 600) -> DataFrame:
     """Weighted rows ``(k, t, w)``: per key, the weight sum and the last
     time of its last run of rows no more than ``idle_seconds`` apart.
     Returns ``k, total, last_seen``."""
@@ -234,7 +234,7 @@ def seed_rows(seeds, at: DataFrame, ts: str) -> DataFrame:
 
 
 def expiring_counts(events: DataFrame, key: str, ts: str, seeds, idle_seconds: float,
-                    origin: DataFrame | None = None, bucket_seconds: int = 3600) -> DataFrame:
+                    origin: DataFrame | None = None, bucket_seconds: int = 600) -> DataFrame:
     """Per key, the count of its last run of events no more than
     ``idle_seconds`` apart, plus a seed weight for keys seeded at the
     earliest ``ts`` of ``origin`` (default: ``events``) when the seed is part
