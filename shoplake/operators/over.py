@@ -30,7 +30,7 @@ def over_unbounded_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Colu
 
 
 def over_time_range(df: DataFrame, keys: Sequence[str], ts: Column, preceding: int,
-                    specs: Sequence[tuple[str, str, Column]], bucket_width: int = 3600) -> DataFrame:
+                    specs: Sequence[tuple[str, str, Column]], bucket_width: int = 600) -> DataFrame:
     """Aggregates over ``[ts - preceding, ts]`` of the key (numeric ``ts``)."""
     return ordered.trailing_range_frame(df, keys, ts, bucket_width, preceding, specs)
 
