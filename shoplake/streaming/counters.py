@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..plans.texts import token_counts
 from ..plans.weblog import request_path, top_paths
 
 
@@ -54,3 +55,19 @@ def start_per_batch_counts(log_stream: DataFrame, out_dir: str, checkpoint: str,
 
     return (log_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def word_counts(line_stream: DataFrame, col: str = "value") -> DataFrame:
+    """All-time token counts of a stream of text lines (split on single
+    spaces with Java rules), kept in the state store."""
+    return token_counts(line_stream, col)
+
+
+def start_word_counts_per_batch(line_stream: DataFrame, out_dir: str, checkpoint: str, col: str = "value",
+                                trigger: dict | None = None) -> StreamingQuery:
+    """Token counts within each micro-batch only, one folder per batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        token_counts(batch, col).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+
+    return (line_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())

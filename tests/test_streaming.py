@@ -264,3 +264,20 @@ def test_daily_gmv_upserts_and_tombstones_end_in_the_batch_totals(spark, data_ro
         live = last.where(F.col("value").isNotNull()).select(
             "day_str", F.get_json_object("value", "$.gmv").cast("decimal(20,2)").alias("gmv"))
         same(live, O.daily_gmv(spark, d))
+
+
+def test_word_counts_over_a_line_stream(spark, sf_dir, tmp_path):
+    from shoplake.plans.texts import token_counts
+    from shoplake.streaming.sources import line_stream
+    lines = load(spark, sf_dir, "access_log").where(~F.col("line").rlike("[\\r\\n]")).select("line")
+    src, out, ckpt, ckpt2, per = (str(tmp_path / n) for n in ("src", "out", "ckpt", "ckpt2", "per"))
+    for part in lines.randomSplit([0.5, 0.5], seed=7):
+        part.coalesce(1).write.mode("append").text(src)
+    stream = line_stream(spark, src, files_per_batch=1)
+    counters.start_snapshot_sink(counters.word_counts(stream), out, ckpt).awaitTermination()
+    want = token_counts(lines, "line")
+    same(counters.latest_snapshot(spark, out), want)
+    counters.start_word_counts_per_batch(line_stream(spark, src, files_per_batch=1), per, ckpt2).awaitTermination()
+    per_batch = spark.read.parquet(per)
+    assert per_batch.select("batch").distinct().count() == 2
+    same(per_batch.groupBy("word").agg(F.sum("occurrences").alias("occurrences")), want)
