@@ -19,7 +19,7 @@ from ..operators import ordered
 from ..operators.relational import top_n_per_group
 from ..sinks.files import write_partitioned, compact
 from ..sources.tables import load
-from ..session import scratch_path
+from ..session import scratch_path, stage
 
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 # A well-formed combined-log line; groups: ip, user, local time, zone, method,
@@ -170,10 +170,10 @@ def access_visit_sessions(spark: SparkSession, data_dir: str, gap_minutes: int =
     """Visits per address: a new visit starts after more than ``gap_minutes``
     of silence; requests exactly that far apart share a visit."""
     requests, _ = split_log_lines(access_log(spark, data_dir))
-    # The session steps read their input twice; a reliable checkpoint of the
-    # three columns they need (in the shared checkpoint folder) parses the
-    # log once instead of once per read.
-    visits = requests.select("ip", "request_time", "path").checkpoint(eager=True)
+    # The session steps read their input twice; staging the three columns
+    # they need as a table in the shared checkpoint folder parses the log
+    # once instead of once per read.
+    visits = stage(requests.select("ip", "request_time", "path"), "visit-requests")
     bucket = F.floor(F.unix_seconds("request_time") / bucket_seconds)
     s = ordered.sessions(visits, ["ip"], bucket, F.col("request_time"), gap_minutes * 60)
     return (s.groupBy("ip", "session_start")
