@@ -134,16 +134,21 @@ def load_lines(lines: DataFrame, family: str, qualifiers: Sequence[str], line_co
             .select("row_key", F.lit(family).alias("family"), "qualifier", "value"))
 
 
-def bulk_load(spark: SparkSession, cells: DataFrame, path: str, table: str, parts: int) -> DataFrame:
+def bulk_load(spark: SparkSession, cells: DataFrame, path: str, table: str, parts: int | None = None,
+              max_rows_per_file: int = 5_000_000) -> DataFrame:
     """Write cells as key-ranged, sorted files and attach them to ``table``.
 
-    ``repartitionByRange`` gives each file a disjoint key range and
-    ``sortWithinPartitions`` sorts it, so Parquet min/max statistics prune
-    key lookups.  The table is registered over the files without rewriting.
+    ``repartitionByRange`` gives each task a disjoint key range (``parts``
+    ranges, or as many as the shuffle uses when not given) and
+    ``sortWithinPartitions`` sorts it; a range larger than
+    ``max_rows_per_file`` rows is split into several files, each still
+    sorted and disjoint, so file sizes stay bounded as the store grows and
+    Parquet min/max statistics prune key lookups.  The table is registered
+    over the files without rewriting them.
     """
-    (cells.repartitionByRange(parts, "row_key")
-     .sortWithinPartitions(*COORD)
-     .write.mode("errorifexists").parquet(path))
+    ranged = cells.repartitionByRange(parts, "row_key") if parts else cells.repartitionByRange("row_key")
+    (ranged.sortWithinPartitions(*COORD)
+     .write.mode("errorifexists").option("maxRecordsPerFile", max_rows_per_file).parquet(path))
     spark.catalog.createTable(table, path=path, source="parquet")
     return spark.table(table)
 

@@ -83,7 +83,7 @@ def cells_copy_columns(spark: SparkSession, data_dir: str, target: str | None =
     return spark.read.parquet(out)
 
 
-def cells_bulk_load(spark: SparkSession, data_dir: str, parts: int = 8, path: str | None = None,
+def cells_bulk_load(spark: SparkSession, data_dir: str, parts: int | None = None, path: str | None = None,
                     table: str | None = None) -> DataFrame:
     out = path or scratch_path(spark, "user-bulk")
     name = table or "user_cells_" + out.rsplit("-", 1)[-1]

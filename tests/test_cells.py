@@ -74,3 +74,23 @@ def test_conjunction_copy_and_lines(spark, store):
     loaded = cells_of(C.load_lines(lines, "f1", ["name", "age"]))
     assert loaded == [("0008", "f1", "age", "31"), ("0008", "f1", "name", "Hal"),
                       ("0009", "f1", "age", ""), ("0009", "f1", "name", "Ivy")]
+
+
+def test_bulk_load_files_are_sorted_and_key_ranged(spark, sf_dir, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from shoplake.plans import users
+    path = str(tmp_path / "bulk")
+    table = C.bulk_load(spark, users.current_cells(spark, sf_dir), path, "bulk_cells_test", 4, max_rows_per_file=100)
+    assert table.count() == users.current_cells(spark, sf_dir).count()
+    ranges = []
+    for f in glob.glob(f"{path}/part-*.parquet"):
+        keys = pq.read_table(f, columns=["row_key"]).column("row_key").to_pylist()
+        assert keys == sorted(keys) and len(keys) <= 100
+        ranges.append((keys[0], keys[-1]))
+    ranges.sort()
+    assert len(ranges) > 4
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+    spark.sql("DROP TABLE bulk_cells_test")
