@@ -112,3 +112,17 @@ def test_json_to_csv_and_csv_to_families_round_trip(spark, tmp_path):
     assert sorted(back.collect()) == [(1, "Zoë", "z@x", "2024-01-01 00:00:00"), (2, "Al, Jr", None, "2024-01-02 00:00:00")]
     packed = pack_columns(back, "id", {"f1": ["name", "email", "date_time"]}).orderBy("row_key").collect()
     assert packed[1]["row_key"] == "2" and packed[1]["f1"]["name"] == "Al, Jr"
+
+
+def test_versioned_table_recovers_from_a_failure_before_commit(spark, tmp_path):
+    from shoplake.sinks.tables import committed_version, read_version, upsert
+    root = str(tmp_path / "t")
+    a = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    b = spark.createDataFrame([(2, "B"), (3, "C")], "k int, v string")
+    upsert(a, root, ["k"], version=1)
+    # A batch that died after writing its data but before its commit row.
+    b.write.mode("overwrite").parquet(f"{root}/data/_version=2")
+    assert committed_version(spark, root) == 1
+    assert sorted(read_version(spark, root).collect()) == [(1, "a"), (2, "b")]
+    upsert(b, root, ["k"], version=2)
+    assert sorted(read_version(spark, root).collect()) == [(1, "a"), (2, "B"), (3, "C")]

@@ -58,3 +58,33 @@ def test_line_breaks_at_the_end_are_not_ends_of_text(spark):
     df = spark.createDataFrame([("2005\n", "12\n", "2024-03-04 10:00:00\n")], "a string, b string, t string")
     r = df.select(keep_digits_or("a").alias("a"), integer_text("b").alias("b"), parse_strict("t").alias("t")).first()
     assert (r["a"], r["b"], r["t"]) == ("1990", None, None)
+
+
+changes = st.lists(st.tuples(st.sampled_from(["insert", "update", "delete"]), st.integers(1, 4),
+                             st.integers(1, 4), st.integers(0, 9)), min_size=1, max_size=25)
+
+
+@settings(max_examples=6, deadline=None)
+@given(changes)
+def test_change_log_fold_matches_a_dictionary_model(spark, ops):
+    import json
+
+    from shoplake.operators import changelog as CL
+    msgs, model = [], {}
+    for offset, (op, key, new_key, x) in enumerate(ops):
+        if op == "insert":
+            msg = {"table": "t", "type": "insert", "data": {"id": key, "x": x}}
+            model[key] = x
+        elif op == "delete":
+            msg = {"table": "t", "type": "delete", "data": {"id": key, "x": x}}
+            model.pop(key, None)
+        else:
+            msg = {"table": "t", "type": "update", "data": {"id": new_key, "x": x}}
+            if new_key != key:
+                msg["old"] = {"id": key}
+                model.pop(key, None)
+            model[new_key] = x
+        msgs.append((0, offset, json.dumps(msg)))
+    log = spark.createDataFrame(msgs, "partition int, offset bigint, value string")
+    got = {r["id"]: r["x"] for r in CL.apply_changes(CL.decode_changes(log, "t", "id int, x int"), "id").collect()}
+    assert got == model
