@@ -99,9 +99,15 @@ def keep_digits_or(col, default: str = "1990") -> Column:
     return F.when(c.rlike("^[0-9]*\\z"), c).otherwise(F.lit(default))
 
 
-def text_length(col) -> Column:
-    """Number of code points of the value's text form; NULL counts as 0."""
-    return F.coalesce(F.char_length(_c(col).cast("string")), F.lit(0)).cast("int")
+def text_length(col, units: str = "code_points") -> Column:
+    """Length of the value's text form; NULL counts as 0.
+
+    ``code_points`` counts characters as Unicode code points (an emoji is
+    1); ``utf16`` counts UTF-16 code units as Java strings do (an emoji is 2).
+    """
+    text = _c(col).cast("string")
+    n = F.octet_length(F.encode(text, "UTF-16BE")) / 2 if units == "utf16" else F.char_length(text)
+    return F.coalesce(n, F.lit(0)).cast("int")
 
 
 def integer_text(col, type_: str = "int") -> Column:

@@ -88,3 +88,38 @@ def test_change_log_fold_matches_a_dictionary_model(spark, ops):
     log = spark.createDataFrame(msgs, "partition int, offset bigint, value string")
     got = {r["id"]: r["x"] for r in CL.apply_changes(CL.decode_changes(log, "t", "id int, x int"), "id").collect()}
     assert got == model
+
+
+def test_text_length_units(spark):
+    from shoplake.functions.text import text_length
+    # Made-up text: an accented letter, a CJK character and an emoji.
+    df = spark.createDataFrame([("é山😀 ",), ("",), (None,)], "s string")
+    got = [(r[0], r[1]) for r in df.select(text_length("s"), text_length("s", "utf16")).collect()]
+    assert got == [(4, 5), (0, 0), (0, 0)]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from("ab"), st.one_of(st.none(), st.integers(-5, 5))), min_size=1, max_size=40))
+def test_count_windows_match_a_list_model(spark, data):
+    from pyspark.sql import functions as F
+
+    from shoplake.operators import windows as Wn
+    rows = [(i + 1, k, v) for i, (k, v) in enumerate(data)]
+    df = spark.createDataFrame(rows, "id bigint, k string, v int")
+    bucket = F.floor(F.col("id") / 4)
+    got = sorted(tuple(r) for r in Wn.count_tumble(df, ["k"], [F.col("id")], bucket, 3, {"s": F.sum("v")})
+                 .select("k", "group_no", "s").collect())
+    slide = sorted(tuple(r) for r in Wn.count_slide(df, ["k"], [F.col("id")], bucket, 5, 2,
+                                                    [("s", "sum", F.col("v"))], bucket_rows=4)
+                   .select("k", "row_no", "s").collect())
+    want_t, want_s = [], []
+    for k in "ab":
+        vals = [v for _, kk, v in rows if kk == k]
+        for g in range(len(vals) // 3):
+            part = [v for v in vals[g * 3:(g + 1) * 3] if v is not None]
+            want_t.append((k, g + 1, sum(part) if part else None))
+        for n in range(2, len(vals) + 1, 2):
+            part = [v for v in vals[max(0, n - 5):n] if v is not None]
+            want_s.append((k, n, sum(part) if part else None))
+    assert got == sorted(want_t)
+    assert slide == sorted(want_s)
