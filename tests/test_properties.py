@@ -123,3 +123,11 @@ def test_count_windows_match_a_list_model(spark, data):
             want_s.append((k, n, sum(part) if part else None))
     assert got == sorted(want_t)
     assert slide == sorted(want_s)
+
+
+def test_extract_json_fields_missing_null_and_bad(spark):
+    from shoplake.functions.json_fields import extract_json_fields
+    # Made-up messages for the test.
+    df = spark.createDataFrame([('{"a": "x", "b": null}',), ('{"B": 1}',), ("[1]",), ("broken",)], "v string")
+    got = [tuple(r) for r in extract_json_fields(df, "v", ["a", "b"]).select("a", "b").collect()]
+    assert got == [("x", None), ("", ""), (None, None), (None, None)]
