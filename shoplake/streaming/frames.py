@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,27 +24,44 @@ STATE = "rows array<struct<id:long,tp:long,temp:int,done:boolean>>"
 
 def _frames(span: int):
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = [(int(r["id"]), int(r["tp"]), r["temp"], bool(r["done"])) for r in state.get[0]] if state.exists else []
-        for b in batches:
-            for i, tp, temp in zip(b["reading_id"], b["tp"], b["temp"]):
-                rows.append((int(i), int(tp), None if pd.isna(temp) else int(temp), False))
+        parts = [b[["reading_id", "tp", "temp"]].assign(done=False) for b in batches]
+        if state.exists:
+            parts.append(pd.DataFrame([tuple(r) for r in state.get[0]], columns=["reading_id", "tp", "temp", "done"]))
+        rows = pd.concat(parts, ignore_index=True).sort_values(["tp", "reading_id"], ignore_index=True)
         wm = state.getCurrentWatermarkMs() // 1000
-        out = []
-        for i, tp, temp, done in rows:
-            if not done and tp < wm:
-                vals = [t for _, p, t, _ in rows if tp - span <= p <= tp and t is not None]
-                out.append((i, key[0], tp, max(vals) if vals else None, sum(vals) / len(vals) if vals else None))
-        emitted = {o[0] for o in out}
-        rows = [(i, tp, temp, done or i in emitted) for i, tp, temp, done in rows]
-        pending = [tp for _, tp, _, done in rows if not done]
-        floor_t = min(pending + [wm]) - span
-        rows = [r for r in rows if r[1] >= floor_t]
-        if rows:
-            state.update(([{"id": i, "tp": tp, "temp": t, "done": d} for i, tp, t, d in rows],))
-            state.setTimeoutTimestamp(((min(pending) if pending else wm + span) + 1) * 1000)
+        tps = rows["tp"].to_numpy(dtype="int64")
+        temps = pd.to_numeric(rows["temp"], errors="coerce").to_numpy(dtype="float64")
+        ready = np.flatnonzero(~rows["done"].to_numpy(dtype=bool) & (tps < wm))
+        # Frame [tp - span, tp] of each ready row as index ranges into the
+        # time-sorted rows; sums and counts come from prefix sums.
+        lo = np.searchsorted(tps, tps[ready] - span, side="left")
+        hi = np.searchsorted(tps, tps[ready], side="right")
+        present = ~np.isnan(temps)
+        csum = np.concatenate([[0.0], np.cumsum(np.where(present, temps, 0.0))])
+        ccnt = np.concatenate([[0], np.cumsum(present)])
+        sums, cnts = csum[hi] - csum[lo], ccnt[hi] - ccnt[lo]
+        maxes = [np.nanmax(temps[a:b]) if c > 0 else np.nan for a, b, c in zip(lo, hi, cnts)]
+        out = pd.DataFrame({
+            "reading_id": rows["reading_id"].to_numpy()[ready],
+            "sensor_id": key[0],
+            "tp": tps[ready],
+            "max_temp": pd.array([None if np.isnan(m) else int(m) for m in maxes], dtype="Int32"),
+            "avg_temp": np.where(cnts > 0, sums / np.maximum(cnts, 1), np.nan),
+        })
+        done = rows["done"].to_numpy(dtype=bool).copy()
+        done[ready] = True
+        pending = tps[~done]
+        floor_t = min(int(pending.min()) if len(pending) else wm, wm) - span
+        keep = tps >= floor_t
+        kept = rows.assign(done=done)[keep]
+        if len(kept):
+            state.update(([{"id": int(i), "tp": int(t), "temp": None if pd.isna(v) else int(v), "done": bool(d)}
+                           for i, t, v, d in kept.itertuples(index=False)],))
+            nxt = int(pending.min()) if len(pending) else wm + span
+            state.setTimeoutTimestamp((nxt + 1) * 1000)
         else:
             state.remove()
-        yield pd.DataFrame(out, columns=["reading_id", "sensor_id", "tp", "max_temp", "avg_temp"])
+        yield out
 
     return step
 
