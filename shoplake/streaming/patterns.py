@@ -17,6 +17,7 @@ watermark are dropped by Spark before they reach it.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -39,9 +40,14 @@ def _settle_creates(timeout: int):
                 (creates if kind == "create" else pays).append((int(t), None if pd.isna(p) else float(p)))
         wm = state.getCurrentWatermarkMs() // 1000
         rows = []
-        for c, cp in sorted(c for c in creates if c[0] + timeout <= wm):
-            hits = sorted(p for p in pays if c <= p[0] < c + timeout)
-            rows.append((key[0], c, "paid", hits[0][0], hits[0][1]) if hits else (key[0], c, "timeout", c, cp))
+        pays.sort(key=lambda p: (p[0], p[1] is not None, p[1] or 0.0))
+        times = [p[0] for p in pays]
+        for c, cp in sorted((c for c in creates if c[0] + timeout <= wm), key=lambda c: c[0]):
+            i = bisect_left(times, c)
+            if i < len(times) and times[i] < c + timeout:
+                rows.append((key[0], c, "paid", times[i], pays[i][1]))
+            else:
+                rows.append((key[0], c, "timeout", c, cp))
         open_c = [c for c in creates if c[0] + timeout > wm]
         floor_t = min([c[0] for c in open_c] + [wm])
         pays = [p for p in pays if p[0] >= floor_t]
