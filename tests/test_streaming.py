@@ -281,3 +281,15 @@ def test_word_counts_over_a_line_stream(spark, sf_dir, tmp_path):
     per_batch = spark.read.parquet(per)
     assert per_batch.select("batch").distinct().count() == 2
     same(per_batch.groupBy("word").agg(F.sum("occurrences").alias("occurrences")), want)
+
+
+def test_topic_to_table_decodes_every_batch(spark, data_root, tmp_path):
+    from shoplake.streaming import etl
+    d = f"{data_root}/odd"
+    topic = load(spark, d, "activity_topic")
+    src, out, bad, ckpt = (str(tmp_path / n) for n in ("src", "out", "bad", "ckpt"))
+    land(topic, src, 3, "offset")
+    etl.start_topic_to_table(table_stream(spark, src, None, 1), etl.parquet_writer(out), ckpt,
+                             bad=etl.parquet_writer(bad)).awaitTermination()
+    same(spark.read.parquet(out).drop("batch"), A.activity_decode(spark, d))
+    assert spark.read.parquet(bad).count() == A.quarantine(topic).count()
