@@ -293,3 +293,18 @@ def test_topic_to_table_decodes_every_batch(spark, data_root, tmp_path):
                              bad=etl.parquet_writer(bad)).awaitTermination()
     same(spark.read.parquet(out).drop("batch"), A.activity_decode(spark, d))
     assert spark.read.parquet(bad).count() == A.quarantine(topic).count()
+
+
+def test_text_file_sink_writes_each_row_once_across_restarts(spark, sf_dir, tmp_path):
+    from shoplake.streaming.sinks import start_file_sink
+    readings = load(spark, sf_dir, "sensor_readings").select("reading_id", "sensor_id", "temp")
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    mid = readings.approxQuantile("reading_id", [0.5], 0.0)[0]
+    readings.where(F.col("reading_id") <= mid).coalesce(1).write.mode("append").parquet(src)
+    start_file_sink(table_stream(spark, src, None, 1), out, ckpt, fmt="text").awaitTermination()
+    readings.where(F.col("reading_id") > mid).coalesce(1).write.mode("append").parquet(src)
+    start_file_sink(table_stream(spark, src, None, 1), out, ckpt, fmt="text").awaitTermination()
+    lines = spark.read.text(out)
+    want = readings.select(F.concat_ws("\t", F.col("reading_id").cast("string"), "sensor_id",
+                                       F.coalesce(F.col("temp").cast("string"), F.lit(""))).alias("value"))
+    same(lines, want)
