@@ -1,13 +1,15 @@
 """Per-minute views and distinct visitors from the activity topic, kept
 exactly in step with the consumed offsets.
 
-Each micro-batch produces a new state version ``v=<batch id>`` made of the
-view counts, the distinct (minute, language, user) pairs and the highest
-applied offset per topic partition; a commit row written last makes it
-visible.  A batch only applies records beyond the stored offsets, and a
-replayed batch (after a crash between writing and committing) rebuilds the
-same version from the same predecessor, so no record is counted twice
-however often the job stops and restarts.
+Each micro-batch writes, under its batch id, only what it adds: view counts
+of its new records (``pv/batch=<id>``) and the (minute, language, user)
+triples not seen before (``users/batch=<id>/day=<d>``), plus a new
+version of the applied offsets; a commit row written last makes the batch
+visible.  Only records beyond the stored offsets are applied, and finding
+the new users reads just the days the batch touches, so a batch costs
+what it brings rather than the size of the whole table.  A replayed batch
+(after a crash before its commit) overwrites its own folders, so no record
+is counted twice however often the job stops and restarts.
 """
 
 from __future__ import annotations
@@ -15,53 +17,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from ..plans.activity import POSITION, minute_records, record_fields
+from ..sinks.tables import committed_version, read_version, write_version
 
+GROUP = ["minute", "language"]
 
-def _committed(spark: SparkSession, root: str, before: int) -> int | None:
-    try:
-        return spark.read.parquet(f"{root}/commits").where(F.col("v") < before).agg(F.max("v")).first()[0]
-    except AnalysisException:
-        return None
 
+def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
+    return [left[c].eqNullSafe(right[c]) for c in cols]
 
-def _version(spark: SparkSession, root: str, part: str, v: int) -> DataFrame:
-    return spark.read.parquet(f"{root}/{part}").where(F.col("v") == v).drop("v")
+
+def _committed_parts(spark: SparkSession, root: str, part: str, upto: int) -> DataFrame:
+    return spark.read.parquet(f"{root}/{part}").where(F.col("batch") <= upto)
 
 
 def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Fold one micro-batch of topic records into state version ``batch_id``."""
+    """Fold one micro-batch of topic records into the tables under ``root``."""
     spark = batch.sparkSession
-    prev = _committed(spark, root, batch_id)
+    prev = committed_version(spark, f"{root}/offsets", before=batch_id)
     recs = record_fields(batch).dropDuplicates(POSITION)
     if prev is not None:
-        seen = _version(spark, root, "offsets", prev).withColumnRenamed("offset", "_done")
+        seen = read_version(spark, f"{root}/offsets", prev).withColumnRenamed("offset", "_done")
         recs = (recs.join(seen, ["topic", "partition"], "left")
                 .where(F.col("_done").isNull() | (F.col("offset") > F.col("_done"))).drop("_done"))
     recs = recs.persist()
     rows = minute_records(recs)
-    pv = rows.groupBy("minute", "language").agg(F.count(F.lit(1)).alias("pv"))
-    users = rows.where(F.col("user_id").isNotNull()).select("minute", "language", "user_id").distinct()
+    rows.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("pv")) \
+        .write.mode("overwrite").parquet(f"{root}/pv/batch={batch_id}")
+    fresh = (rows.where(F.col("user_id").isNotNull()).select(*GROUP, "user_id").distinct()
+             .withColumn("day", F.substring("minute", 1, 10)).persist())
+    if prev is not None:
+        days = [r[0] for r in fresh.select("day").distinct().collect()]
+        known = (_committed_parts(spark, root, "users", prev).where(F.col("day").isin(days))
+                 .select(*GROUP, "user_id"))
+        fresh = fresh.join(known, _null_safe(fresh, known, GROUP + ["user_id"]), "left_anti")
+    fresh.write.mode("overwrite").partitionBy("day").parquet(f"{root}/users/batch={batch_id}")
     offsets = recs.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
     if prev is not None:
-        pv = pv.unionByName(_version(spark, root, "pv", prev)).groupBy("minute", "language") \
-            .agg(F.sum("pv").alias("pv"))
-        users = users.unionByName(_version(spark, root, "users", prev)).distinct()
-        offsets = offsets.unionByName(_version(spark, root, "offsets", prev)).groupBy("topic", "partition") \
-            .agg(F.max("offset").alias("offset"))
-    for part, df in (("pv", pv), ("users", users), ("offsets", offsets)):
-        df.write.mode("overwrite").parquet(f"{root}/{part}/v={batch_id}")
-    spark.createDataFrame([(batch_id,)], "v long").write.mode("append").parquet(f"{root}/commits")
+        offsets = offsets.unionByName(read_version(spark, f"{root}/offsets", prev)) \
+            .groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
+    write_version(offsets, f"{root}/offsets", batch_id)
     recs.unpersist()
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
-    """minute, language, pv, uv of the newest committed version."""
-    v = _committed(spark, root, 1 << 62)
-    pv = _version(spark, root, "pv", v)
-    uv = (_version(spark, root, "users", v).groupBy("minute", "language").agg(F.count(F.lit(1)).alias("uv"))
+    """minute, language, pv, uv as of the newest committed batch."""
+    v = committed_version(spark, f"{root}/offsets")
+    pv = _committed_parts(spark, root, "pv", v).groupBy(*GROUP).agg(F.sum("pv").cast("bigint").alias("pv"))
+    uv = (_committed_parts(spark, root, "users", v).groupBy(*GROUP).agg(F.count(F.lit(1)).alias("uv"))
           .withColumnRenamed("minute", "_m").withColumnRenamed("language", "_l"))
     # A missing language is a group of its own, so it must match null-safely.
     on = (pv["minute"] == uv["_m"]) & pv["language"].eqNullSafe(uv["_l"])
