@@ -10,6 +10,10 @@ per-bucket summary of the buckets before it.  The summary table has one row
 per non-empty bucket, so its window is cheap even for the hottest key.
 
 All results are exact: they equal the single-window computation.
+
+The window pass and the per-bucket summary both read the input, so an
+expensive input (a parsed log, say) is best staged first with
+``session.stage``.
 """
 
 from __future__ import annotations
