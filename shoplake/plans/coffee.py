@@ -8,9 +8,10 @@ that order by range-partitioned tasks, never funnelled into one file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.relational import top_n_per_group
 from ..sinks.files import write_sorted_csv
 from ..sources.tables import load
 
@@ -97,9 +98,8 @@ def coffee_top_product_per_market(spark: SparkSession, data_dir: str) -> DataFra
     first in byte order)."""
     per_pair = (with_product(sales(spark, data_dir)).groupBy("market", "product")
                 .agg(F.coalesce(volume(), F.lit(0.0)).alias("number")))
-    best = Window.partitionBy("market").orderBy(F.col("number").desc(), F.col("product").asc())
-    return (per_pair.withColumn("_r", F.row_number().over(best)).where("_r = 1")
-            .select("market", "product", "number"))
+    best = top_n_per_group(per_pair, ["market"], [F.col("number").desc(), F.col("product").asc()], 1)
+    return best.select("market", "product", "number")
 
 
 def write_report(report: DataFrame, path: str) -> None:
