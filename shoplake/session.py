@@ -9,11 +9,13 @@ default is set only when the session has none, as in tests.
 
 from __future__ import annotations
 
+import atexit
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 BASE_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -45,12 +47,19 @@ def build_session(master: str | None = None, app: str = "shoplake",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a local one only if unset."""
+    """Return the shared checkpoint folder.
+
+    A local default is set only for a local master.  On a cluster every
+    executor would write such a folder to its own disk, so there a missing
+    ``spark.checkpoint.dir`` is an error."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
         configured = tempfile.mkdtemp(prefix="shoplake-ckpt-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
@@ -62,12 +71,36 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def stage(df, name: str):
+_staged: set[str] = set()
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a Parquet table under the shared checkpoint
     folder and return it read back: a lineage cut that later steps can read
     several times without recomputing ``df``, and that survives lost
-    executors."""
+    executors.  The files go with ``drop_staged``, at the latest when the
+    application ends."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    if not _staged:
+        atexit.register(_drop_at_exit)
+    _staged.add(path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def drop_staged(spark: SparkSession, *tables: DataFrame) -> None:
+    """Delete the files behind the given results of ``stage`` (all of this
+    process without any).  Only folders that ``stage`` made are touched."""
+    read = {f for t in tables for f in t.inputFiles()}
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in [p for p in _staged if not tables or any(os.path.basename(p) in f for f in read)]:
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(hadoop).delete(target, True)
+        _staged.discard(path)
+
+
+def _drop_at_exit() -> None:
+    spark = SparkSession.getActiveSession()
+    if spark is not None and _staged:
+        drop_staged(spark)
