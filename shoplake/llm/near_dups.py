@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import stage
@@ -131,9 +131,10 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     ``doc_id`` are each reported.
 
     Equal sets become one node first, so a group of copies costs one sketch.
-    In each bucket all nodes are compared with the bucket's first node; only
-    nodes that are still in different groups afterwards are compared with each
-    other, so a large group never yields its square in pairs.
+    In each bucket all nodes are compared with one of them.  Only nodes that
+    are still in different groups afterwards are compared with each other, save
+    those with too many shingles of their own for any link, so a large group
+    doesn't yield its square in pairs.
     """
     texts = docs.select("doc_id", "text")
     sketches = stage(texts.mapInArrow(_sketcher(shingle), _SKETCH), "sketches")
@@ -141,26 +142,24 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
         F.min("doc_id").alias("first_id"), F.first(F.struct("n_shingles", "bands", "registers")).alias("s"))
         .select("key", "first_id", "s.*"), "sketch-nodes")
     spots = nodes.select(F.explode("bands").alias("band"), "key", "n_shingles")
-    hubs = spots.groupBy("band").agg(F.min("key").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = stage(spots.join(hubs.drop("n"), "band"), "sketch-buckets")
-
-    links = _links(met.where("key != hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct(),
-                   nodes, texts, shingle, percent)
-    links = stage(links, "links")
-    groups = stage(components(links), "link-groups")
-
-    # buckets that still hold several groups: compare what the hub left apart
-    grouped = met.join(groups, met.key == groups.node, "left").select(
-        "band", "hub", "key", "n_shingles", F.coalesce("component", "key").alias("component"))
-    split = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = stage(grouped.join(split.where("low != high").select("band"), "band").where("key != hub"), "apart")
-    x, y = apart.alias("x"), apart.alias("y")
-    crossing = (x.join(y, F.expr(f"x.band = y.band and x.component < y.component "
-                                 f"and 100 * x.n_shingles >= {percent} * y.n_shingles "
-                                 f"and 100 * y.n_shingles >= {percent} * x.n_shingles"))
+    shared = spots.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    buckets = stage(spots.join(shared, "band"), "sketch-buckets")
+
+    # texts of all that share a bucket: the only shuffle of texts
+    near = stage(_texts_of(nodes.join(buckets.select("key").distinct(), "key"), texts, shingle), "near-texts")
+
+    # one node of each bucket, picked by hash, meets all others
+    links = stage(_links(_spokes(buckets.withColumns({"component": F.col("key"), "core": F.col("n_shingles")}), percent),
+                         nodes, near, shingle, percent), "links")
+    # what that leaves apart: less and less, and without nodes too singular to be linked
+    buckets = stage(_with_cores(_split(buckets, stage(components(links), "groups")), near, shingle, percent), "split-buckets")
+    links = links.unionByName(stage(_links(_spokes(buckets, percent), nodes, near, shingle, percent), "links"))
+    split = stage(_split(buckets, stage(components(links), "groups")), "split-buckets")
+    x, y = split.alias("x"), split.alias("y")
+    crossing = (x.join(y, F.expr("x.band = y.band and x.component < y.component") & _may_link("x", "y", percent))
                 .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct())
-    late = stage(_links(crossing, nodes, texts, shingle, percent), "late-links")
-    groups = stage(components(links.unionByName(late)), "groups")
+    links = links.unionByName(stage(_links(crossing, nodes, near, shingle, percent), "links"))
+    groups = stage(components(links), "groups")
 
     named = (nodes.join(groups, nodes.key == groups.node, "left")
              .select("key", "first_id", F.coalesce("component", "key").alias("component")))
@@ -172,18 +171,56 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two sets can be similar enough: they share no more than the
+    smaller ``core``, the part of a set that any other set has."""
+    shared = f"least({a}.core, {b}.core)"
+    return F.expr(f"100 * {shared} >= {percent} * ({a}.n_shingles + {b}.n_shingles - {shared})")
+
+
+def _spokes(buckets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one node of each bucket with all that are not in its group."""
+    member = F.struct("key", "component", "n_shingles", "core")
+    hubs = buckets.groupBy("band").agg(F.min_by(member, F.xxhash64("band", "key")).alias("hub"))
+    return (buckets.select("band", member.alias("x")).join(hubs, "band").where("hub.component != x.component")
+            .where(_may_link("hub", "x", percent))
+            .select(F.least("hub.key", "x.key").alias("a"), F.greatest("hub.key", "x.key").alias("b")).distinct())
+
+
+def _split(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The buckets that still hold several groups."""
+    named = buckets.drop("component").join(groups, buckets.key == groups.node, "left").withColumn(
+        "component", F.coalesce("component", "key")).drop("node")
+    several = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return named.join(several.where("low != high").select("band"), "band")
+
+
+def _with_cores(buckets: DataFrame, near: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Add ``core``, how many shingles of a node any other node has, and drop
+    nodes whose core is too small for a link."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, own in zip(batch.column("key"), _sets(batch.column("text"), shingle), strict=True):
+                yield pa.RecordBatch.from_arrays([pa.array([key.as_py()] * len(own), pa.binary()),
+                                                  pa.array(own.view(np.int64))], names=["key", "hash"])
+    keys = buckets.select("key").distinct()
+    single = (near.join(keys, "key", "left_semi").mapInArrow(spread, "key binary, hash bigint")
+              .groupBy("hash").agg(F.min("key").alias("key"), F.max("key").alias("other")).where("key = other")
+              .groupBy("key").agg(F.count(F.lit(1)).alias("own")))
+    return (buckets.join(single, "key", "left")
+            .withColumn("core", F.col("n_shingles") - F.coalesce("own", F.lit(0))).drop("own")
+            .where(f"100 * core >= {percent} * n_shingles"))
+
+
+def _links(pairs: DataFrame, nodes: DataFrame, near: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of nodes whose full sets are similar enough."""
     def side(name: str) -> DataFrame:
         return nodes.select(F.col("key").alias(name), F.col("n_shingles").alias(f"n_{name}"),
                             F.col("registers").alias(f"registers_{name}"))
     likely = stage(pairs.join(side("a"), "a").join(side("b"), "b")
                    .mapInArrow(_likely(percent / 100 - MARGIN), "a binary, b binary"), "likely")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(
-        nodes.select("key", "first_id"), "key")
-    needed = stage(_texts_of(wanted, texts, shingle), "near-texts")
-    return (likely.join(needed.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(needed.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
+    return (likely.join(near.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(near.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
             .mapInArrow(_verifier(shingle, percent), "a binary, b binary"))
 
 
