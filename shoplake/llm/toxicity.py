@@ -30,6 +30,7 @@ from .tokens import ALNUM, words_of
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
 KEPT, SWAPPED, DROPPED = math.log(0.9), math.log(0.05), math.log(0.05)
+REPEAT_DROPPED, LETTER_SIGN_DROPPED = math.log(0.3), math.log(0.0002)
 
 #: Tokens worth decoding: letters around signs or digits, a letter three times
 #: running, or single letters in a row with the same mark between them.
@@ -84,10 +85,10 @@ def decode(token: str, model: np.ndarray) -> str:
         if char in ALPHABET[1:]:
             steps.append((char, KEPT))
             if char == before:
-                steps.append(("", KEPT))
+                steps.append(("", REPEAT_DROPPED))
         else:
             steps.extend((letter, SWAPPED) for letter in STANDS_FOR.get(char, ""))
-            steps.append(("", DROPPED - (2.0 if char in STANDS_FOR else 0.0)))
+            steps.append(("", LETTER_SIGN_DROPPED if char in STANDS_FOR else DROPPED))
         before = char
         then: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (score, text) in best.items():
