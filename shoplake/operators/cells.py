@@ -175,7 +175,6 @@ def pack_families(cells: DataFrame, families: dict[str, Sequence[str]]) -> DataF
 
 def pack_columns(df: DataFrame, key: str, families: dict[str, Sequence[str]]) -> DataFrame:
     """Flat rows (for example a CSV) as ``row_key`` plus one struct per
-    family, one row per key (the last of repeated keys is not defined; keys
-    are expected to be unique)."""
-    return df.select(F.col(key).cast("string").alias("row_key"),
-                     *[F.struct(*[F.col(c) for c in cols]).alias(fam) for fam, cols in families.items()])
+    family, one row per key; of rows that repeat a key the largest stays."""
+    packed = F.struct(*[F.struct(*[F.col(c) for c in cols]).alias(fam) for fam, cols in families.items()])
+    return df.groupBy(F.col(key).cast("string").alias("row_key")).agg(F.max(packed).alias("_p")).select("row_key", "_p.*")

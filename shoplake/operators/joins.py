@@ -1,4 +1,4 @@
-"""Join operators: equi-joins, a size-checked lookup, time-bounded joins,
+"""Join operators: equi-joins, a lookup, time-bounded joins,
 reconciliation and lateral views over nested JSON arrays.
 
 Time-bounded joins are equi-joins on the key plus a time bucket with the
@@ -13,10 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (rows) sent whole to every executor.
-BROADCAST_ROWS = 1_000_000
-
-
 def inner_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
     return left.join(right, on, "inner")
 
@@ -30,20 +26,17 @@ def right_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
     return left.join(right, on, "right")
 
 
-def broadcast_lookup(facts: DataFrame, dim: DataFrame, on: str, value: str, default=None,
-                     order: Column | None = None, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def lookup(facts: DataFrame, dim: DataFrame, on: str, value: str, default=None,
+           order: Column | None = None) -> DataFrame:
     """Enrich ``facts`` with ``value`` from ``dim``, one entry per key.
 
     ``dim`` is reduced to one row per key first (the largest ``order`` wins,
-    or any), so facts never multiply.  It is broadcast only when that
-    reduced map is counted at ``max_rows`` rows or fewer; a larger map is
-    joined with a shuffle instead.  A miss gives ``default``.
+    or any), so facts never multiply.  Adaptive execution broadcasts the
+    reduced map where its measured size allows.  A miss gives ``default``.
     """
     pick = F.max_by(F.col(value), order) if order is not None else F.first(F.col(value), ignorenulls=False)
-    lookup = dim.where(F.col(on).isNotNull()).groupBy(on).agg(pick.alias(value))
-    small = lookup.limit(max_rows + 1).count() <= max_rows
-    side = F.broadcast(lookup) if small else lookup
-    out = facts.join(side, on, "left")
+    entries = dim.where(F.col(on).isNotNull()).groupBy(on).agg(pick.alias(value))
+    out = facts.join(entries, on, "left")
     if default is not None:
         out = out.withColumn(value, F.coalesce(F.col(value), F.lit(default)))
     return out
@@ -57,8 +50,8 @@ def window_join(left: DataFrame, right: DataFrame, on: Sequence[str], l_ts: str,
     return l.join(r, list(on) + ["window_start"], "inner")
 
 
-def interval_join(left: DataFrame, right: DataFrame, key: str, lt: str, rt: str, lower: int, upper: int,
-                  how: str = "inner") -> DataFrame:
+def interval_join(left: DataFrame, right: DataFrame, key: str, lt: str, rt: str, lower: int,
+                  upper: int) -> DataFrame:
     """Rows with equal ``key`` and ``lt + lower < rt < lt + upper`` (integer
     times, both bounds exclusive).
 
@@ -72,7 +65,7 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, lt: str, rt: str,
     r_b = right.withColumn("_rb", F.floor(F.col(rt) / width))
     cond = ((l_b[key] == r_b[key]) & (l_b["_b"] == r_b["_rb"])
             & (r_b[rt] > l_b[lt] + lower) & (r_b[rt] < l_b[lt] + upper))
-    return l_b.join(r_b, cond, how).drop(r_b[key]).drop("_b", "_rb")
+    return l_b.join(r_b, cond).drop(r_b[key]).drop("_b", "_rb")
 
 
 def reconcile(left: DataFrame, right: DataFrame, on: str, l_ts: str, r_ts: str, timeout: int,

@@ -34,6 +34,16 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
+def _with_summary(rows: DataFrame, per_bucket: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row with its bucket's summary; rows with NULL keys have one too."""
+    part = [*keys, BUCKET]
+    named = per_bucket.withColumnsRenamed({k: f"_key_{k}" for k in part})
+    same = F.lit(True)
+    for k in part:
+        same = same & F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    return rows.join(named, same).drop(*[f"_key_{k}" for k in part])
+
+
 def _combine(kind: str, local: Column, prior: Column) -> Column:
     if kind == "count":
         return local + F.coalesce(prior, F.lit(0))
@@ -70,7 +80,7 @@ def running(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[
     prior = totals.select(
         *part, *[_ROLLUP[kind](F.col(f"_t_{name}")).over(wb).alias(f"_p_{name}") for name, kind, _ in specs]
     )
-    out = d.join(prior, on=keys + [BUCKET], how="inner")
+    out = _with_summary(d, prior, keys)
     for name, kind, _ in specs:
         out = out.withColumn(name, _combine(kind, F.col(f"_l_{name}"), F.col(f"_p_{name}")))
     drop = [BUCKET] + [f"_{p}_{n}" for n, _, _ in specs for p in ("l", "p")]
@@ -87,7 +97,7 @@ def row_numbers(df: DataFrame, keys: Sequence[str], bucket: Column, order: Seque
     totals = d.groupBy(*part).agg(F.count(F.lit(1)).alias("_t_rn"))
     wb = Window.partitionBy(*_cols(keys)).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     prior = totals.select(*part, F.coalesce(F.sum("_t_rn").over(wb), F.lit(0)).alias("_p_rn"))
-    out = d.join(prior, on=keys + [BUCKET], how="inner")
+    out = _with_summary(d, prior, keys)
     return out.withColumn(name, (F.col("_l_rn") + F.col("_p_rn")).cast("long")).drop(BUCKET, "_l_rn", "_p_rn")
 
 
@@ -102,7 +112,7 @@ def previous(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence
     last = d.groupBy(*part).agg(F.max_by(F.col("_v"), F.struct(*_order_exprs(order))).alias("_last"))
     wb = Window.partitionBy(*_cols(keys)).orderBy(BUCKET)
     prior = last.select(*part, F.lag("_last").over(wb).alias("_prior"))
-    out = d.join(prior, on=keys + [BUCKET], how="inner")
+    out = _with_summary(d, prior, keys)
     out = out.withColumn(name, F.when(F.col("_first"), F.col("_prior")).otherwise(F.col("_lag")))
     return out.drop(BUCKET, "_v", "_lag", "_first", "_prior")
 
@@ -150,7 +160,7 @@ def sessions(df: DataFrame, keys: Sequence[str], bucket: Column, ts: Column, gap
         wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     first_start = F.when(F.col("_cont"), F.lag("_carry").over(wb)).otherwise(F.col("_first"))
     per_bucket = per_bucket.select(*part, "_first", first_start.alias("_fs"))
-    out = d.join(per_bucket, on=keys + [BUCKET], how="inner")
+    out = _with_summary(d, per_bucket, keys)
     start = F.when(F.col("_ls") == F.col("_first"), F.col("_fs")).otherwise(F.col("_ls"))
     sess = F.timestamp_micros(start) if is_ts else start
     return out.withColumn(name, sess).drop("_ts", "_n", BUCKET, "_new", "_ls", "_first", "_fs")
@@ -169,10 +179,11 @@ def trailing_range_frame(df: DataFrame, keys: Sequence[str], ts: Column, width:
     if width < span:
         raise ValueError("bucket width must be at least the frame span")
     keys = list(keys)
-    d = df.withColumn("_t", ts).withColumn(BUCKET, F.floor(F.col("_t") / width)).withColumn("_halo", F.lit(False))
-    halo = (d.where(F.col("_t") >= (F.col(BUCKET) + 1) * width - span)
-            .withColumn(BUCKET, F.col(BUCKET) + 1).withColumn("_halo", F.lit(True)))
-    allrows = d.unionByName(halo)
+    own = F.floor(F.col("_t") / width)
+    late = F.col("_t") >= (own + 1) * width - span
+    allrows = (df.withColumn("_t", ts)
+               .withColumn("_halo", F.explode(F.when(late, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
+               .withColumn(BUCKET, own + F.col("_halo").cast("int")))
     w = (Window.partitionBy(*_cols(keys), F.col(BUCKET)).orderBy(F.col("_t"))
          .rangeBetween(-span, Window.currentRow))
     for name, kind, expr in specs:
@@ -201,7 +212,7 @@ def running_concat(df: DataFrame, keys: Sequence[str], bucket: Column, order: Se
     wb = Window.partitionBy(*_cols(keys)).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     prior = per_bucket.select(*part, "_bs", F.array_join(
         F.filter(F.collect_list("_bs").over(wb), lambda x: x != ""), sep).alias("_prior"))
-    out = d.join(prior, on=keys + [BUCKET], how="inner")
+    out = _with_summary(d, prior, keys)
     local = F.when(F.col("_plen") > 0, F.substring("_bs", F.lit(1), F.col("_plen") - len(sep)))
     parts = [F.when(F.col("_prior") != "", F.col("_prior")), local]
     trail = F.concat_ws(sep, *([F.lit(seed)] if seed else []), *parts)

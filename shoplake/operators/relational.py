@@ -62,33 +62,16 @@ def count_by_key(df: DataFrame, key: str, name: str = "count") -> DataFrame:
 
 
 def argmax_by_group(df: DataFrame, keys: Sequence[str], score, tie, tie_ascending: bool = True) -> DataFrame:
-    """The whole row with the highest ``score`` per group (NULL keys form a
-    group); ties go to the smallest ``tie`` (or the largest).
-
-    A numeric tie is folded into one ``max_by`` combined map-side.  Other
-    tie types take the winning score per group first and then the tie among
-    the rows holding it; both steps are partial aggregations, and the join
-    in between is on the group keys against one row per group.
-    """
+    """The whole row with the highest ``score`` (a number) per group; NULL keys
+    form a group, and a group without scores keeps a row too.  Ties go to the
+    smallest ``tie`` (or the largest); NULL comes last in both."""
     row = F.struct(*[F.col(c) for c in df.columns])
     s, t = _c(score), _c(tie)
-    tie_type = dict(df.select(t.alias("_t")).dtypes)["_t"]
-    if tie_type not in ("string", "binary"):
-        order = F.struct(s, -t if tie_ascending else t)
-        return df.groupBy(*keys).agg(F.max_by(row, order).alias("_r")).select("_r.*")
-    tagged = df.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], s.alias("_s"), t.alias("_t"),
-                       row.alias("_r"))
-    gk = [f"_k{i}" for i in range(len(keys))]
-    if gk:
-        best = tagged.groupBy(*gk).agg(F.max("_s").alias("_best")) \
-            .select(*[F.col(k).alias(f"_b{k}") for k in gk], "_best")
-        cond = [F.col(k).eqNullSafe(F.col(f"_b{k}")) for k in gk] + [F.col("_s") == F.col("_best")]
-        winners = tagged.join(best, cond).select(*gk, "_t", "_r")
+    if tie_ascending:
+        best = F.min_by(row, F.struct(s.isNull(), F.negative(s), t.isNull(), t))
     else:
-        top = tagged.agg(F.max("_s")).first()[0]
-        winners = tagged.where(F.col("_s") == F.lit(top))
-    pick = F.min_by if tie_ascending else F.max_by
-    return winners.groupBy(*gk).agg(pick("_r", "_t").alias("_r")).select("_r.*")
+        best = F.max_by(row, F.struct(s, t))
+    return df.groupBy(*keys).agg(best.alias("_r")).select("_r.*")
 
 
 def sort_rows(df: DataFrame, *order) -> DataFrame:
@@ -107,16 +90,11 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     """The first ``n`` rows of each group in ``order`` (which must decide
     ties), with their ``rank`` (1 = first).
 
-    Rows are first ranked within (group, input partition): that shuffle
-    spreads a huge group over as many tasks as the input has partitions.
-    Only each slice's top ``n`` rows go on to the final ranking per group,
-    so no task ever sorts a whole hot group.
+    Spark cuts each task's part of a group to its first ``n`` rows before the
+    shuffle, so a hot group never travels or is sorted as a whole.
     """
-    local = Window.partitionBy(*keys, "_p").orderBy(*order)
-    cand = (df.withColumn("_p", F.spark_partition_id()).withColumn("_lr", F.row_number().over(local))
-            .where(F.col("_lr") <= n).drop("_lr", "_p"))
     final = Window.partitionBy(*keys).orderBy(*order)
-    return cand.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= n)
+    return df.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= n)
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:

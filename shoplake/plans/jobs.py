@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ..functions.text import integer_text, range_upper, terminated_line, text_length
 from ..session import scratch_path
 from ..sources import incremental
-from ..sources.jdbc import key_ranges
 from ..sources.tables import load
 
 COLUMNS = ("job_id", "job_name", "job_url", "job_location", "job_salary", "job_company", "job_experience",
@@ -66,19 +65,14 @@ def numeric_id(col: str = "job_id") -> F.Column:
     return integer_text(col, "bigint")
 
 
-def id_range(df: DataFrame, lo: int, hi: int, n: int = 8) -> DataFrame:
-    """Rows whose id, as an integer, lies in ``lo..hi``, as ``n`` key
-    ranges (the split a database read uses; see ``sources.jdbc``)."""
-    k = numeric_id()
-    cond = F.lit(False)
-    for a, b in key_ranges(lo, hi, n):
-        cond = cond | k.between(a, b)
-    return df.where(cond)
+def id_range(df: DataFrame, lo: int, hi: int) -> DataFrame:
+    """Rows whose id, as an integer, lies in ``lo..hi``.  A database is read
+    in parallel key ranges instead (``sources.jdbc.read_key_ranges``)."""
+    return df.where(numeric_id().between(lo, hi))
 
 
-def job_postings_range_read(spark: SparkSession, data_dir: str, lo: int = 1, hi: int = 75000,
-                            n: int = 8) -> DataFrame:
-    return id_range(postings(spark, data_dir), lo, hi, n).select(*COLUMNS)
+def job_postings_range_read(spark: SparkSession, data_dir: str, lo: int = 1, hi: int = 75000) -> DataFrame:
+    return id_range(postings(spark, data_dir), lo, hi).select(*COLUMNS)
 
 
 def posting_line() -> F.Column:

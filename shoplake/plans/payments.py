@@ -75,8 +75,9 @@ def order_pay_timeout(spark: SparkSession, data_dir: str, timeout: int = 10) ->
         "order_id", F.col("event_time").alias("create_time"), F.col("price").alias("create_price"))
     pays = ev.where(F.col("event_type") == "pay").select(
         F.col("order_id").alias("pay_order"), F.col("event_time").alias("pay_time"), F.col("price").alias("pay_price"))
-    pairs = interval_join(creates.withColumnRenamed("order_id", "k"), pays.withColumnRenamed("pay_order", "k"),
-                           "k", "create_time", "pay_time", -1, timeout, how="left")
+    creates = creates.withColumnRenamed("order_id", "k")
+    pairs = interval_join(creates, pays.withColumnRenamed("pay_order", "k"), "k", "create_time", "pay_time", -1, timeout)
+    pairs = pairs.unionByName(creates, allowMissingColumns=True)
     first = pairs.groupBy("k", "create_time", "create_price").agg(
         F.min(F.when(F.col("pay_time").isNotNull(), F.struct("pay_time", "pay_price"))).alias("pay"))
     paid = F.col("pay.pay_time").isNotNull()

@@ -26,7 +26,7 @@ MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 # path, protocol, status, bytes, referer, agent.
 LOG_LINE = (
     r'^([^ ]+) - ([^ ]+) \[([0-9]{2}/(?:' + MONTHS + r')/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) '
-    r'([+-][0-9]{4})\] "([^ ]+) ([^ ]+) ([^ ]+)" ([0-9]{3}) ([0-9]+|-) "([^"]*)" "(.*)"\z'
+    r'([+-][0-9]{4})\] "([^ ]+) ([^ ]+) ([^ ]+)" ([0-9]{3}) ([0-9]+|-) "([^"]*)" "((?s:.*))"\z'
 )
 BLOCKED_WORDS = ("delete", "drop", "alert")
 
@@ -43,19 +43,21 @@ def split_log_lines(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     that is not well formed (including an impossible date) goes to the
     quarantine with its host and arrival time.
     """
-    # One regex pass packs all groups into one text joined by \x01; a line
-    # whose groups themselves hold \x01 (so the split count is off) falls
-    # back to extracting each group separately.
+    # One regex pass packs all groups into one text joined by \x01; only a line
+    # that holds \x01 itself has its groups extracted one by one.  The
+    # generator keeps filters from repeating the parse.
     packed = F.split(F.regexp_replace("line", LOG_LINE, "\x01".join(f"${i}" for i in range(1, 12))), "\x01", -1)
+    single = F.when(F.col("line").rlike(LOG_LINE), F.array(*[F.regexp_extract("line", LOG_LINE, i) for i in range(1, 12)]))
+    fields = F.when(F.instr("line", "\x01") > 0, single).otherwise(packed)
 
     def g(i):
-        return F.when(F.size("_p") == 11, F.get("_p", i - 1)).otherwise(F.regexp_extract("line", LOG_LINE, i))
+        return F.get("_p", i - 1)
 
     def dashed(c):
         return F.when(c != "-", c)
 
-    ok = F.col("line").rlike(LOG_LINE)
-    parsed = log.withColumn("_ok", ok).withColumn("_p", F.when(F.col("_ok"), packed)).withColumn(
+    parsed = log.withColumn("_p", F.explode(F.array(fields))).withColumn("_ok", F.coalesce(F.size("_p") == 11, F.lit(False)))
+    parsed = parsed.withColumn(
         "request_time",
         F.when(F.col("_ok"), F.try_to_timestamp(F.concat_ws(" ", g(3), g(4)), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))),
     )
@@ -64,7 +66,7 @@ def split_log_lines(log: DataFrame) -> tuple[DataFrame, DataFrame]:
         "log_host", "received_at",
         g(1).alias("ip"), dashed(g(2)).alias("user"), "request_time",
         g(5).alias("method"), g(6).alias("path"), g(7).alias("protocol"),
-        g(8).cast("int").alias("status"), dashed(g(9)).cast("bigint").alias("bytes"),
+        g(8).cast("int").alias("status"), dashed(g(9)).try_cast("bigint").alias("bytes"),
         dashed(g(10)).alias("referer"), g(11).alias("agent"),
     )
     quarantine = parsed.where(~F.col("_ok") | F.col("request_time").isNull()).select(

@@ -64,12 +64,11 @@ def test_mean_and_max_by_group(spark):
     assert dict(rows(R.max_by_group(ints, ["k"], "v", floor=0), "k", "max"))["z"] == 0
 
 
-@pytest.mark.parametrize("max_rows", [0, 100])
-def test_broadcast_lookup_never_multiplies_facts(spark, max_rows):
+def test_lookup_never_multiplies_facts(spark):
     facts = spark.createDataFrame([(1, "p1"), (2, "p2"), (3, None), (4, "p9")], "id int, pid string")
     dim = spark.createDataFrame([("p1", 1, 10.0), ("p1", 2, 11.0), ("p2", 1, None), (None, 1, 5.0)],
                                 "pid string, ts int, price double")
-    out = joins.broadcast_lookup(facts, dim, "pid", "price", order=F.col("ts"), max_rows=max_rows)
+    out = joins.lookup(facts, dim, "pid", "price", order=F.col("ts"))
     assert rows(out, "id", "price") == sorted([(1, 11.0), (2, None), (3, None), (4, None)], key=repr)
 
 
@@ -219,3 +218,34 @@ def test_sessions_across_many_small_buckets(spark, seed):
             want[i] = start
             prev = ts
     assert got == want
+
+
+def test_ordered_helpers_keep_null_keys(spark):
+    from pyspark.sql import Window
+    from shoplake.operators import ordered
+
+    df = spark.createDataFrame([(None, 1, 5), (None, 12, 7), ("a", 3, 1), ("a", 25, 2), (None, 13, None)],
+                               "k string, t int, v int")
+    b, o = F.floor(F.col("t") / 10), [F.col("t")]
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.withColumns({"s": F.sum("v").over(w), "p": F.lag("v").over(w), "n": F.row_number().over(w)})
+    assert rows(ordered.running(df, ["k"], b, o, [("s", "sum", F.col("v"))]), "k", "t", "s") == rows(want, "k", "t", "s")
+    assert rows(ordered.previous(df, ["k"], b, o, F.col("v"), "p"), "k", "t", "p") == rows(want, "k", "t", "p")
+    assert rows(ordered.row_numbers(df, ["k"], b, o, "n"), "k", "t", "n") == rows(want, "k", "t", "n")
+    assert ordered.sessions(df, ["k"], b, F.col("t"), 5).count() == 5
+    assert ordered.running_concat(df, ["k"], b, o, F.col("v"), "c").count() == 5
+    frame = ordered.trailing_range_frame(df, ["k"], F.col("t"), 20, 11, [("m", "sum", F.col("v"))])
+    assert rows(frame, "k", "t", "m") == rows(df.withColumn("m", F.sum("v").over(w.rangeBetween(-11, 0))), "k", "t", "m")
+
+
+def test_argmax_keeps_groups_without_scores(spark):
+    df = spark.createDataFrame([("a", None, "y"), ("a", None, "x"), ("b", 1, "z")], "k string, s int, t string")
+    assert rows(R.argmax_by_group(df, ["k"], "s", "t"), "k", "t") == [("a", "x"), ("b", "z")]
+
+
+def test_fractions_longer_than_microseconds_are_cut(spark):
+    from shoplake.functions.times import parse_with_fraction
+
+    df = spark.createDataFrame([("2024-01-01 00:00:00.1234567",), ("2024-01-01 00:00:00.5",), ("2024-01-01 00:00:00.",)], "t string")
+    got = [r[0] for r in df.select(F.date_format(parse_with_fraction("t"), "ss.SSSSSS")).collect()]
+    assert got == ["00.123456", "00.500000", None]

@@ -126,3 +126,18 @@ def test_versioned_table_recovers_from_a_failure_before_commit(spark, tmp_path):
     assert sorted(read_version(spark, root).collect()) == [(1, "a"), (2, "b")]
     upsert(b, root, ["k"], version=2)
     assert sorted(read_version(spark, root).collect()) == [(1, "a"), (2, "B"), (3, "C")]
+
+
+def test_upsert_keeps_the_newest_row_of_a_batch(spark, tmp_path):
+    from shoplake.sinks.tables import read_version, upsert
+
+    rows = spark.createDataFrame([(1, "old", 1), (1, "new", 2), (2, "only", 1)], "k int, v string, at int")
+    upsert(rows, str(tmp_path), ["k"], order="at")
+    assert sorted(tuple(r) for r in read_version(spark, str(tmp_path)).select("k", "v").collect()) == [(1, "new"), (2, "only")]
+
+
+def test_pack_columns_gives_one_row_per_key(spark):
+    from shoplake.operators.cells import pack_columns
+
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "id int, name string")
+    assert sorted((r.row_key, r.f1.name) for r in pack_columns(df, "id", {"f1": ["name"]}).collect()) == [("1", "b"), ("2", "c")]

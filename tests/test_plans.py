@@ -34,8 +34,17 @@ def test_only_needed_columns_are_read(spark, sf_dir, fn, cols):
         assert {f.split(":")[0] for f in s.split(",")} <= cols
 
 
-def test_price_lookup_is_broadcast(spark, sf_dir):
-    assert "BroadcastHashJoin" in plan_of(orders.order_product_lookup(spark, sf_dir))
+def test_inputs_are_read_once(spark, sf_dir):
+    assert plan_of(orders.orders_upsert_messages(spark, sf_dir)).count("FileScan parquet") == 1
+    assert plan_of(sensors.sensor_max_avg_last_5s(spark, sf_dir)).count("FileScan parquet") == 1
+
+
+def test_log_lines_are_parsed_once(spark, sf_dir):
+    assert plan_of(weblog.access_log_parse(spark, sf_dir)).count("regexp_replace(") == 1
+
+
+def test_top_n_shuffles_counts_once(spark, sf_dir):
+    assert plan_of(coffee.coffee_top_product_per_market(spark, sf_dir)).count("Exchange") <= 2
 
 
 @pytest.mark.parametrize("fn", [
