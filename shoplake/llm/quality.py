@@ -136,6 +136,8 @@ def learn_rules(labelled: DataFrame) -> list[Rule]:
             cuts[f].update(row[f] or ())
     cuts = {f: sorted(c) for f, c in cuts.items()}
     rules: list[Rule] = []
+    if not any(cuts.values()):
+        return rules
     while len(rules) < MAX_RULES:
         left = rows.where(verdict(rules).isNull())
         rule = _prune(left.where("not grow"), _grow(left.where("grow"), cuts))
