@@ -19,25 +19,25 @@ FANOUT = 64
 LEVELS = 4  # the root joins at most FANOUT ** (LEVELS - 1) stretches a child
 
 
-def archive(pages: DataFrame, files: int) -> DataFrame:
-    """Lay ``pages (page_id, url, html)`` out as WARC resource records.
-
-    Returns ``file, offset, page_id, record``: the bytes of each record and
-    where it begins.  NULL urls and pages become empty.
-    """
-    body = F.coalesce("html", F.lit("")).cast("binary")
-    head = F.concat(F.lit("WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("")),
+def record(url: Column, html: Column) -> Column:
+    """The bytes of a page as a WARC resource record; NULLs count as empty."""
+    body = F.coalesce(html, F.lit("")).cast("binary")
+    head = F.concat(F.lit("WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: "), F.coalesce(url, F.lit("")),
                     F.lit("\r\nContent-Length: "), F.octet_length(body).cast("string"), F.lit("\r\n\r\n"))
-    rows = pages.select(F.pmod(F.xxhash64("page_id"), F.lit(files)).cast("int").alias("file"), "page_id",
-                        F.concat(head.cast("binary"), body, F.lit("\r\n\r\n").cast("binary")).alias("record"))
-    rows = rows.withColumns({"length": F.octet_length("record").cast("long"), "at": unit_hash("page_id", seed=1)})
-    return running(rows, ["file"], "at", ["page_id", "length"], {"offset": "length"}).select(
-        "file", "offset", "page_id", "record")
-
-
-def fingerprints(records: DataFrame) -> DataFrame:
-    """``file, offset, page_id, hash`` of the records: the leaves of a tree."""
-    return records.select("file", "offset", "page_id", F.sha2("record", 256).alias("hash"))
+    return F.concat(head.cast("binary"), body, F.lit("\r\n\r\n").cast("binary"))
+
+
+def fingerprints(pages: DataFrame, files: int) -> DataFrame:
+    """``file, offset, page_id, hash``: where the record of each of ``pages
+    (page_id, url, html)`` begins in an archive of that many files, and its
+    hash.  These are the leaves of the trees.  Records are hashed where they
+    are read, so no page is moved."""
+    one = record(F.col("url"), F.col("html"))
+    rows = stage(pages.select(F.pmod(F.xxhash64("page_id"), F.lit(files)).cast("int").alias("file"), "page_id",
+                              F.octet_length(one).cast("long").alias("length"), F.sha2(one, 256).alias("hash"),
+                              unit_hash("page_id", seed=1).alias("at")), "record-hashes")
+    return running(rows, ["file"], "at", ["page_id", "length", "hash"], {"offset": "length"}).select(
+        "file", "offset", "page_id", "hash")
 
 
 def tree(leaves: DataFrame) -> DataFrame:
