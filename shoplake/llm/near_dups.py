@@ -29,6 +29,8 @@ BASE, RATE, TOP = 1.001, 20.0, 65535
 #: Candidates whose estimate is this far below the threshold are not verified;
 #: that is over five standard deviations of the estimate.
 MARGIN = 0.22
+#: Classes of 64-bit words that differences between near copies are noted in.
+MASK_WORDS = 8
 
 _SALTS = mix64(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) << np.uint64(20)) | np.uint64(1)
 _SKETCH = "doc_id bigint, key binary, n_shingles bigint, bands array<bigint>, registers binary"
@@ -131,33 +133,27 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     ``doc_id`` are each reported.
 
     Equal sets become one node first, so a group of copies costs one sketch.
-    In each bucket all nodes are compared with one of them.  Only nodes that
-    are still in different groups afterwards are compared with each other, save
-    those with too many shingles of their own for any link, so a large group
-    doesn't yield its square in pairs.
+    In each bucket all nodes are compared with its most central one.  Two nodes
+    that this leaves in different groups can only be linked if they differ from
+    the central node in the same shingles; those that do so often enough are
+    compared with each other.  A large group of near copies thus doesn't yield
+    its square in pairs, and no link is lost.
     """
     texts = docs.select("doc_id", "text")
     sketches = stage(texts.mapInArrow(_sketcher(shingle), _SKETCH), "sketches")
     nodes = stage(sketches.where("key is not null").groupBy("key").agg(
         F.min("doc_id").alias("first_id"), F.first(F.struct("n_shingles", "bands", "registers")).alias("s"))
         .select("key", "first_id", "s.*"), "sketch-nodes")
-    spots = nodes.select(F.explode("bands").alias("band"), "key", "n_shingles")
-    shared = spots.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    buckets = stage(spots.join(shared, "band"), "sketch-buckets")
+    buckets = stage(_buckets(nodes), "sketch-buckets")
 
     # texts of all that share a bucket: the only shuffle of texts
     near = stage(_texts_of(nodes.join(buckets.select("key").distinct(), "key"), texts, shingle), "near-texts")
 
-    # one node of each bucket, picked by hash, meets all others
-    links = stage(_links(_spokes(buckets.withColumns({"component": F.col("key"), "core": F.col("n_shingles")}), percent),
-                         nodes, near, shingle, percent), "links")
-    # what that leaves apart: less and less, and without nodes too singular to be linked
-    buckets = stage(_with_cores(_split(buckets, stage(components(links), "groups")), near, shingle, percent), "split-buckets")
-    links = links.unionByName(stage(_links(_spokes(buckets, percent), nodes, near, shingle, percent), "links"))
-    split = stage(_split(buckets, stage(components(links), "groups")), "split-buckets")
-    x, y = split.alias("x"), split.alias("y")
-    crossing = (x.join(y, F.expr("x.band = y.band and x.component < y.component") & _may_link("x", "y", percent))
-                .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct())
+    spokes = (buckets.where("key != hub").where(_fits("n_shingles", "hub_shingles", percent))
+              .select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct())
+    links = stage(_links(spokes, nodes, near, shingle, percent), "links")
+    apart = stage(_apart(buckets, stage(components(links), "groups")), "split-buckets")
+    crossing = _crossing(apart, _distances(apart, near, shingle), nodes, percent)
     links = links.unionByName(stage(_links(crossing, nodes, near, shingle, percent), "links"))
     groups = stage(components(links), "groups")
 
@@ -171,45 +167,68 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether two sets can be similar enough: they share no more than the
-    smaller ``core``, the part of a set that any other set has."""
-    shared = f"least({a}.core, {b}.core)"
-    return F.expr(f"100 * {shared} >= {percent} * ({a}.n_shingles + {b}.n_shingles - {shared})")
+def _buckets(nodes: DataFrame) -> DataFrame:
+    """``band, key, n_shingles, hub, hub_shingles`` for buckets of two nodes or
+    more.  The hub is the node that meets most others over all its bands."""
+    spots = nodes.select(F.explode("bands").alias("band"), "key", "n_shingles")
+    sizes = spots.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    spots = stage(spots.join(sizes, "band"), "sketch-spots")
+    reach = spots.groupBy("key").agg(F.sum("n").alias("reach"))
+    hubs = (spots.join(reach, "key").groupBy("band")
+            .agg(F.max_by(F.struct("key", "n_shingles"), F.struct("reach", "key")).alias("h"))
+            .select("band", F.col("h.key").alias("hub"), F.col("h.n_shingles").alias("hub_shingles")))
+    return spots.drop("n").join(hubs, "band")
 
 
-def _spokes(buckets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one node of each bucket with all that are not in its group."""
-    member = F.struct("key", "component", "n_shingles", "core")
-    hubs = buckets.groupBy("band").agg(F.min_by(member, F.xxhash64("band", "key")).alias("hub"))
-    return (buckets.select("band", member.alias("x")).join(hubs, "band").where("hub.component != x.component")
-            .where(_may_link("hub", "x", percent))
-            .select(F.least("hub.key", "x.key").alias("a"), F.greatest("hub.key", "x.key").alias("b")).distinct())
+def _fits(a: str, b: str, percent: int) -> Column:
+    """Whether sets of these sizes can be similar enough."""
+    return F.expr(f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})")
 
 
-def _split(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """The buckets that still hold several groups."""
-    named = buckets.drop("component").join(groups, buckets.key == groups.node, "left").withColumn(
+def _apart(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The nodes, save the hubs, of buckets where these are in several groups."""
+    named = buckets.where("key != hub").join(groups, F.col("key") == groups.node, "left").withColumn(
         "component", F.coalesce("component", "key")).drop("node")
     several = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return named.join(several.where("low != high").select("band"), "band")
 
 
-def _with_cores(buckets: DataFrame, near: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Add ``core``, how many shingles of a node any other node has, and drop
-    nodes whose core is too small for a link."""
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _distances(apart: DataFrame, near: DataFrame, shingle: int) -> DataFrame:
+    """``hub, key, far, mask, more``: in how many shingles a node and its hub
+    differ, a bit for every class that these fall into by hash, and how many
+    of them had no bit to themselves."""
+    def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, own in zip(batch.column("key"), _sets(batch.column("text"), shingle), strict=True):
-                yield pa.RecordBatch.from_arrays([pa.array([key.as_py()] * len(own), pa.binary()),
-                                                  pa.array(own.view(np.int64))], names=["key", "hash"])
-    keys = buckets.select("key").distinct()
-    single = (near.join(keys, "key", "left_semi").mapInArrow(spread, "key binary, hash bigint")
-              .groupBy("hash").agg(F.min("key").alias("key"), F.max("key").alias("other")).where("key = other")
-              .groupBy("key").agg(F.count(F.lit(1)).alias("own")))
-    return (buckets.join(single, "key", "left")
-            .withColumn("core", F.col("n_shingles") - F.coalesce("own", F.lit(0))).drop("own")
-            .where(f"100 * core >= {percent} * n_shingles"))
+            far, masks = [], np.zeros((batch.num_rows, MASK_WORDS), np.uint64)
+            sides = zip(_sets(batch.column("hub_text"), shingle), _sets(batch.column("text"), shingle), strict=True)
+            for mask, (left, right) in zip(masks, sides, strict=True):
+                own = mix64(np.setxor1d(left, right, assume_unique=True))
+                np.bitwise_or.at(mask, (own >> np.uint64(6)) % np.uint64(MASK_WORDS), np.uint64(1) << (own & np.uint64(63)))
+                far.append(len(own))
+            more = np.array(far, np.int64) - np.bitwise_count(masks).sum(1, dtype=np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("hub"), batch.column("key"), pa.array(far, pa.int64()),
+                 pa.array(list(masks.view(np.int64)), pa.list_(pa.int64())), pa.array(more)],
+                names=["hub", "key", "far", "mask", "more"])
+    both = (apart.select("hub", "key").distinct().join(near, "key")
+            .join(near.select(F.col("key").alias("hub"), F.col("text").alias("hub_text")), "hub"))
+    return both.mapInArrow(differences, "hub binary, key binary, far bigint, mask array<bigint>, more bigint")
+
+
+def _crossing(apart: DataFrame, distances: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes from different groups of a bucket that may be linked.
+
+    Two sets differ in what either has changed against the hub, less twice what
+    both have changed; the bits bound the latter from above.  A pair is given
+    by the first bucket it shares."""
+    rows = stage(apart.join(distances, ["hub", "key"]).join(nodes.select("key", "bands"), "key"), "crossing-nodes")
+    x, y = rows.alias("x"), rows.alias("y")
+    bits = " + ".join(f"bit_count(x.mask[{i}] & y.mask[{i}])" for i in range(MASK_WORDS))
+    near = (f"{100 + percent} * (x.far + y.far - 2 * ({bits} + least(x.more, y.more)))"
+            f" <= {100 - percent} * (x.n_shingles + y.n_shingles)")
+    return (x.join(y, F.expr(f"x.band = y.band and x.component < y.component and {near}"
+                             " and array_intersect(x.bands, y.bands)[0] = x.band"))
+            .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")))
 
 
 def _links(pairs: DataFrame, nodes: DataFrame, near: DataFrame, shingle: int, percent: int) -> DataFrame:
