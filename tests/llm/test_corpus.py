@@ -57,28 +57,52 @@ def shingle_set(text, size):
     return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
 
 
-@pytest.mark.parametrize("size", [2, 5])
-def test_near_duplicate_groups_match_all_pairs(docs, size):
-    sets = collections.defaultdict(list)
-    for row in made_up():
-        sets[row[0]].append(shingle_set(row[1], size))
-    group = {i: i for i in sets}
+def groups_by_all_pairs(rows, size):
+    """``(doc_id, n_shingles, component_id, kept)`` from comparing every pair."""
+    sets = {}
+    for row in rows:
+        sets.setdefault(row[0], shingle_set(row[1], size))
+    group = {i: i for i in sets if i is not None}
 
     def root(i):
         while group[i] != i:
             i = group[i]
         return i
 
-    ids = [i for i in sets if i is not None]
-    for a in ids:
-        for b in ids:
-            x, y = sets[a][0], sets[b][0]
+    for a in group:
+        for b in group:
+            x, y = sets[a], sets[b]
             if a < b and x and 100 * len(x & y) >= 80 * len(x | y):
                 p, q = sorted((root(a), root(b)))
                 group[q] = p
-    got = {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in near_dups.near_duplicates(docs, size).collect()
-           if r.doc_id is not None}
-    assert got == {(i, len(sets[i][0]), root(i), root(i) == i) for i in ids}
+    return {(i, len(sets[i]), root(i), root(i) == i) for i in group}
+
+
+def near_duplicate_rows(docs, size):
+    return {tuple(r) for r in near_dups.near_duplicates(docs, size).collect() if r.doc_id is not None}
+
+
+@pytest.mark.parametrize("size", [2, 5])
+def test_near_duplicate_groups_match_all_pairs(docs, size):
+    assert near_duplicate_rows(docs, size) == groups_by_all_pairs(made_up(), size)
+
+
+def test_near_copies_too_far_from_the_common_text_still_find_each_other(spark):
+    """Versions of one made-up text: most differ from it in a word or two, some
+    in five, which is too much for a link, but two or three share those five."""
+    rnd = random.Random(3)
+    base = [f"w{i}" for i in range(60)]
+    texts = []
+    for version in range(45):
+        words = list(base)
+        for at in rnd.sample(range(60), 5 if version < 15 else rnd.choice([0, 1, 2])):
+            words[at] = f"v{version}-{at}"
+        for copy in range(1 + version % 3 if version < 15 else 1):
+            texts.append([*words[:-1], f"end{version}-{copy}"])
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    expected = groups_by_all_pairs(rows, 2)
+    assert 10 < len({component for _, _, component, _ in expected}) < len(rows) - 30
+    assert near_duplicate_rows(spark.createDataFrame(rows, "doc_id bigint, text string"), 2) == expected
 
 
 def test_near_duplicates_leave_one_row_each(docs, empty):
