@@ -29,7 +29,7 @@ BASE, RATE, TOP = 1.001, 20.0, 65535
 #: Candidates whose estimate is this far below the threshold are not verified;
 #: that is over five standard deviations of the estimate.
 MARGIN = 0.22
-#: Classes of 64-bit words that differences between near copies are noted in.
+#: 64-bit words in which the differences between a node and its hub are noted.
 MASK_WORDS = 8
 
 _SALTS = mix64(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) << np.uint64(20)) | np.uint64(1)
