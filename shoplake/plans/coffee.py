@@ -12,14 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.relational import top_n_per_group
+from ..session import scratch_path
 from ..sinks.files import write_sorted_csv
+from ..sources.readers import inferred_types
 from ..sources.tables import load
 
+# CSV that keeps every text whole, whatever quotes, line breaks or spaces it holds.
+WHOLE_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "coffee_chain")
 
 
+def sales_csv_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The column types that the sales export has once it is CSV, judged on all
+    its values (``readers.with_inferred_types`` gives the export in them)."""
+    out = out_dir or scratch_path(spark, "sales-csv")
+    rows = sales(spark, data_dir)
+    rows.write.options(quoteAll=True, **WHOLE_TEXT).csv(out)
+    texts = ", ".join(f"`{c}` string" for c in rows.columns)
+    return inferred_types(spark.read.schema(texts).options(multiLine=True, **WHOLE_TEXT).csv(out))
+
+
 def with_product(df: DataFrame) -> DataFrame:
     return df.where(F.col("product").isNotNull())
 
@@ -140,3 +155,16 @@ WITH p AS (SELECT market, product, coalesce(CAST(sum(marketing) AS DOUBLE), 0) A
 SELECT market, product, number FROM p
 QUALIFY row_number() OVER (PARTITION BY market ORDER BY number DESC, product) = 1
 """
+
+SALES_CSV_SCHEMA_SQL = r"""
+WITH t AS (SELECT COLUMNS(*)::VARCHAR FROM coffee_chain),
+v AS (FROM t UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(*)))),
+c AS (SELECT column_name, count(*) FILTER (WHERE x <> '') AS filled, count(*) AS n,
+             count(*) FILTER (WHERE regexp_full_match(x, '[+-]?[0-9]+')) AS whole,
+             count(*) FILTER (WHERE x IN ('nan', 'inf', '-inf') OR regexp_full_match(x, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')) AS numbers
+      FROM v GROUP BY 1)
+SELECT ordinal_position AS position, column_name,
+       CASE WHEN filled = 0 THEN 'text' WHEN whole = filled THEN 'integer' WHEN numbers = filled THEN 'double' ELSE 'text' END AS type,
+       filled, n - filled AS missing
+FROM c JOIN (SELECT column_name, column_index AS ordinal_position FROM duckdb_columns() WHERE table_name = 'coffee_chain') USING (column_name)
+"""

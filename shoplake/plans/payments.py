@@ -67,6 +67,22 @@ def order_receipt_reconcile(spark: SparkSession, data_dir: str, tolerance: int =
     return rows.select("tx_id", status.alias("status"), "order_id", "pay_time", "receipt_time", "pay_channel")
 
 
+def payment_settlement_daily(spark: SparkSession, data_dir: str, tolerance: int = 5) -> DataFrame:
+    """Reconciled transactions and their money per day, status and channel.
+
+    Each transaction counts once, with its earliest payment (the cheapest of
+    several at that time) and its earliest receipt.  The day is the payment's,
+    or the receipt's where no payment matches."""
+    pays = payments(events(spark, data_dir)).select("tx_id", F.col("event_time").alias("pay_time"), "price")
+    recs = receipts(spark, data_dir).select("tx_id", F.col("event_time").alias("receipt_time"), "pay_channel")
+    rows = reconcile(pays, recs, "tx_id", "pay_time", "receipt_time", tolerance, ["price"], ["pay_channel"])
+    status = (F.when(F.col("status") == "unmatched_left", "unmatched_pay")
+              .when(F.col("status") == "unmatched_right", "unmatched_receipt").otherwise(F.col("status")))
+    day = F.to_date(F.timestamp_seconds(F.coalesce("pay_time", "receipt_time")))
+    return (rows.groupBy(day.alias("day"), status.alias("status"), "pay_channel")
+            .agg(F.count(F.lit(1)).alias("transactions"), F.sum("price").cast("double").alias("amount")))
+
+
 def order_pay_timeout(spark: SparkSession, data_dir: str, timeout: int = 10) -> DataFrame:
     """Per create event: the earliest payment of the order within
     ``timeout`` seconds (``paid``), or a ``timeout`` at the creation time."""
@@ -159,6 +175,14 @@ SELECT tx_id, 'unmatched_receipt', NULL, NULL, receipt_time, pay_channel FROM b
   WHERE receipt_time IS NOT NULL AND (pay_time IS NULL OR abs(pay_time - receipt_time) > 5)
 """
 
+PAYMENT_SETTLEMENT_DAILY_SQL = f"""
+WITH prices AS (SELECT tx_id, event_time, min(price) AS price FROM ({PAYS_SQL}) GROUP BY 1, 2)
+SELECT CAST(make_timestamp(coalesce(pay_time, receipt_time) * 1000000) AS DATE) AS day, status, pay_channel,
+       count(*) AS transactions, CAST(sum(price) AS DOUBLE) AS amount
+FROM ({ORDER_RECEIPT_RECONCILE_SQL}) r LEFT JOIN prices p ON p.tx_id = r.tx_id AND p.event_time = r.pay_time
+GROUP BY 1, 2, 3
+"""
+
 ORDER_PAY_TIMEOUT_SQL = """
 WITH c AS (SELECT order_id, event_time AS create_time, price FROM order_events WHERE event_type = 'create'),
 m AS (SELECT c.order_id, c.create_time, c.price AS cprice, min(p.event_time) AS pay_time,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ordered, patterns
+from ..session import stage
 from ..sources.tables import load
 
 # Reading ids are unique, so an id bucket of this width bounds its rows.
@@ -243,6 +244,21 @@ def sensor_over_stream(spark: SparkSession, data_dir: str, delay: int = 2) -> Da
     return last_seconds_stats(drop_disordered(readings(spark, data_dir), delay), 5)
 
 
+def sensor_frames_stream(spark: SparkSession, data_dir: str, delay: int = 2, preceding: int = 3) -> DataFrame:
+    """Maximum so far by time and by row, and maximum and mean over the last
+    rows, over what a stream with ``delay`` seconds of tolerated disorder keeps."""
+    by_row = [F.col("tp"), F.col("reading_id")]
+    kept = stage(drop_disordered(readings(spark, data_dir).select("reading_id", "sensor_id", "tp", "temp"), delay),
+                 "kept-readings")
+    r = ordered.running(kept, ["sensor_id"], _by_tp(), [F.col("tp")], [("max_by_time", "max", F.col("temp"))],
+                        ties_share=True)
+    r = ordered.running(r, ["sensor_id"], _by_tp(), by_row, [("max_by_row", "max", F.col("temp"))])
+    r = stage(ordered.row_numbers(r, ["sensor_id"], _by_tp(), by_row, "_rn"), "numbered-readings")
+    f = ordered.trailing_range_frame(r, ["sensor_id"], F.col("_rn"), ID_BUCKET, preceding,
+                                     [("max_last_rows", "max", F.col("temp")), ("avg_last_rows", "avg", F.col("temp"))])
+    return f.select("reading_id", "sensor_id", "tp", "max_by_time", "max_by_row", "max_last_rows", "avg_last_rows")
+
+
 # --- late data ------------------------------------------------------------
 
 def tag_late(df: DataFrame, size: int = 10, delay: int = 3, lateness: int = 2,
@@ -420,6 +436,16 @@ SELECT reading_id, sensor_id, tp, max(temp) OVER w AS max_temp, avg(temp) OVER w
 FROM k WINDOW w AS (PARTITION BY sensor_id ORDER BY tp RANGE BETWEEN 5 PRECEDING AND CURRENT ROW)
 """
 
+SENSOR_FRAMES_STREAM_SQL = """
+WITH k AS (SELECT * FROM (
+    SELECT *, max(tp) OVER (ORDER BY reading_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+    FROM sensor_readings) WHERE seen IS NULL OR tp >= seen - 2)
+SELECT reading_id, sensor_id, tp, max(temp) OVER (PARTITION BY sensor_id ORDER BY tp) AS max_by_time,
+       max(temp) OVER (w ROWS UNBOUNDED PRECEDING) AS max_by_row,
+       max(temp) OVER (w ROWS 3 PRECEDING) AS max_last_rows, avg(temp) OVER (w ROWS 3 PRECEDING) AS avg_last_rows
+FROM k WINDOW w AS (PARTITION BY sensor_id ORDER BY tp, reading_id)
+"""
+
 LATE_TAGS_SQL = """
 WITH r AS (SELECT *, date_trunc('second', arrival_ts) AS batch FROM sensor_readings),
 b AS (SELECT batch, max(tp) AS bmax FROM r GROUP BY batch),

@@ -167,6 +167,31 @@ def access_clicks_per_ip_hour(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("ip", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "clicks"))
 
 
+def with_visits(requests: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 600) -> DataFrame:
+    """Requests with the start of the visit that they belong to."""
+    bucket = F.floor(F.unix_seconds("request_time") / bucket_seconds)
+    return ordered.sessions(requests, ["ip"], bucket, F.col("request_time"), gap_minutes * 60)
+
+
+def access_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, visitors, first-time visitors, visits and server errors per day.
+
+    A visit counts on the day it starts.  The log is parsed once; the figures
+    of each address and day are summed before anything is compared over days."""
+    requests, _ = split_log_lines(access_log(spark, data_dir))
+    rows = stage(requests.select("ip", "request_time", "status"), "daily-requests")
+    per_ip = rows.groupBy("ip", F.to_date("request_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status").between(500, 599)).alias("errors"))
+    traffic = per_ip.groupBy("day").agg(
+        F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("visitors"), F.sum("errors").alias("errors"))
+    first = (per_ip.groupBy("ip").agg(F.min("day").alias("day"))
+             .groupBy("day").agg(F.count(F.lit(1)).alias("new_visitors")))
+    visits = (with_visits(rows).select("ip", "session_start").distinct()
+              .groupBy(F.to_date("session_start").alias("day")).agg(F.count(F.lit(1)).alias("visits")))
+    return (traffic.join(first, "day", "left").join(visits, "day", "left").na.fill(0)
+            .select("day", "requests", "visitors", "new_visitors", "visits", "errors"))
+
+
 def access_visit_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30,
                           bucket_seconds: int = 600) -> DataFrame:
     """Visits per address: a new visit starts after more than ``gap_minutes``
@@ -176,8 +201,7 @@ def access_visit_sessions(spark: SparkSession, data_dir: str, gap_minutes: int =
     # they need as a table in the shared checkpoint folder parses the log
     # once instead of once per read.
     visits = stage(requests.select("ip", "request_time", "path"), "visit-requests")
-    bucket = F.floor(F.unix_seconds("request_time") / bucket_seconds)
-    s = ordered.sessions(visits, ["ip"], bucket, F.col("request_time"), gap_minutes * 60)
+    s = with_visits(visits, gap_minutes, bucket_seconds)
     return (s.groupBy("ip", "session_start")
             .agg(F.max("request_time").alias("_last"), F.count(F.lit(1)).alias("requests"),
                  F.count_distinct("path").alias("distinct_paths"))
@@ -313,6 +337,16 @@ SELECT ip, min(request_time) AS session_start, max(request_time) + INTERVAL 30 M
 FROM g GROUP BY ip, sid
 """
 
+ACCESS_DAILY_REPORT_SQL = f"""
+WITH p AS (SELECT *, CAST(request_time AT TIME ZONE 'UTC' AS DATE) AS day FROM ({PARSED_REQUESTS_SQL})),
+f AS (SELECT day, count(*) AS new_visitors FROM (SELECT ip, min(day) AS day FROM p GROUP BY ip) GROUP BY day),
+v AS (SELECT CAST(session_start AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS visits
+      FROM ({ACCESS_VISIT_SESSIONS_SQL}) GROUP BY 1)
+SELECT p.day, count(*) AS requests, count(DISTINCT ip) AS visitors, coalesce(any_value(new_visitors), 0) AS new_visitors,
+       coalesce(any_value(visits), 0) AS visits, count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS errors
+FROM p LEFT JOIN f ON p.day = f.day LEFT JOIN v ON p.day = v.day GROUP BY 1
+"""
+
 ACCESS_PATH_COUNTS_PER_BATCH_SQL = """
 SELECT date_trunc('second', received_at) AS batch_start, string_split(line, ' ')[7] AS path, count(*) AS hits
 FROM access_log WHERE len(string_split(line, ' ')) >= 7 GROUP BY 1, 2

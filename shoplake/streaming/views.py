@@ -14,11 +14,14 @@ is counted twice however often the job stops and restarts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..plans.activity import POSITION, minute_records, record_fields
+from ..plans.activity import POSITION, RECORDS_SQL, activity_topic, minute_records, record_fields
+from ..session import scratch_path
 from ..sinks.tables import committed_version, read_version, write_version
 
 GROUP = ["minute", "language"]
@@ -59,6 +62,7 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
             .groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
     write_version(offsets, f"{root}/offsets", batch_id)
     recs.unpersist()
+    fresh.unpersist()
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +77,30 @@ def current_table(spark: SparkSession, root: str) -> DataFrame:
             .select("minute", "language", "pv", F.coalesce("uv", F.lit(0)).cast("bigint").alias("uv")))
 
 
+def activity_pv_uv_stream_restarts(spark: SparkSession, data_dir: str,
+                                   stops: tuple[int | None, ...] = (100, 300, None)) -> DataFrame:
+    """The table as it stands at every stop of a job that is restarted.
+
+    A run reads each topic partition up to its stop; the stored offsets keep
+    it from counting again what earlier runs took."""
+    topic = activity_topic(spark, data_dir)
+    root = scratch_path(spark, "views-visitors")
+    tables = []
+    for run, stop in enumerate(stops, 1):
+        apply_batch(topic if stop is None else topic.where(F.col("offset") < stop), run, root)
+        tables.append(current_table(spark, root).select(F.lit(run).alias("run"), "minute", "language", "pv", "uv"))
+    return reduce(DataFrame.unionByName, tables)
+
+
 def start_views_and_visitors(topic: DataFrame, root: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
     return (topic.writeStream.foreachBatch(lambda b, i: apply_batch(b, i, root))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+
+
+ACTIVITY_PV_UV_STREAM_RESTARTS_SQL = f"""
+SELECT run, substr(j->>'eventTime', 1, 16) AS minute, j->>'language' AS language, count(*) AS pv,
+       count(DISTINCT j->>'userID') AS uv
+FROM ({RECORDS_SQL}) r JOIN (VALUES (1, 100), (2, 300), (3, NULL)) s(run, stop) ON stop IS NULL OR "offset" < stop
+WHERE j IS NOT NULL AND length(j->>'eventTime') >= 16 GROUP BY 1, 2, 3
+"""

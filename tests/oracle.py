@@ -33,7 +33,7 @@ def _norm(v):
         return None if math.isnan(f) else round(f, 6)
     if isinstance(v, str):
         return v
-    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+    if isinstance(v, datetime.date):
         t = pd.Timestamp(v)
         if t.tzinfo is not None:
             t = t.tz_convert("UTC").tz_localize(None)

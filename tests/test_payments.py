@@ -13,6 +13,7 @@ CASES = [
     (Pay.payment_timeline, Pay.PAYMENT_TIMELINE_SQL),
     (Pay.pay_with_receipts_left, Pay.PAY_WITH_RECEIPTS_LEFT_SQL),
     (Pay.receipts_with_pays_right, Pay.RECEIPTS_WITH_PAYS_RIGHT_SQL),
+    (Pay.payment_settlement_daily, Pay.PAYMENT_SETTLEMENT_DAILY_SQL),
 ]
 
 

@@ -27,6 +27,7 @@ CASES = [
     (S.sensor_late_tagging, S.SENSOR_LATE_TAGGING_SQL),
     (S.sensor_window_with_lateness, S.SENSOR_WINDOW_WITH_LATENESS_SQL),
     (S.sensor_temp_spikes, S.SENSOR_TEMP_SPIKES_SQL),
+    (S.sensor_frames_stream, S.SENSOR_FRAMES_STREAM_SQL),
 ]
 
 

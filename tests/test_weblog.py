@@ -16,6 +16,7 @@ CASES = [
     (W.access_top_paths_per_batch, W.ACCESS_TOP_PATHS_PER_BATCH_SQL),
     (W.access_cumulative_path_counts, W.ACCESS_CUMULATIVE_PATH_COUNTS_SQL),
     (W.access_expiring_path_counts, W.ACCESS_EXPIRING_PATH_COUNTS_SQL),
+    (W.access_daily_report, W.ACCESS_DAILY_REPORT_SQL),
 ]
 
 
