@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 from ..operators.relational import top_n_per_group
 from ..session import scratch_path
 from ..sinks.files import write_sorted_csv
-from ..sources.readers import inferred_types
+from ..sources.readers import WHOLE_TEXT, inferred_types
 from ..sources.tables import load
 
-# CSV that keeps every text whole, whatever quotes, line breaks or spaces it holds.
-WHOLE_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "coffee_chain")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from ..functions.text import mask_and_drop_fields
 from ..functions.times import day_key, minute_key, parse_strict
 from ..operators import patterns
+from ..session import scratch_path
+from ..sinks.files import write_table
 from ..sources.tables import load
 
 # Rows of one user per ordering bucket, in login ids (arrival order).
@@ -37,19 +39,13 @@ def login_counts(df: DataFrame) -> DataFrame:
     return df.where(F.col("username").isNotNull()).groupBy("username").agg(F.count(F.lit(1)).alias("logins"))
 
 
-def login_counts_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logins per user (the rows written to the catalog table)."""
-    return login_counts(logins(spark, data_dir))
-
-
-def overwrite_table(df: DataFrame, table: str) -> None:
-    """Overwrite catalog table ``table`` with ``df``, binding columns by
-    position; the table is created from ``df`` the first time."""
-    spark = df.sparkSession
-    if spark.catalog.tableExists(table):
-        df.write.insertInto(table, overwrite=True)
-    else:
-        df.write.saveAsTable(table)
+def login_counts_to_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Overwrite a catalog table with the logins per user and read it back.
+    Without a ``table`` a new one is made in the shared scratch folder."""
+    out = scratch_path(spark, "login-counts")
+    name = table or "login_counts_" + out.rsplit("-", 1)[-1]
+    write_table(login_counts(logins(spark, data_dir)), name, overwrite=True, path=out)
+    return spark.table(name)
 
 
 def login_ip_change(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,14 +84,15 @@ def write_routed(df: DataFrame, path: str, route: str | None = None, n: int | No
     write_partitioned(routed, path, ["route"], mode)
 
 
-def write_table(df: DataFrame, name: str, overwrite: bool = False) -> None:
+def write_table(df: DataFrame, name: str, overwrite: bool = False, path: str | None = None) -> None:
     """``INSERT INTO`` / ``INSERT OVERWRITE`` a catalog table, binding
-    columns by position; the table is created the first time."""
+    columns by position; the table is created the first time, at ``path`` if
+    one is given."""
     spark = df.sparkSession
     if spark.catalog.tableExists(name):
         df.write.insertInto(name, overwrite=overwrite)
     else:
-        df.write.saveAsTable(name)
+        df.write.options(**{"path": path} if path else {}).saveAsTable(name)
 
 
 def json_to_csv(spark: SparkSession, src: str, dst: str, schema: str, columns: Sequence[str],

@@ -7,6 +7,7 @@ from shoplake.plans import logins as L
 from shoplake.sources import incremental
 from shoplake.sources.files import inventory
 from shoplake.sources.jdbc import key_ranges, range_predicates
+from shoplake.sinks.files import write_table
 
 from .oracle import assert_same
 
@@ -68,8 +69,8 @@ def test_poll_resumes_from_cursor_without_repeats(spark, sf_dir, tmp_path):
 def test_counts_overwrite_catalog_table(spark, sf_dir):
     name = "login_counts_test"
     counts = L.login_counts_to_table(spark, sf_dir)
-    L.overwrite_table(counts, name)
-    L.overwrite_table(counts.select("username", "logins"), name)
+    write_table(counts, name, overwrite=True)
+    write_table(counts.select("username", "logins"), name, overwrite=True)
     assert spark.table(name).count() == counts.count()
     spark.sql(f"DROP TABLE {name}")
 
