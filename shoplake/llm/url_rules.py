@@ -25,7 +25,6 @@ RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com"
 MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.9
 MAX_TOKENS = 3
-FIT_ROWS = 200_000
 BLOCKED = "=block"
 
 
@@ -65,18 +64,14 @@ def tokens_of(host: Column, path: Column, url: Column) -> Column:
 
 
 def mine(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE,
-         max_tokens: int = MAX_TOKENS, fit_rows: int = FIT_ROWS) -> DataFrame:
+         max_tokens: int = MAX_TOKENS) -> DataFrame:
     """``(rule_no, needs, confidence, support)``: token sets that mean "block".
 
-    ``labelled`` has ``tokens`` and ``verdict``.  At most about ``fit_rows``
-    rows, chosen by hash, are mined.  A set is kept if at least
-    ``min_confidence`` of its rows are blocked and no smaller set within it is
-    as sure.
+    ``labelled`` has ``tokens`` and ``verdict``; every row counts, however many
+    there are.  A set is kept if at least ``min_confidence`` of its rows are
+    blocked and no smaller set within it is as sure.
     """
     rows = labelled.select("tokens", "verdict").where(F.size("tokens") > 0)
-    n = rows.count()
-    if n > fit_rows:
-        rows = rows.where(F.pmod(F.xxhash64("tokens"), F.lit(1_000_000)) < int(1_000_000 * fit_rows / n))
     baskets = rows.select(F.when(F.col("verdict") == "block", F.concat("tokens", F.array(F.lit(BLOCKED))))
                           .otherwise(F.col("tokens")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
