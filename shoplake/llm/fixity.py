@@ -1,22 +1,23 @@
 """Compare replicas of web archives through hash trees.
 
 A tree has the hashes of an archive file's records at the bottom, above them
-one node for every stretch of the file, and further levels that each join a
-fixed number of stretches.  Equal roots prove equal files.  Where they differ,
-only the branches that differ are followed down to the damaged records.
+one node for every range of a hash of the page ids, and further levels that each
+join a fixed number of ranges.  A record stays in its range whatever happens to
+the others, so one that is lost or longer does not touch its neighbours.  Equal
+roots prove equal files.  Where they differ, only the branches that differ are
+followed down to the damaged records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import stage
 from .ranks import running, unit_hash
 
-STRETCH = 1 << 20
-FANOUT = 64
-LEVELS = 4  # the root joins at most FANOUT ** (LEVELS - 1) stretches a child
+FANOUT = 32
+LEVELS = 3  # of joined ranges; a file has FANOUT ** LEVELS ranges
 
 
 def record(url: Column, html: Column) -> Column:
@@ -28,31 +29,36 @@ def record(url: Column, html: Column) -> Column:
 
 
 def fingerprints(pages: DataFrame, files: int) -> DataFrame:
-    """``file, offset, page_id, hash``: where the record of each of ``pages
-    (page_id, url, html)`` begins in an archive of that many files, and its
-    hash.  These are the leaves of the trees.  Records are hashed where they
-    are read, so no page is moved."""
+    """``file, at, offset, page_id, hash``: the order value of each of ``pages
+    (page_id, url, html)`` within an archive of that many files, where its
+    record begins, and its hash.  These are the leaves of the trees.  Records
+    are hashed where they are read, so no page is moved."""
     one = record(F.col("url"), F.col("html"))
     rows = stage(pages.select(F.pmod(F.xxhash64("page_id"), F.lit(files)).cast("int").alias("file"), "page_id",
                               F.octet_length(one).cast("long").alias("length"), F.sha2(one, 256).alias("hash"),
                               unit_hash("page_id", seed=1).alias("at")), "record-hashes")
     return running(rows, ["file"], "at", ["page_id", "length", "hash"], {"offset": "length"}).select(
-        "file", "offset", "page_id", "hash")
+        "file", "at", "offset", "page_id", "hash")
+
+
+def range_of(at: Column) -> Column:
+    """The number of the range that an order value falls in."""
+    return F.floor(at * FANOUT ** LEVELS)
 
 
 def tree(leaves: DataFrame) -> DataFrame:
-    """``file, level, node, hash``: level 0 has the stretches, the highest the
-    roots.  A node's hash covers its children in order, with their places."""
-    def joined(place: Column) -> Column:
-        parts = F.sort_array(F.collect_list(F.struct(place.alias("place"), "hash")))
-        return F.sha2(F.array_join(F.transform(parts, lambda p: F.concat_ws(":", p["place"], p["hash"])), ","), 256).alias("hash")
+    """``file, level, node, hash``: level 0 has the ranges, the highest the
+    roots.  A node's hash covers its children in order: the records with their
+    page ids, or the nodes below with their numbers."""
+    def joined(name: Column) -> Column:
+        parts = F.sort_array(F.collect_list(F.struct(name.alias("name"), "hash")))
+        return F.sha2(F.array_join(F.transform(parts, lambda p: F.concat_ws(":", p["name"], p["hash"])), ","), 256).alias("hash")
 
-    level = leaves.groupBy("file", F.floor(F.col("offset") / STRETCH).alias("node")).agg(joined(F.col("offset")))
+    level = leaves.groupBy("file", range_of(F.col("at")).alias("node")).agg(joined(F.col("page_id")))
     levels = stage(level.select("file", F.lit(0).alias("level"), "node", "hash"), "hash-tree")
     out = levels
     for number in range(1, LEVELS + 1):
-        up = F.floor(F.col("node") / FANOUT) if number < LEVELS else F.lit(0).cast("long")
-        levels = stage(levels.withColumn("up", up).groupBy("file", "up").agg(joined(F.col("node")))
+        levels = stage(levels.withColumn("up", F.floor(F.col("node") / FANOUT)).groupBy("file", "up").agg(joined(F.col("node")))
                        .select("file", F.lit(number).alias("level"), F.col("up").alias("node"), "hash"), "hash-tree")
         out = out.unionByName(levels)
     return out
@@ -60,10 +66,12 @@ def tree(leaves: DataFrame) -> DataFrame:
 
 def audit(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     """``file, offset, page_id, damage`` of records in which two replicas
-    differ; both are given as ``fingerprints``.
+    differ; both are given as ``fingerprints`` of as many files.
 
-    ``damage`` is ``altered``, ``missing`` (only we have it) or ``extra``.
-    Equal replicas give no rows.
+    ``damage`` is ``altered``, ``missing`` (only we have it) or ``extra``;
+    ``offset`` is the record's place in our replica, or in theirs if it is
+    extra.  Records are matched by page id, and those of one page by hash
+    first.  Equal replicas give no rows.
     """
     ours, theirs = stage(ours, "leaves"), stage(theirs, "leaves")
     a, b = tree(ours), tree(theirs)
@@ -71,14 +79,20 @@ def audit(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     for level in range(LEVELS, -1, -1):
         mine, other = (t.where(F.col("level") == level).drop("level") for t in (a, b))
         if wrong is not None:
-            up = F.floor(F.col("node") / FANOUT) if level + 1 < LEVELS else F.lit(0).cast("long")
-            mine, other = (t.withColumn("up", up).join(wrong.withColumnRenamed("node", "up"), ["file", "up"], "left_semi")
-                           .drop("up") for t in (mine, other))
+            mine, other = (t.withColumn("up", F.floor(F.col("node") / FANOUT))
+                           .join(wrong.withColumnRenamed("node", "up"), ["file", "up"], "left_semi").drop("up")
+                           for t in (mine, other))
         wrong = stage(mine.join(other.withColumnRenamed("hash", "other"), ["file", "node"], "full")
                       .where(~F.col("hash").eqNullSafe(F.col("other"))).select("file", "node"), "differing")
-    mine, other = (t.withColumn("node", F.floor(F.col("offset") / STRETCH)).join(wrong, ["file", "node"], "left_semi")
-                   .drop("node") for t in (ours, theirs))
-    other = other.select("file", "offset", F.col("page_id").alias("other_id"), F.col("hash").alias("other"))
-    damage = (F.when(F.col("other").isNull(), "missing").when(F.col("hash").isNull(), "extra").otherwise("altered"))
-    return (mine.join(other, ["file", "offset"], "full").where(~F.col("hash").eqNullSafe(F.col("other")))
-            .select("file", "offset", F.coalesce("page_id", "other_id").alias("page_id"), damage.alias("damage")))
+    both = (ours.withColumn("own", F.lit(True)).unionByName(theirs.withColumn("own", F.lit(False)))
+            .withColumn("node", range_of(F.col("at"))).join(wrong, ["file", "node"], "left_semi"))
+    same = Window.partitionBy("file", "page_id", "hash", "own").orderBy("offset")
+    unmatched = (both.withColumn("copy", F.row_number().over(same)).groupBy("file", "page_id", "hash", "copy")
+                 .agg(F.count(F.lit(1)).alias("sides"), F.first("own").alias("own"), F.first("offset").alias("offset"))
+                 .where("sides = 1"))
+    left = Window.partitionBy("file", "page_id", "own").orderBy("offset")
+    damage = F.when(F.col("theirs").isNull(), "missing").when(F.col("ours").isNull(), "extra").otherwise("altered")
+    return (unmatched.withColumn("turn", F.row_number().over(left)).groupBy("file", "page_id", "turn")
+            .agg(F.max(F.when(F.col("own"), F.col("offset"))).alias("ours"),
+                 F.max(F.when(~F.col("own"), F.col("offset"))).alias("theirs"))
+            .select("file", F.coalesce("ours", "theirs").alias("offset"), "page_id", damage.alias("damage")))
