@@ -3,8 +3,10 @@
 A disguised word is what a noisy channel made of a real one: letters became
 digits or signs, were repeated, or were set apart by spaces and dots.  The
 Viterbi algorithm finds the most likely original of each suspicious token under
-a character model that is counted over the whole corpus.  A logistic model over
-words, fitted to labelled documents, scores the restored text.
+a character model that is counted over the whole corpus.  What it finds is added
+to the text, so that no word is lost where a sign was only punctuation or a
+double letter belongs there.  A logistic model over words, fitted to labelled
+documents, scores the result.
 """
 
 from __future__ import annotations
@@ -16,7 +18,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
@@ -32,14 +33,12 @@ STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 KEPT, SWAPPED, DROPPED = math.log(0.9), math.log(0.05), math.log(0.05)
 REPEAT_DROPPED, LETTER_SIGN_DROPPED = math.log(0.3), math.log(0.0002)
 
-#: Tokens worth decoding: letters around signs or digits, a letter three times
-#: running, or single letters in a row with the same mark between them.
+#: Tokens worth decoding: a sign or digit next to a letter, or a repeated letter.
 SUSPICIOUS = re.compile(
-    r"(?<![^\s\"'(,;])(?=[^\s]{0,40}[A-Za-z])"
-    r"(?:[A-Za-z@$!|+(0-9]{0,20}[A-Za-z][@$!|+(0-9]{1,3}[A-Za-z]{1,20}[A-Za-z@$!|+(0-9]{0,20}"
-    r"|[@$0-9]{1,2}[A-Za-z]{2,20}[A-Za-z@$!|+(0-9]{0,20}"
-    r"|[A-Za-z]{0,20}([A-Za-z])\1\1[A-Za-z]{0,20}"
-    r"|[A-Za-z@$0-9]([ .*_-])[A-Za-z@$0-9](?:\2[A-Za-z@$0-9]){2,20})(?![A-Za-z0-9@$])")
+    r"(?<![A-Za-z0-9@$!|+(])"
+    r"(?=[A-Za-z0-9@$!|+(]*?(?:[A-Za-z][0-9@$!|+(]|[0-9@$!|+(][A-Za-z]|(?i:([A-Za-z])\1)))[A-Za-z0-9@$!|+(]+")
+#: Single letters in a row with the same mark between them.
+SET_APART = re.compile(r"(?<![A-Za-z0-9@$])[A-Za-z0-9@$]([ .*_-])[A-Za-z0-9@$](?:\1[A-Za-z0-9@$])*(?![A-Za-z0-9@$])")
 
 ALPHABET = "^abcdefghijklmnopqrstuvwxyz"  # the first stands for a word's edge
 VOCABULARY = 20_000
@@ -78,7 +77,7 @@ def decode(token: str, model: np.ndarray) -> str:
     The lattice has one step per character: it is kept, swapped for a letter it
     may stand for, or dropped (a repeated letter, a separator, a stray sign).
     States are the last two letters."""
-    best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}  # letters are linked from last to first
     before = ""
     for char in token.lower():
         steps: list[tuple[str, float]] = []
@@ -90,7 +89,7 @@ def decode(token: str, model: np.ndarray) -> str:
             steps.extend((letter, SWAPPED) for letter in STANDS_FOR.get(char, ""))
             steps.append(("", LETTER_SIGN_DROPPED if char in STANDS_FOR else DROPPED))
         before = char
-        then: dict[tuple[int, int], tuple[float, str]] = {}
+        then: dict[tuple[int, int], tuple[float, tuple]] = {}
         for (a, b), (score, text) in best.items():
             for letter, cost in steps:
                 if letter:
@@ -99,34 +98,29 @@ def decode(token: str, model: np.ndarray) -> str:
                 else:
                     state, value = (a, b), score + cost
                 if state not in then or value > then[state][0]:
-                    then[state] = (value, text + letter)
+                    then[state] = (value, (text, letter) if letter else text)
         best = then
-    return max(((score + model[a, b, 0], text) for (a, b), (score, text) in best.items()), default=(0.0, ""))[1]
+    text = max(((score + model[a, b, 0], text) for (a, b), (score, text) in best.items()), key=lambda found: found[0])[1]
+    letters = []
+    while text:
+        text, letter = text
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 def restorer(model: np.ndarray):
-    """A function that restores the suspicious tokens of a text."""
+    """A function that adds to a text what its suspicious tokens may stand for."""
     known = lru_cache(100_000)(lambda token: decode(token, model))
 
     def restore(text: str) -> str:
-        return SUSPICIOUS.sub(lambda m: known(m[0]), text)
+        tokens = {m[0].lower() for pattern in (SUSPICIOUS, SET_APART) for m in pattern.finditer(text)}
+        return " ".join([text, *sorted({known(token) for token in tokens} - tokens)])
     return restore
 
 
-#: A quick test that passes every text with a suspicious token.
-HINT = r"[A-Za-z][@$!|+(0-9]+[A-Za-z]|[@$0-9][A-Za-z]{2}|[A-Za-z@$0-9][ .*_-][A-Za-z@$0-9][ .*_-][A-Za-z@$0-9][ .*_-][A-Za-z@$0-9]|" + \
-    "|".join(f"(?i:{c}{{3}})" for c in ALPHABET[1:])
-
-
 def restored(texts: pa.Array, restore) -> pa.Array:
     """The column with disguised words restored; NULL becomes empty."""
-    texts = pc.fill_null(texts.cast(pa.string()), "")
-    rows = np.flatnonzero(pc.match_substring_regex(texts, HINT).to_numpy(zero_copy_only=False))
-    if not len(rows):
-        return texts
-    mask = np.zeros(len(texts), bool)
-    mask[rows] = True
-    return pc.replace_with_mask(texts, pa.array(mask), pa.array([restore(texts[int(i)].as_py()) for i in rows], pa.string()))
+    return pa.array([restore(text.as_py() or "") for text in texts], pa.string())
 
 
 def fit(docs: DataFrame, labels: DataFrame, model: np.ndarray, fit_rows: int = FIT_ROWS,
