@@ -25,6 +25,8 @@ WINDOW = 13
 PERCENT = 5
 BLOCK_ITEMS = 20_000
 BLOCK_BYTES = 32 << 20
+#: Stands for a NULL item id.
+NO_ID = np.iinfo(np.int64).min
 LETTERS = r"0-9A-Za-z\x{80}-\x{10FFFF}"
 
 
@@ -151,7 +153,8 @@ def _search(phrases: Phrases):
                 items = part.column("items").to_pylist()
                 for pair in np.unique(np.concatenate(owned)) if owned else ():
                     row, item = divmod(int(pair), len(phrases.items))
-                    items[row] = [*(items[row] or []), int(phrases.items[item])]
+                    if phrases.items[item] != NO_ID:
+                        items[row] = [*(items[row] or []), int(phrases.items[item])]
                 for name, values in (("n_words", np.diff(words.bounds)), ("spans", spans), ("items", items)):
                     at = part.schema.get_field_index(name)
                     part = part.set_column(at, part.schema.field(at), pa.array(values, part.schema.field(at).type))
@@ -163,8 +166,8 @@ def _blocks(benchmark: DataFrame, window: int) -> Iterator[Phrases]:
     """The benchmark in blocks of at most ``BLOCK_ITEMS`` items and about
     ``BLOCK_BYTES`` of text, which is what a task has to hold."""
     ids, texts, size = [], [], 0
-    for item_id, text in benchmark.where("item_id is not null").select("item_id", "text").toLocalIterator():
-        ids.append(item_id)
+    for item_id, text in benchmark.select("item_id", "text").toLocalIterator():
+        ids.append(NO_ID if item_id is None else item_id)
         texts.append(text)
         size += len(text or "")
         if len(ids) >= BLOCK_ITEMS or size >= BLOCK_BYTES:
@@ -183,8 +186,15 @@ def passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, percen
     exclusive); ``n_hit``, the words in them; ``items``, the ids of items with
     such windows; ``contaminated``, whether at least ``percent`` % of the words
     are covered.  A NULL or empty text has no words and is clean.  Items without
-    words match nothing; repeated ids count once.
+    words match nothing; repeated ids count once, and NULL is no id, but its
+    text is searched.  A column ``found`` of ``docs`` is replaced.
     """
+    found = _searched(docs, benchmark, window, percent)
+    return found.select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c != "found"], "found")
+
+
+def _searched(docs: DataFrame, benchmark: DataFrame, window: int, percent: int) -> DataFrame:
+    """``row``, a struct of all columns of ``docs``, and ``found``."""
     found = docs.select(F.struct(*docs.columns).alias("row"), "text", F.lit(0).cast("long").alias("n_words"),
                         F.array().cast("array<struct<first_word: int, end_word: int>>").alias("spans"),
                         F.array().cast("array<bigint>").alias("items"))
@@ -195,7 +205,7 @@ def passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, percen
     if not blocks:
         found = found.mapInArrow(_search(phrases_of([], [], window)), found.schema)
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end_word"] - s["first_word"])
-    return (found.withColumn("n_hit", hit).select("row.*", F.struct(
+    return (found.withColumn("n_hit", hit).select("row", F.struct(
         "n_words", "spans", "n_hit", F.array_distinct("items").alias("items"),
         ((F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))).alias("contaminated"),
     ).alias("found")))
@@ -203,17 +213,17 @@ def passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, percen
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, percent: int = PERCENT) -> DataFrame:
     """The documents that are not contaminated, unchanged."""
-    return passages(docs, benchmark, window, percent).where("not found.contaminated").select(*docs.columns)
+    return _searched(docs, benchmark, window, percent).where("not found.contaminated").select("row.*")
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """All documents, without the words of benchmark passages."""
-    parts = F.split("text", f"(?<=[{LETTERS}])(?=[^{LETTERS}])")  # each part ends with a word, save the last
+    parts = F.split("row.text", f"(?<=[{LETTERS}])(?=[^{LETTERS}])")  # each part ends with a word, save the last
     left = F.filter(parts, lambda part, i: ~F.exists(
         "found.spans", lambda s: (i >= s["first_word"]) & (i < s["end_word"])))
-    found = passages(docs, benchmark, window)
-    text = F.when(F.size("found.spans") > 0, F.array_join(left, "")).otherwise(F.col("text"))
-    return found.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])
+    found = _searched(docs, benchmark, window, PERCENT)
+    text = F.when(F.size("found.spans") > 0, F.array_join(left, "")).otherwise(F.col("row.text"))
+    return found.select(*[(text if c == "text" else F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

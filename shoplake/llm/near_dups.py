@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..session import stage
 from ..sources.tables import load
 from .components import components
+from .ranks import row_key
 from .tokens import VISIBLE, mix64, shingles, words_of
 
 SHINGLE = 5
@@ -33,7 +34,7 @@ MARGIN = 0.22
 MASK_WORDS = 8
 
 _SALTS = mix64(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) << np.uint64(20)) | np.uint64(1)
-_SKETCH = "doc_id bigint, key binary, n_shingles bigint, bands array<bigint>, registers binary"
+_SKETCH = "doc_id bigint, row struct<h1: bigint, h2: bigint>, key binary, n_shingles bigint, bands array<bigint>, registers binary"
 
 
 def registers(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -87,9 +88,10 @@ def _sketcher(size: int):
                         keys[i] = np.array([own.sum(), mix64(own).sum()]).tobytes()
                         bands[i], regs[i] = code[j].view(np.int64), found[j].tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(words.row, len(counts)), pa.array(keys, pa.binary()), pa.array(sizes),
-                     pa.array(bands, pa.list_(pa.int64())), pa.array(regs, pa.binary())],
-                    names=["doc_id", "key", "n_shingles", "bands", "registers"])
+                    [ids.slice(words.row, len(counts)), batch.column("row").slice(words.row, len(counts)),
+                     pa.array(keys, pa.binary()), pa.array(sizes), pa.array(bands, pa.list_(pa.int64())),
+                     pa.array(regs, pa.binary())],
+                    names=["doc_id", "row", "key", "n_shingles", "bands", "registers"])
     return sketch
 
 
@@ -139,8 +141,21 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     compared with each other.  A large group of near copies thus doesn't yield
     its square in pairs, and no link is lost.
     """
+    sketches, member = _grouped(docs, shingle, percent)
+    smallest = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = member.join(smallest, "component").select("key", "component_id")
+    return (sketches.select("doc_id", "n_shingles", "key").join(named, "key", "left")
+            .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+            .select("doc_id", "n_shingles", "component_id",
+                    F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+
+
+def _grouped(docs: DataFrame, shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """A sketch for every row of ``docs``, named by its ``row_key``, and the
+    ``component`` of every different set (``key, first_id, component``)."""
     texts = docs.select("doc_id", "text")
-    sketches = stage(texts.mapInArrow(_sketcher(shingle), _SKETCH), "sketches")
+    sketches = stage(docs.select("doc_id", "text", row_key(docs).alias("row"))
+                     .mapInArrow(_sketcher(shingle), _SKETCH), "sketches")
     nodes = stage(sketches.where("key is not null").groupBy("key").agg(
         F.min("doc_id").alias("first_id"), F.first(F.struct("n_shingles", "bands", "registers")).alias("s"))
         .select("key", "first_id", "s.*"), "sketch-nodes")
@@ -157,14 +172,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     links = links.unionByName(stage(_links(crossing, nodes, near, shingle, percent), "links"))
     groups = stage(components(links), "groups")
 
-    named = (nodes.join(groups, nodes.key == groups.node, "left")
-             .select("key", "first_id", F.coalesce("component", "key").alias("component")))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    member = named.join(smallest, "component").select("key", "component_id")
-    return (sketches.select("doc_id", "n_shingles", "key").join(member, "key", "left")
-            .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-            .select("doc_id", "n_shingles", "component_id",
-                    F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+    return sketches, (nodes.join(groups, nodes.key == groups.node, "left")
+                      .select("key", "first_id", F.coalesce("component", "key").alias("component")))
 
 
 def _buckets(nodes: DataFrame) -> DataFrame:
@@ -260,14 +269,20 @@ def _texts_of(wanted: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates.  Rows that
-    repeat the kept ``doc_id`` go as well, save one."""
-    judged = near_duplicates(docs, shingle, percent)
-    gone = judged.where("not kept").select("doc_id").distinct()
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    left = docs.join(gone, "doc_id", "left_anti")
-    single = left.join(repeated, "doc_id", "left_anti")
-    return single.unionByName(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    """``docs`` with one row of each group of near-duplicates, that with the
+    smallest ``doc_id`` (NULL last).  Rows are told apart by all their values,
+    so texts that share an id are judged each.  Texts without words all stay."""
+    sketches, member = _grouped(docs, shingle, percent)
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    rows = stage(sketches.select("doc_id", "row", "key").join(member.select("key", "component"), "key")
+                 .groupBy("component", "doc_id", "row").agg(F.count(F.lit(1)).alias("copies")), "grouped-rows")
+    best = rows.groupBy("component").agg(F.min(place)["row"].alias("best"))
+    judged = rows.join(best, "component")
+    keyed = docs.withColumn("_row", row_key(docs))
+    left = keyed.join(judged.where("row != best").select(F.col("row").alias("_row")), "_row", "left_anti")
+    repeated = judged.where("row = best and copies > 1").select(F.col("row").alias("_row"))
+    once = left.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return left.join(repeated, "_row", "left_anti").unionByName(once).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

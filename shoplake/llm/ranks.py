@@ -20,8 +20,10 @@ def unit_hash(*values: Column | str, seed: int = 0) -> Column:
 
 
 def row_key(df: DataFrame) -> Column:
-    """128 bits that tell rows with different values apart."""
-    return F.struct(*[F.xxhash64(F.lit(i), *df.columns).alias(f"h{i}") for i in (1, 2)])
+    """128 bits that tell rows with different values apart.  Hashes pass over
+    NULLs, so it is hashed too which columns have one."""
+    values = [F.col(f"`{c}`") for c in df.columns]
+    return F.struct(*[F.xxhash64(F.lit(i), *values, *[v.isNull() for v in values]).alias(f"h{i}") for i in (1, 2)])
 
 
 def running(df: DataFrame, group: list[str], at: str, ties: list[str],

@@ -41,14 +41,15 @@ def deal(rows: DataFrame, shards: int = SHARDS, seed: int = 0) -> DataFrame:
 
 
 def sharded_documents(docs: DataFrame, shards: int = SHARDS, seed: int = 0) -> DataFrame:
-    """``docs`` with ``shard`` and ``slot``.  Only keys are ranked; the rows
-    themselves are shuffled once, by key."""
+    """``docs`` with ``shard`` and ``slot``, which replace columns of these
+    names.  Only keys are ranked; the rows themselves are shuffled once, by key."""
     keyed = docs.withColumn("_key", row_key(docs))
     source = F.col("source") if "source" in docs.columns else F.lit(None).cast("string")
     dealt = deal(stage(keyed.select(F.col("_key").alias("key"), source.alias("source")), "shard-keys"), shards, seed)
     once = keyed.groupBy("_key").agg(F.first(F.struct(*docs.columns)).alias("row"))
     return (once.join(dealt.select(F.col("key").alias("_key"), "shard", "slot"), "_key")
-            .select("row.*", "shard", "slot"))
+            .select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c not in ("shard", "slot")],
+                    "shard", "slot"))
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, seed: int = 0) -> None:

@@ -8,11 +8,13 @@ import collections
 import hashlib
 import random
 import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.llm import decontaminate, mixing, near_dups, quality, ranks, sharding
+from shoplake.llm import decontaminate, mixing, near_dups, quality, ranks, secrets, sharding
+from shoplake.sources.tables import load
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ALNUM = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -108,11 +110,35 @@ def test_near_copies_too_far_from_the_common_text_still_find_each_other(spark):
 def test_near_duplicates_leave_one_row_each(docs, empty):
     left = near_dups.without_near_duplicates(docs)
     assert left.columns == docs.columns
-    counts = left.groupBy("doc_id").count().where("count > 1").count()
-    assert counts == 0
+    with_words = left.where(F.col("text").rlike(r"\S"))
+    group = {i: component for i, _, component, _ in groups_by_all_pairs(made_up(), 5)}
+    kept = [r.doc_id for r in with_words.collect()]
+    assert None in kept  # its text is like no other
+    kept.remove(None)
+    assert sorted(kept) == sorted({group[r[0]] for r in made_up() if r[0] is not None and WORD.search(r[1] or "")})
+    assert left.where(~F.coalesce(F.col("text"), F.lit("")).rlike(r"\S")).count() == 3
     assert near_dups.without_near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_of_one_id_are_judged_each(spark):
+    common, own = " ".join(f"a{i}" for i in range(50)), " ".join(f"b{i}" for i in range(50))
+    rows = [(1, common), (2, common), (2, own), (None, own), (None, own), (3, "")]
+    docs = spark.createDataFrame([(i, t, 1, "x") for i, t in rows], "doc_id bigint, text string, row int, `a.b` string")
+    left = near_dups.without_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == [(1, common), (2, own), (3, "")]
+
+
+def test_rows_with_nulls_in_other_columns_are_told_apart(spark):
+    rows = [(1, "src", None, "t"), (1, None, "src", "t"), (None, "src", None, "t")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, shard string, text string")
+    assert docs.select(ranks.row_key(docs).alias("k")).distinct().count() == 3
+    dealt = sharding.sharded_documents(docs, 2)
+    assert dealt.columns == ["doc_id", "source", "text", "shard", "slot"]
+    assert {(r.doc_id, r.source) for r in dealt.collect()} == {(1, "src"), (1, None), (None, "src")}
+    assert {(r.doc_id, r.source, r.shard) for r in mixing.mixed_documents(docs).collect()} <= {r[:3] for r in rows}
+
+
 def test_statistics_match_plain_counting(docs):
     text = "one two three four five six seven eight nine\n" * 3 + "last #line|\n\nlast #line|\n"
     more = docs.select("text").unionByName(docs.sparkSession.createDataFrame([(text,)], "text string"))
@@ -148,7 +174,7 @@ def test_passages_match_every_window(docs, empty):
     for item, text in items:
         words = ALNUM.findall((text or "").translate(LOWER))
         size = min(13, len(words))
-        for i in range(len(words) - size + 1 if size and item is not None else 0):
+        for i in range(len(words) - size + 1 if size else 0):
             windows[tuple(words[i:i + size])].add(item)
     want = collections.Counter()
     for doc_id, text, *_ in made_up():
@@ -157,14 +183,15 @@ def test_passages_match_every_window(docs, empty):
             for i in range(len(words) - size + 1):
                 if owners := windows.get(tuple(words[i:i + size])):
                     hit.update(range(i, i + size))
-                    found |= owners
+                    found |= owners - {None}
         want[(doc_id, len(words), len(hit), tuple(sorted(found)), bool(hit) and 20 * len(hit) >= len(words))] += 1
     out = decontaminate.passages(docs, benchmark)
     got = collections.Counter((r.doc_id, r.found.n_words, r.found.n_hit, tuple(sorted(r.found["items"])), r.found.contaminated)
                               for r in out.collect())
     assert got == want
-    clean = decontaminate.clean_documents(docs, benchmark)
-    assert clean.columns == docs.columns
+    named = docs.withColumnRenamed("lang", "found")
+    clean = decontaminate.clean_documents(named, benchmark)
+    assert clean.columns == named.columns and clean.where("found is null or found = 'en'").count() == clean.count()
     assert clean.count() == sum(n for k, n in want.items() if not k[-1])
     assert decontaminate.passages(empty, benchmark).count() == 0
     assert decontaminate.passages(docs, benchmark.limit(0)).where("found.n_hit > 0").count() == 0
@@ -253,5 +280,17 @@ def test_running_totals_over_buckets(spark):
     assert got == {(g, i): sum(v for h, j, b, v in rows if h == g and (b, j) < (at, i)) for g, i, at, _ in rows}
 
 
-def test_empty_text_digest_is_that_of_nothing():
-    assert hashlib.sha256(b"").hexdigest().startswith("e3b0c442")
+def test_digests_of_query_results(spark, data_root):
+    d = f"{data_root}/odd"
+    texts = {r.doc_id: r.text or "" for r in load(spark, d, "documents").collect()}
+    for r in sharding.document_shards(spark, d).collect():
+        assert r.text_crc32 == zlib.crc32(texts[r.doc_id].encode()) and r.size == len(texts[r.doc_id].encode()) + 1
+    found = {r.doc_id: r.found["items"] for r in decontaminate.passages(
+        load(spark, d, "documents"), load(spark, d, "benchmark")).collect()}
+    for r in decontaminate.benchmark_passages(spark, d).collect():
+        names = ",".join(sorted(map(str, found[r.doc_id])))
+        assert r.items_sha256 == hashlib.sha256(names.encode()).hexdigest() and r.n_items == len(found[r.doc_id])
+    for r in secrets.document_secrets(spark, d).collect():
+        spans = sorted((start, number, f"{kind}:{start}:{stop}")
+                       for start, number, kind, stop in secrets.spans_in(texts[r.doc_id]) if number < 3)
+        assert r.base_sha256 == hashlib.sha256(",".join(name for *_, name in spans).encode()).hexdigest()
