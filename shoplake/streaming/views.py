@@ -9,7 +9,8 @@ visible.  Only records beyond the stored offsets are applied, and finding
 the new users reads just the days the batch touches, so a batch costs
 what it brings rather than the size of the whole table.  A replayed batch
 (after a crash before its commit) overwrites its own folders, so no record
-is counted twice however often the job stops and restarts.
+is counted twice however often the job stops and restarts.  A batch that leaves
+out records after the stored offsets is refused.
 """
 
 from __future__ import annotations
@@ -23,8 +24,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ..plans.activity import POSITION, RECORDS_SQL, activity_topic, minute_records, record_fields
 from ..session import scratch_path
 from ..sinks.tables import committed_version, read_version, write_version
+from . import ranges
 
 GROUP = ["minute", "language"]
+SCHEMAS = {"pv": "minute string, language string, pv bigint, batch bigint",
+           "users": "minute string, language string, user_id string, batch bigint, day string"}
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
@@ -32,7 +36,17 @@ def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
 
 
 def _committed_parts(spark: SparkSession, root: str, part: str, upto: int) -> DataFrame:
-    return spark.read.parquet(f"{root}/{part}").where(F.col("batch") <= upto)
+    return spark.read.schema(SCHEMAS[part]).parquet(f"{root}/{part}").where(F.col("batch") <= upto)
+
+
+def _refuse_gaps(records: DataFrame, seen: DataFrame) -> None:
+    """Fail unless the new records of every known topic partition begin right
+    after its stored offset."""
+    first = records.groupBy("topic", "partition").agg(F.min("offset").alias("first"))
+    gap = first.join(seen, ["topic", "partition"]).where("first > _done + 1").first()
+    if gap is not None:
+        raise ValueError(f"{gap.topic}, partition {gap.partition}: stored up to offset {gap['_done']}, "
+                         f"but the batch begins at {gap['first']}")
 
 
 def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
@@ -45,6 +59,8 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         recs = (recs.join(seen, ["topic", "partition"], "left")
                 .where(F.col("_done").isNull() | (F.col("offset") > F.col("_done"))).drop("_done"))
     recs = recs.persist()
+    if prev is not None:
+        _refuse_gaps(recs, seen)
     rows = minute_records(recs)
     rows.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("pv")) \
         .write.mode("overwrite").parquet(f"{root}/pv/batch={batch_id}")
@@ -66,8 +82,11 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
-    """minute, language, pv, uv as of the newest committed batch."""
+    """minute, language, pv, uv as of the newest committed batch; empty before
+    the first."""
     v = committed_version(spark, f"{root}/offsets")
+    if v is None:
+        return spark.createDataFrame([], "minute string, language string, pv bigint, uv bigint")
     pv = _committed_parts(spark, root, "pv", v).groupBy(*GROUP).agg(F.sum("pv").cast("bigint").alias("pv"))
     uv = (_committed_parts(spark, root, "users", v).groupBy(*GROUP).agg(F.count(F.lit(1)).alias("uv"))
           .withColumnRenamed("minute", "_m").withColumnRenamed("language", "_l"))
@@ -81,13 +100,15 @@ def activity_pv_uv_stream_restarts(spark: SparkSession, data_dir: str,
                                    stops: tuple[int | None, ...] = (100, 300, None)) -> DataFrame:
     """The table as it stands at every stop of a job that is restarted.
 
-    A run reads each topic partition up to its stop; the stored offsets keep
-    it from counting again what earlier runs took."""
+    A run reads the stream of each topic partition up to its stop; the next one
+    starts from the offsets in the checkpoint.  A run without records leaves the
+    table as it is."""
     topic = activity_topic(spark, data_dir)
-    root = scratch_path(spark, "views-visitors")
+    root, checkpoint = scratch_path(spark, "views-visitors"), scratch_path(spark, "views-checkpoint")
+    partition = F.concat_ws("/", "topic", "partition")
     tables = []
     for run, stop in enumerate(stops, 1):
-        apply_batch(topic if stop is None else topic.where(F.col("offset") < stop), run, root)
+        ranges.run(topic, F.col("offset"), lambda rows, i: apply_batch(rows, i, root), checkpoint, partition, stop)
         tables.append(current_table(spark, root).select(F.lit(run).alias("run"), "minute", "language", "pv", "uv"))
     return reduce(DataFrame.unionByName, tables)
 

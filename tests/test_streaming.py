@@ -2,13 +2,15 @@
 stopped and restarted from their checkpoints; the final state must equal
 the batch query over the whole table."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shoplake.plans import activity as A
 from shoplake.plans import sensors as S
 from shoplake.plans import weblog as W
 from shoplake.sources.tables import load
-from shoplake.streaming import chunks, counters, views, windows
+from shoplake.streaming import chunks, counters, ranges, views, windows
 from shoplake.streaming.sources import table_stream
 
 from .oracle import rows_of
@@ -74,6 +76,58 @@ def test_views_and_visitors_count_each_record_once(spark, data_root, tmp_path):
     same(views.current_table(spark, root), A.activity_pv_uv_by_minute(spark, d))
 
 
+def small_topic(spark, tmp_path, rows):
+    """Made-up activity records, landed as a table."""
+    value = '{"eventTime": "2024-03-04 13:0%d:00", "language": "en", "userID": "u%d"}'
+    path = str(tmp_path / "activity_topic.parquet")
+    spark.createDataFrame([("t", p, o, value % (o % 3, o % 4)) for p, o in rows],
+                          "topic string, partition int, offset long, value string").coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def test_views_refuse_a_gap_and_keep_a_stored_batch(spark, tmp_path):
+    topic = small_topic(spark, tmp_path, [(p, o) for p in (0, 1) for o in range(40)])
+    root = str(tmp_path / "state")
+    views.apply_batch(topic.where("offset < 10"), 0, root)
+    with pytest.raises(ValueError, match="stored up to offset 9, but the batch begins at 30"):
+        views.apply_batch(topic.where("offset >= 30 and partition = 1"), 1, root)
+    before = views.current_table(spark, root)
+    views.apply_batch(topic.where("offset between 5 and 9"), 1, root)  # stored before
+    same(views.current_table(spark, root), before)
+    views.apply_batch(topic.where("offset >= 10"), 2, root)
+    assert views.current_table(spark, root).agg(F.sum("pv")).first()[0] == 80
+
+
+def test_views_of_runs_without_records(spark, tmp_path):
+    small_topic(spark, tmp_path, [(0, o) for o in range(150, 160)])
+    runs = views.activity_pv_uv_stream_restarts(spark, str(tmp_path), (0, 100, 155, 155, None))
+    assert {r.run: r.pv for r in runs.groupBy("run").agg(F.sum("pv").alias("pv")).collect()} == {3: 5, 4: 5, 5: 10}
+    (tmp_path / "none").mkdir()
+    small_topic(spark, tmp_path / "none", [])
+    assert views.activity_pv_uv_stream_restarts(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_a_table_streams_every_row_once_in_order(spark, tmp_path):
+    topic = small_topic(spark, tmp_path, [(0, o) for o in range(25)] + [(1, o) for o in range(7)] + [(2, 3)])
+    seen, lost = [], []
+
+    def work(rows, batch_id):
+        if batch_id == 1 and not lost:
+            lost.append(batch_id)
+            raise RuntimeError("lost")  # the batch has to come again
+        seen.append(sorted((r.partition, r.offset) for r in rows.collect()))
+
+    def go(upto):
+        ranges.run(topic, F.col("offset"), work, str(tmp_path / "ckpt"), F.col("partition").cast("string"), upto, 5)
+
+    with pytest.raises(StreamingQueryException):
+        go(12)
+    go(12)
+    go(None)
+    assert sorted(sum(seen, [])) == [(0, o) for o in range(25)] + [(1, o) for o in range(7)] + [(2, 3)]
+    assert [o for batch in seen for p, o in batch if p == 0] == list(range(25)) and len(seen) > 4
+
+
 def test_window_counts_with_lateness_run_on_a_stream(spark, sf_dir, tmp_path):
     readings = load(spark, sf_dir, "sensor_readings")
     src, ckpt = str(tmp_path / "src"), str(tmp_path / "ckpt")
