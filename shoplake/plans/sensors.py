@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ordered, patterns
-from ..session import stage
+from ..session import scratch_path
 from ..sources.tables import load
+from ..streaming import disorder, ranges
 
 # Reading ids are unique, so an id bucket of this width bounds its rows.
 ID_BUCKET = 1_000_000
@@ -244,19 +245,18 @@ def sensor_over_stream(spark: SparkSession, data_dir: str, delay: int = 2) -> Da
     return last_seconds_stats(drop_disordered(readings(spark, data_dir), delay), 5)
 
 
-def sensor_frames_stream(spark: SparkSession, data_dir: str, delay: int = 2, preceding: int = 3) -> DataFrame:
+def sensor_frames_stream(spark: SparkSession, data_dir: str, step: int = 10_000_000) -> DataFrame:
     """Maximum so far by time and by row, and maximum and mean over the last
-    rows, over what a stream with ``delay`` seconds of tolerated disorder keeps."""
-    by_row = [F.col("tp"), F.col("reading_id")]
-    kept = stage(drop_disordered(readings(spark, data_dir).select("reading_id", "sensor_id", "tp", "temp"), delay),
-                 "kept-readings")
-    r = ordered.running(kept, ["sensor_id"], _by_tp(), [F.col("tp")], [("max_by_time", "max", F.col("temp"))],
-                        ties_share=True)
-    r = ordered.running(r, ["sensor_id"], _by_tp(), by_row, [("max_by_row", "max", F.col("temp"))])
-    r = stage(ordered.row_numbers(r, ["sensor_id"], _by_tp(), by_row, "_rn"), "numbered-readings")
-    f = ordered.trailing_range_frame(r, ["sensor_id"], F.col("_rn"), ID_BUCKET, preceding,
-                                     [("max_last_rows", "max", F.col("temp")), ("avg_last_rows", "avg", F.col("temp"))])
-    return f.select("reading_id", "sensor_id", "tp", "max_by_time", "max_by_row", "max_last_rows", "avg_last_rows")
+    four rows, as a live job gives them that tolerates two seconds of disorder.
+
+    The table is streamed in order of ``reading_id``, ``step`` ids at a time."""
+    root = scratch_path(spark, "sensor-frames")
+    frames = disorder.Frames(delay=2, preceding=3)
+    ranges.run(readings(spark, data_dir), F.col("reading_id"),
+               lambda rows, i: disorder.apply_batch(rows, i, f"{root}/state", f"{root}/out", frames),
+               f"{root}/checkpoint", step=step)
+    return disorder.results(spark, f"{root}/state", f"{root}/out", frames).select(
+        "reading_id", "sensor_id", "tp", "max_by_time", "max_by_row", "max_last_rows", "avg_last_rows")
 
 
 # --- late data ------------------------------------------------------------

@@ -13,7 +13,7 @@ from shoplake.sources.tables import load
 from shoplake.streaming import chunks, counters, ranges, views, windows
 from shoplake.streaming.sources import table_stream
 
-from .oracle import rows_of
+from .oracle import assert_same, rows_of
 
 
 def land(df, path, parts, order_col):
@@ -299,11 +299,26 @@ def test_over_stream_does_not_depend_on_batch_boundaries(spark, sf_dir, tmp_path
         spark.createDataFrame([(10 ** 12, "~sentinel", 4_000_000_000, 0, None)], readings.schema) \
             .coalesce(1).write.mode("append").parquet(src)
         disorder.start_over_stream(table_stream(spark, src, None, 1), root, out, ckpt).awaitTermination()
-        results.append(spark.read.parquet(out).drop("batch").where("sensor_id <> '~sentinel'"))
+        results.append(spark.read.parquet(out).select("reading_id", "sensor_id", "tp", "max_temp", "avg_temp")
+                       .where("sensor_id <> '~sentinel'"))
     same(results[0], S.sensor_over_stream(spark, sf_dir))
     same(results[1], S.sensor_over_stream(spark, sf_dir))
 
 
+def test_live_frames_are_the_same_for_any_batches(spark, data_root, tmp_path):
+    d = f"{data_root}/odd"
+    for step in (700, 1501):
+        assert_same(S.sensor_frames_stream(spark, d, step), d, S.SENSOR_FRAMES_STREAM_SQL)
+    from shoplake.streaming import disorder
+    readings = load(spark, d, "sensor_readings")
+    root, out = str(tmp_path / "state"), str(tmp_path / "out")
+    for i, part in enumerate(("reading_id < 1000", "reading_id between 1000 and 2499", "reading_id between 1000 and 2499")):
+        disorder.apply_batch(readings.where(part), min(i, 1), root, out, disorder.Frames())  # the second comes twice
+    state = disorder.read_version(spark, f"{root}/pending", 1)
+    assert state.count() < 4 * readings.select("sensor_id").distinct().count() + 60
+    assert spark.read.parquet(out).groupBy("reading_id").count().where("count > 1").count() == 0
+
+
 def test_daily_gmv_upserts_and_tombstones_end_in_the_batch_totals(spark, data_root, tmp_path):
     from shoplake.plans import orders as O
     from shoplake.streaming import gmv
