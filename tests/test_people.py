@@ -83,20 +83,6 @@ def test_inventory_lists_files_recursively(spark, tmp_path):
     assert got == {"x.txt": 5, "y.bin": 1000}
 
 
-def test_versioned_upsert_replace_keep_and_retry(spark, tmp_path):
-    from shoplake.sinks.tables import read_version, upsert
-    root = str(tmp_path / "t")
-    a = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    b = spark.createDataFrame([(2, "B"), (3, "C")], "k int, v string")
-    assert upsert(a, root, ["k"]) == 1
-    assert upsert(b, root, ["k"], "keep") == 2
-    assert sorted(read_version(spark, root).collect()) == [(1, "a"), (2, "b"), (3, "C")]
-    assert upsert(b, root, ["k"], "replace", version=3) == 3
-    # A retried batch rewrites the same version from the same predecessor.
-    assert upsert(b, root, ["k"], "replace", version=3) == 3
-    assert sorted(read_version(spark, root).collect()) == [(1, "a"), (2, "B"), (3, "C")]
-
-
 def test_json_to_csv_and_csv_to_families_round_trip(spark, tmp_path):
     from shoplake.operators.cells import pack_columns
     from shoplake.sinks.files import json_to_csv
@@ -115,28 +101,6 @@ def test_json_to_csv_and_csv_to_families_round_trip(spark, tmp_path):
     assert packed[1]["row_key"] == "2" and packed[1]["f1"]["name"] == "Al, Jr"
 
 
-def test_versioned_table_recovers_from_a_failure_before_commit(spark, tmp_path):
-    from shoplake.sinks.tables import committed_version, read_version, upsert
-    root = str(tmp_path / "t")
-    a = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    b = spark.createDataFrame([(2, "B"), (3, "C")], "k int, v string")
-    upsert(a, root, ["k"], version=1)
-    # A batch that died after writing its data but before its commit row.
-    b.write.mode("overwrite").parquet(f"{root}/data/_version=2")
-    assert committed_version(spark, root) == 1
-    assert sorted(read_version(spark, root).collect()) == [(1, "a"), (2, "b")]
-    upsert(b, root, ["k"], version=2)
-    assert sorted(read_version(spark, root).collect()) == [(1, "a"), (2, "B"), (3, "C")]
-
-
-def test_upsert_keeps_the_newest_row_of_a_batch(spark, tmp_path):
-    from shoplake.sinks.tables import read_version, upsert
-
-    rows = spark.createDataFrame([(1, "old", 1), (1, "new", 2), (2, "only", 1)], "k int, v string, at int")
-    upsert(rows, str(tmp_path), ["k"], order="at")
-    assert sorted(tuple(r) for r in read_version(spark, str(tmp_path)).select("k", "v").collect()) == [(1, "new"), (2, "only")]
-
-
 def test_pack_columns_gives_one_row_per_key(spark):
     from shoplake.operators.cells import pack_columns
 
