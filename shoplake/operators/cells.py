@@ -9,7 +9,9 @@ cells with semi/anti joins on ``row_key``, never by collecting rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import operator
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,20 +83,19 @@ def filter_prefix(cells: DataFrame, prefix: str) -> DataFrame:
     return cells.where(F.col("row_key").startswith(prefix))
 
 
-def rows_failing_column(cells: DataFrame, family: str, qualifier: str, value: str) -> DataFrame:
-    """Keys of rows whose column exists with another value."""
-    return (cells.where(column_is(family, qualifier) & ~(F.col("value") == value))
-            .select("row_key").distinct())
+COMPARE = {"=": operator.eq, "!=": operator.ne, "<": operator.lt, "<=": operator.le, ">": operator.gt,
+           ">=": operator.ge}
 
 
 def filter_by_column(cells: DataFrame, family: str, qualifier: str, value: str,
-                     keep_missing: bool = True) -> DataFrame:
-    """Whole rows whose ``family:qualifier`` equals ``value``; rows lacking the
-    column pass too unless ``keep_missing`` is False."""
+                     keep_missing: bool = True, op: str = "=") -> DataFrame:
+    """Whole rows whose ``family:qualifier`` compares with ``value`` by ``op``
+    (text order); rows lacking the column pass too unless ``keep_missing`` is
+    False."""
+    column, passes = cells.where(column_is(family, qualifier)), COMPARE[op](F.col("value"), F.lit(value))
     if keep_missing:
-        return cells.join(rows_failing_column(cells, family, qualifier, value), "row_key", "left_anti")
-    passing = cells.where(column_is(family, qualifier) & (F.col("value") == value)).select("row_key").distinct()
-    return cells.join(passing, "row_key", "left_semi")
+        return cells.join(column.where(~passes).select("row_key").distinct(), "row_key", "left_anti")
+    return cells.join(column.where(passes).select("row_key").distinct(), "row_key", "left_semi")
 
 
 def page_rows(cells: DataFrame, page: int, size: int) -> DataFrame:
@@ -106,10 +107,10 @@ def page_rows(cells: DataFrame, page: int, size: int) -> DataFrame:
     return cells.join(F.broadcast(keys), "row_key", "left_semi")
 
 
-def filter_all(cells: DataFrame, prefix: str, family: str, qualifier: str, value: str) -> DataFrame:
-    """Rows passing a key prefix and a column-value filter (missing passes),
-    both judged on the unfiltered row."""
-    return filter_by_column(filter_prefix(cells, prefix), family, qualifier, value)
+def filter_all(cells: DataFrame, filters: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Rows that pass every one of ``filters``, functions that keep or drop
+    whole rows.  Put those that need only the key first."""
+    return reduce(lambda left, keep: keep(left), filters, cells)
 
 
 def copy_columns(cells: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:

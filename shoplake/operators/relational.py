@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import java_split
@@ -138,6 +138,14 @@ def observed_counts(df: DataFrame, **metrics: Column) -> DataFrame:
     return df.agg(*[m.alias(n) for n, m in metrics.items()])
 
 
+def counted(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """``df`` and counters that fill while it is written or otherwise used for
+    the first time: ``get`` of the second result waits for them.  The rows are
+    read once; each metric is an aggregate Column."""
+    found = Observation()
+    return df.observe(found, *[m.alias(n) for n, m in metrics.items()]), found
+
+
 def pv_uv(df: DataFrame, ts, user, dims: Sequence[str] = (), grain: str = "minute") -> DataFrame:
     """Views (rows) and exact distinct non-null users per time bucket
     (``grain``: minute, hour or day, as ``period`` text) and ``dims``.

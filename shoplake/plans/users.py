@@ -72,7 +72,8 @@ def cells_page(spark: SparkSession, data_dir: str, page: int = 3, size: int = 2)
 
 
 def cells_filter_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.filter_all(current_cells(spark, data_dir), "00", "f2", "sex", "female")
+    return C.filter_all(current_cells(spark, data_dir), [
+        lambda rows: C.filter_prefix(rows, "00"), lambda rows: C.filter_by_column(rows, "f2", "sex", "female")])
 
 
 def cells_copy_columns(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

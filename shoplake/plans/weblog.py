@@ -131,8 +131,9 @@ def route_post(df: DataFrame) -> DataFrame:
 def access_route_to_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each routed folder to its own directory and read the result back."""
     out = out_dir or scratch_path(spark, "access-routes")
-    write_partitioned(route_post(access_log(spark, data_dir)), out, ["folder"])
-    back = spark.read.parquet(out)
+    routed = route_post(access_log(spark, data_dir))
+    write_partitioned(routed, out, ["folder"])
+    back = spark.read.schema(routed.schema).parquet(out)  # an empty log leaves no files
     return back.select(F.col("folder").cast("int").alias("folder"), "log_host", "received_at", "line")
 
 

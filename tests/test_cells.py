@@ -57,6 +57,10 @@ def test_whole_rows_by_column_value_keep_rows_without_it(store):
     got = keys_of(C.filter_by_column(store, "f1", "name", "Zohes Fafalo"))
     assert got == ["0004", "0005", "0006"]
     assert keys_of(C.filter_by_column(store, "f1", "name", "Zohes Fafalo", keep_missing=False)) == ["0006"]
+    for op, want in {"!=": ["0001", "0002", "0007"], "<": ["0001"], "<=": ["0001", "0002"], ">=": ["0002", "0003", "0006", "0007"]}.items():
+        value = "Zohes Fafalo" if op == "!=" else "Bob"
+        got = keys_of(C.filter_by_column(store, "f1", "name", value, keep_missing=False, op=op))
+        assert got == (want if op != "!=" else ["0001", "0002", "0003", "0007"])
 
 
 def test_pages_count_rows_not_cells(store):
@@ -66,8 +70,11 @@ def test_pages_count_rows_not_cells(store):
 
 
 def test_conjunction_copy_and_lines(spark, store):
-    assert keys_of(C.filter_all(store, "000", "f2", "sex", "female")) == ["0001", "0003", "0004", "0005", "0006",
-                                                                         "0007"]
+    both = [lambda rows: C.filter_prefix(rows, "000"), lambda rows: C.filter_by_column(rows, "f2", "sex", "female")]
+    assert keys_of(C.filter_all(store, both)) == ["0001", "0003", "0004", "0005", "0006", "0007"]
+    both.append(lambda rows: C.filter_by_column(rows, "f1", "name", "Cy", keep_missing=False, op=">"))
+    assert keys_of(C.filter_all(store, both)) == ["0006", "0007"]
+    assert keys_of(C.filter_all(store, [])) == keys_of(store)
     copied = C.copy_columns(store, [("f1", "name"), ("f1", "age")])
     assert keys_of(copied) == ["0001", "0002", "0003", "0004", "0006", "0007"]
     lines = spark.createDataFrame([("0008\tHal\t31",), ("0008\tHal\t31",), ("0009\tIvy\t",)], "line string")
