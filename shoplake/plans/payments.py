@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import interval_join, reconcile
+from ..session import scratch_path
 from ..sources.tables import load
+from ..streaming import checkout, ranges
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +144,18 @@ def receipts_with_pays_right(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("tx_id", "pay_channel", "receipt_time", "order_id", "pay_time"))
 
 
+def order_checkout_stream(spark: SparkSession, data_dir: str, step: int | None = None) -> DataFrame:
+    """How far every order's checkout came, as a live job reports it.
+
+    Orders and receipts are streamed together in event time, ``step`` seconds at
+    a time (all that has landed, if not given)."""
+    root, rules = scratch_path(spark, "checkout"), checkout.Checkout()
+    ranges.run(checkout.events(events(spark, data_dir), receipts(spark, data_dir)), F.col("at"),
+               lambda rows, i: checkout.apply_batch(rows, i, f"{root}/state", f"{root}/out", rules),
+               f"{root}/checkpoint", step=step)
+    return checkout.results(spark, f"{root}/state", f"{root}/out", rules)
+
+
 # Reference SQL (DuckDB) for the payment jobs.
 PAYS_SQL = "SELECT * FROM order_events WHERE event_type = 'pay' AND tx_id IS NOT NULL AND tx_id <> ''"
 
@@ -211,3 +225,16 @@ RECEIPTS_WITH_PAYS_RIGHT_SQL = f"""
 SELECT r.tx_id, r.pay_channel, r.event_time AS receipt_time, p.order_id, p.event_time AS pay_time
 FROM ({PAYS_SQL}) p RIGHT JOIN pay_receipts r ON p.tx_id = r.tx_id
 """
+
+ORDER_CHECKOUT_STREAM_SQL = """
+WITH c AS (SELECT DISTINCT order_id, event_time AS create_time FROM order_events WHERE event_type = 'create'),
+p AS (SELECT order_id, event_time AS t, tx_id FROM order_events WHERE event_type = 'pay'),
+m AS (SELECT c.order_id, create_time, min(t) AS pay_time
+      FROM c LEFT JOIN p ON p.order_id = c.order_id AND t >= create_time AND t < create_time + 10 GROUP BY 1, 2),
+r AS (SELECT m.order_id, create_time, min(r.event_time) AS receipt_time
+      FROM m JOIN p ON p.order_id = m.order_id AND p.t = m.pay_time AND p.tx_id <> ''
+             JOIN pay_receipts r ON r.tx_id = p.tx_id AND r.event_time BETWEEN pay_time - 5 AND pay_time + 5 GROUP BY 1, 2)
+SELECT m.order_id, m.create_time, pay_time, receipt_time,
+       CASE WHEN pay_time IS NULL THEN 'timeout' WHEN receipt_time IS NULL THEN 'unconfirmed' ELSE 'confirmed' END AS outcome
+FROM m LEFT JOIN r USING (order_id, create_time)
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import ordered, patterns
 from ..session import scratch_path
 from ..sources.tables import load
-from ..streaming import disorder, ranges
+from ..streaming import alarms, disorder, ranges
 
 # Reading ids are unique, so an id bucket of this width bounds its rows.
 ID_BUCKET = 1_000_000
@@ -259,6 +259,18 @@ def sensor_frames_stream(spark: SparkSession, data_dir: str, step: int = 10_000_
         "reading_id", "sensor_id", "tp", "max_by_time", "max_by_row", "max_last_rows", "avg_last_rows")
 
 
+def sensor_alarm_log_stream(spark: SparkSession, data_dir: str, step: int = 10_000_000) -> DataFrame:
+    """Each sensor's reporting sessions with the heat alarms raised in them, as
+    a live job logs them that tolerates two seconds of disorder.
+
+    The table is streamed in order of ``reading_id``, ``step`` ids at a time."""
+    root, rules = scratch_path(spark, "sensor-alarms"), alarms.Alarms()
+    ranges.run(readings(spark, data_dir), F.col("reading_id"),
+               lambda rows, i: alarms.apply_batch(rows, i, f"{root}/state", f"{root}/out", rules),
+               f"{root}/checkpoint", step=step)
+    return alarms.results(spark, f"{root}/state", f"{root}/out", rules)
+
+
 # --- late data ------------------------------------------------------------
 
 def tag_late(df: DataFrame, size: int = 10, delay: int = 3, lateness: int = 2,
@@ -446,6 +458,24 @@ SELECT reading_id, sensor_id, tp, max(temp) OVER (PARTITION BY sensor_id ORDER B
 FROM k WINDOW w AS (PARTITION BY sensor_id ORDER BY tp, reading_id)
 """
 
+SENSOR_ALARM_LOG_STREAM_SQL = """
+WITH k AS (SELECT * FROM (
+    SELECT *, max(tp) OVER (ORDER BY reading_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+    FROM sensor_readings) WHERE seen IS NULL OR tp >= seen - 2),
+h AS (SELECT sensor_id, reading_id, tp FROM k WHERE temp >= 40),
+a AS (SELECT c.reading_id, count(*) AS alarms
+      FROM h a JOIN h b ON a.sensor_id = b.sensor_id AND (b.tp, b.reading_id) > (a.tp, a.reading_id)
+               JOIN h c ON a.sensor_id = c.sensor_id AND (c.tp, c.reading_id) > (b.tp, b.reading_id)
+      WHERE c.tp - a.tp < 10 GROUP BY 1),
+s AS (SELECT k.*, coalesce(alarms, 0) AS alarms,
+             CASE WHEN lag(tp) OVER w IS NULL OR tp - lag(tp) OVER w > 5 THEN 1 ELSE 0 END AS st
+      FROM k LEFT JOIN a USING (reading_id) WINDOW w AS (PARTITION BY sensor_id ORDER BY tp, reading_id)),
+g AS (SELECT *, sum(st) OVER (PARTITION BY sensor_id ORDER BY tp, reading_id ROWS UNBOUNDED PRECEDING) AS sid FROM s)
+SELECT sensor_id, to_timestamp(min(tp)) AS session_start, to_timestamp(max(tp) + 5) AS session_end,
+       count(*) AS readings, avg(temp) AS avg_temp, max(temp) AS max_temp, CAST(sum(alarms) AS BIGINT) AS alarms
+FROM g GROUP BY sensor_id, sid
+"""
+
 LATE_TAGS_SQL = """
 WITH r AS (SELECT *, date_trunc('second', arrival_ts) AS batch FROM sensor_readings),
 b AS (SELECT batch, max(tp) AS bmax FROM r GROUP BY batch),

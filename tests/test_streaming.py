@@ -319,6 +319,39 @@ def test_live_frames_are_the_same_for_any_batches(spark, data_root, tmp_path):
     assert spark.read.parquet(out).groupBy("reading_id").count().where("count > 1").count() == 0
 
 
+@pytest.mark.parametrize("sf,step", [("odd", 1100), ("sf0.01", 10**7)])
+def test_alarm_log_is_the_same_for_any_batches(spark, data_root, sf, step):
+    d = f"{data_root}/{sf}"
+    assert_same(S.sensor_alarm_log_stream(spark, d, step), d, S.SENSOR_ALARM_LOG_STREAM_SQL)
+
+
+@pytest.mark.parametrize("sf,step", [("odd", 200_000), ("sf0.01", None)])
+def test_checkouts_are_the_same_for_any_batches(spark, data_root, sf, step):
+    from shoplake.plans import payments as Pay
+    d = f"{data_root}/{sf}"
+    assert_same(Pay.order_checkout_stream(spark, d, step), d, Pay.ORDER_CHECKOUT_STREAM_SQL)
+
+
+def test_checkouts_are_reported_when_certain(spark, tmp_path):
+    """Made-up orders: 1 is confirmed, 2 has no receipt, 3 is not paid; a slice comes twice."""
+    from shoplake.streaming import checkout
+    rows = [("create", 1, None, 100), ("create", 2, None, 100), ("create", 3, None, 101), ("pay", 1, "a", 104),
+            ("receipt", None, "a", 102), ("pay", 2, "b", 105), ("receipt", None, "b", 111), ("pay", 3, "c", 111),
+            ("create", 4, None, 112)]
+    events = spark.createDataFrame(rows, checkout.EVENT)
+    root, out, rules = str(tmp_path / "state"), str(tmp_path / "out"), checkout.Checkout()
+    seen = []
+    for i, (low, high) in enumerate([(0, 105), (105, 108), (105, 108), (108, 111), (111, 200)]):
+        number = i - (i > 1)
+        checkout.apply_batch(events.where(f"at >= {low} and at < {high}"), number, root, out, rules)
+        done = spark.read.schema(checkout.OUTCOME + ", batch int").parquet(out)
+        seen.append(sorted((r.order_id, r.outcome) for r in done.where(f"batch = {number}").collect()))
+    assert seen == [[(1, "confirmed")], [], [], [], [(2, "unconfirmed"), (3, "timeout")]]
+    assert {r.order_id: r.outcome for r in checkout.results(spark, root, out).collect()} == {
+        1: "confirmed", 2: "unconfirmed", 3: "timeout", 4: "timeout"}
+    assert checkout.results(spark, str(tmp_path / "none"), out).collect() == []
+
+
 def test_daily_gmv_upserts_and_tombstones_end_in_the_batch_totals(spark, data_root, tmp_path):
     from shoplake.plans import orders as O
     from shoplake.streaming import gmv
