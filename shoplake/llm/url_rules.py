@@ -70,10 +70,17 @@ def mine(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence:
     ``labelled`` has ``tokens`` and ``verdict``; every row counts, however many
     there are.  A set is kept if at least ``min_confidence`` of its rows are
     blocked and no smaller set within it is as sure.
+
+    Tokens that always occur together, such as the query keys of one page
+    template, are mined as one and then stand in for each other in the rules:
+    any of them says as much as all, and their combinations are too many.
     """
     rows = labelled.select("tokens", "verdict").where(F.size("tokens") > 0)
-    baskets = rows.select(F.when(F.col("verdict") == "block", F.concat("tokens", F.array(F.lit(BLOCKED))))
-                          .otherwise(F.col("tokens")).alias("items"))
+    twins = _twins(rows, min_support)
+    others = F.array(*[F.lit(t) for group in twins.values() for t in group[1:]]).cast("array<string>")
+    single = F.array_except("tokens", others)
+    baskets = rows.select(F.when(F.col("verdict") == "block", F.concat(single, F.array(F.lit(BLOCKED))))
+                          .otherwise(single).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     sure = stage(model.associationRules.where(
         (F.size("consequent") == 1) & (F.col("consequent")[0] == BLOCKED) & (F.size("antecedent") <= max_tokens))
@@ -83,10 +90,35 @@ def mine(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence:
             .select("needs", F.col("confidence").alias("own"), F.array_remove("needs", F.col("token")).alias("part")))
     part = sure.select(F.col("needs").alias("part"), F.col("confidence").alias("surer"))
     needless = less.join(part, "part").where("surer >= own").select("needs").distinct()
-    return (sure.join(needless, "needs", "left_anti")
+    return (_with_twins(sure.join(needless, "needs", "left_anti"), twins, max_tokens)
             .select(F.xxhash64("needs").alias("rule_no"), "needs", "confidence", "support"))
 
 
+def _twins(rows: DataFrame, min_support: float) -> dict[str, list[str]]:
+    """Groups of frequent tokens that occur in the same rows, by their first.
+
+    Equal counts and equal sums of row hashes tell that the rows are the same.
+    Support bounds how many tokens are frequent, and thus what is collected."""
+    held = rows.select(F.xxhash64("tokens").cast("decimal(20,0)").alias("hash"), F.explode("tokens").alias("token"))
+    marks = held.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.sum("hash").alias("sum"))
+    groups = (marks.where(F.col("n") >= min_support * rows.count()).groupBy("n", "sum")
+              .agg(F.array_sort(F.collect_list("token")).alias("tokens")).where(F.size("tokens") > 1))
+    return {r.tokens[0]: r.tokens for r in groups.collect()}
+
+
+def _with_twins(found: DataFrame, twins: dict[str, list[str]], max_tokens: int) -> DataFrame:
+    """``found`` with every choice of twins for the tokens of each rule."""
+    if not twins:
+        return found
+    groups = F.create_map(*[c for first, group in twins.items() for c in (F.lit(first), F.array(*map(F.lit, group)))])
+    out = found.withColumn("chosen", F.array().cast("array<string>"))
+    for i in range(max_tokens):
+        token = F.get("needs", i)
+        out = (out.withColumn("token", F.explode(F.coalesce(F.try_element_at(groups, token), F.array(token))))
+               .withColumn("chosen", F.concat("chosen", F.array("token"))))
+    return out.withColumn("needs", F.array_sort(F.array_compact("chosen"))).select(*found.columns)
+
+
 def matched(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """``(tokens, learned)``: the surest rule for every different token set of
     ``urls`` that holds all tokens of one.  A rule is looked up by its first
