@@ -23,8 +23,10 @@ from .tokens import ALNUM, Words, words_of
 
 WINDOW = 13
 PERCENT = 5
+#: What a task holds of the benchmark at once: at most so many items, with about
+#: so many windows (some 50 MB).
 BLOCK_ITEMS = 20_000
-BLOCK_BYTES = 32 << 20
+BLOCK_WINDOWS = 500_000
 #: Stands for a NULL item id.
 NO_ID = np.iinfo(np.int64).min
 LETTERS = r"0-9A-Za-z\x{80}-\x{10FFFF}"
@@ -163,14 +165,13 @@ def _search(phrases: Phrases):
 
 
 def _blocks(benchmark: DataFrame, window: int) -> Iterator[Phrases]:
-    """The benchmark in blocks of at most ``BLOCK_ITEMS`` items and about
-    ``BLOCK_BYTES`` of text, which is what a task has to hold."""
+    """The benchmark in blocks that a task can hold."""
     ids, texts, size = [], [], 0
     for item_id, text in benchmark.select("item_id", "text").toLocalIterator():
         ids.append(NO_ID if item_id is None else item_id)
         texts.append(text)
-        size += len(text or "")
-        if len(ids) >= BLOCK_ITEMS or size >= BLOCK_BYTES:
+        size += len((text or "").split())
+        if len(ids) >= BLOCK_ITEMS or size >= BLOCK_WINDOWS:
             yield phrases_of(ids, texts, window)
             ids, texts, size = [], [], 0
     if ids:

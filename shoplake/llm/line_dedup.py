@@ -72,29 +72,32 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     ``doc`` is a struct of ``doc_id`` and a hash of the text, so rows that
     repeat an id are told apart; "earlier" is its order.  Lines without a word
-    are looked past.  NULL texts have no lines.
+    are looked past.  NULL texts have no lines.  Runs are equal if two hashes, 128
+    bits together, are.
     """
     key = F.struct("doc_id", F.xxhash64("text").alias("mark")).alias("doc")
     numbered = F.filter(F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line"), line.alias("text"))),
                         lambda x: has_word(x["text"]))
     lines = docs.where("text is not null").select(key, F.transform(numbered, lambda x: F.struct(
-        x["line"].alias("line"), F.xxhash64(x["text"]).alias("hash"), word_count(x["text"]).alias("words"))).alias("lines"))
+        x["line"].alias("line"), F.xxhash64(x["text"]).alias("hash"), F.xxhash64(F.lit(1), x["text"]).alias("check"),
+        word_count(x["text"]).alias("words"))).alias("lines"))
 
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column("lines")
             bounds = np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
-            line, hashes, words = (a.to_numpy(zero_copy_only=False) for a in column.flatten().flatten())
+            line, hashes, checks, words = (a.to_numpy(zero_copy_only=False) for a in column.flatten().flatten())
             start, stop = shortest_runs(words, bounds, min_words)
             doc = np.searchsorted(bounds, start, "right") - 1
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc").take(pa.array(doc)), pa.array(run_hashes(hashes, start, stop)),
-                 pa.array(line[start]), pa.array(line[stop - 1])], names=["doc", "hash", "start", "stop"])
+                 pa.array(run_hashes(checks, start, stop)), pa.array(line[start]), pa.array(line[stop - 1])],
+                names=["doc", "hash", "check", "start", "stop"])
 
     doc_type = f"doc {lines.schema['doc'].dataType.simpleString()}"
-    runs = stage(lines.mapInArrow(cut_up, f"{doc_type}, hash bigint, start int, stop int"), "runs")
-    held = runs.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first != last")
-    found = (runs.join(held.select("hash", "first"), "hash").where("first != doc")
+    runs = stage(lines.mapInArrow(cut_up, f"{doc_type}, hash bigint, check bigint, start int, stop int"), "runs")
+    held = runs.groupBy("hash", "check").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first != last")
+    found = (runs.join(held.select("hash", "check", "first"), ["hash", "check"]).where("first != doc")
              .groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
 
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -202,8 +202,9 @@ def test_passages_in_several_benchmark_blocks(docs, monkeypatch):
     benchmark = docs.sparkSession.createDataFrame(list(enumerate(texts)), "item_id bigint, text string")
     pick = ["doc_id", "found.n_words", "found.n_hit", F.array_sort("found.items").alias("items")]
     whole = sorted(map(repr, decontaminate.passages(docs, benchmark).select(*pick).collect()))
-    monkeypatch.setattr(decontaminate, "BLOCK_ITEMS", 2)
-    assert sorted(map(repr, decontaminate.passages(docs, benchmark).select(*pick).collect())) == whole
+    for limit, blocks in (("BLOCK_ITEMS", 2), ("BLOCK_WINDOWS", 20)):
+        monkeypatch.setattr(decontaminate, limit, blocks)
+        assert sorted(map(repr, decontaminate.passages(docs, benchmark).select(*pick).collect())) == whole
 
 
 def test_cut_passages_removes_only_the_passage(spark):
