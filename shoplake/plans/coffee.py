@@ -8,7 +8,7 @@ that order by range-partitioned tasks, never funnelled into one file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.relational import top_n_per_group
@@ -114,6 +114,25 @@ def coffee_top_product_per_market(spark: SparkSession, data_dir: str) -> DataFra
     return best.select("market", "product", "number")
 
 
+def coffee_monthly_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and profit per month and market, with the year to date and the
+    same month of the year before.
+
+    Rows without a real month/day/year date are left out.  Months are compared
+    by their number, so a gap between them shifts nothing."""
+    date = F.when(F.col("sale_date").rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"),
+                  F.try_to_timestamp("sale_date", F.lit("M/d/yyyy")))
+    monthly = (sales(spark, data_dir).select(F.trunc(date, "month").alias("month"), "market", "coffee_sales", "profit")
+               .where("month is not null").groupBy("month", "market")
+               .agg(F.sum("coffee_sales").cast("double").alias("sales"), F.sum("profit").cast("double").alias("profit")))
+    year = F.year("month")
+    to_date = Window.partitionBy("market", year).orderBy("month")
+    year_before = Window.partitionBy("market").orderBy(12 * year + F.month("month")).rangeBetween(-12, -12)
+    return (monthly.withColumn("sales_to_date", F.sum("sales").over(to_date))
+            .withColumn("sales_year_before", F.max("sales").over(year_before))
+            .withColumn("ratio", F.try_divide("sales", "sales_year_before")))
+
+
 def write_report(report: DataFrame, path: str) -> None:
     """A report as CSV with a header row, keeping the report's row order."""
     write_sorted_csv(report, path, order=[], header=True)
@@ -153,6 +172,18 @@ SELECT market, product, number FROM p
 QUALIFY row_number() OVER (PARTITION BY market ORDER BY number DESC, product) = 1
 """
 
+COFFEE_MONTHLY_RESULTS_SQL = """
+WITH d AS (SELECT *, CAST(date_trunc('month', try_strptime(sale_date, '%m/%d/%Y')) AS DATE) AS month FROM coffee_chain
+           WHERE regexp_full_match(sale_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')),
+m AS (SELECT month, market, CAST(sum(coffee_sales) AS DOUBLE) AS sales, CAST(sum(profit) AS DOUBLE) AS profit
+      FROM d WHERE month IS NOT NULL GROUP BY 1, 2)
+SELECT m.month, m.market, m.sales, m.profit,
+       (SELECT sum(t.sales) FROM m t WHERE t.market IS NOT DISTINCT FROM m.market AND year(t.month) = year(m.month)
+                                       AND t.month <= m.month) AS sales_to_date,
+       b.sales AS sales_year_before, m.sales / nullif(b.sales, 0) AS ratio
+FROM m LEFT JOIN m b ON b.market IS NOT DISTINCT FROM m.market AND b.month = m.month - INTERVAL 1 YEAR
+"""
+
 SALES_CSV_SCHEMA_SQL = r"""
 WITH t AS (SELECT COLUMNS(*)::VARCHAR FROM coffee_chain),
 v AS (FROM t UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(*)))),

@@ -10,7 +10,7 @@ buckets (see ``operators.ordered``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import first_field, java_split
@@ -193,6 +193,41 @@ def access_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("day", "requests", "visitors", "new_visitors", "visits", "errors"))
 
 
+def section_of(path: Column) -> Column:
+    """The part of the shop that a path belongs to: all before the first
+    ``/``, ``?`` or ``#`` after its first character."""
+    return F.regexp_extract(path, r"^(?s:.)[^/?#]*", 0)
+
+
+def access_section_flow(spark: SparkSession, data_dir: str, gap_minutes: int = 30, bucket_seconds: int = 600) -> DataFrame:
+    """How often visitors go from one section straight to the next.
+
+    A visit also enters its first section from NULL and leaves its last one to
+    NULL.  Repeated log rows count once.  Lines only order requests that one
+    host logged for an address at the same instant; they are numbered there,
+    and no later step carries them."""
+    log = access_log(spark, data_dir)
+    requests, _ = split_log_lines(log.withColumn("log_host", F.struct("log_host", "line")))
+    instant = ["ip", "request_time", "received_at", "host"]
+    sections = F.array_sort(F.collect_set(F.struct("log_host.line", section_of(F.col("path")).alias("section"))))
+    rows = stage(requests.withColumn("host", F.col("log_host.log_host")).groupBy(*instant).agg(sections.alias("lines"))
+                 .select(*instant, F.posexplode("lines").alias("n", "at")).select(*instant, "n", "at.section"), "sections")
+    order = [F.col(c) for c in ("request_time", "received_at", "host", "n")]
+    bucket = F.floor(F.unix_seconds("request_time") / bucket_seconds)
+    steps = ordered.previous(rows, ["ip"], bucket, order, F.struct("request_time", "section"), "was")
+
+    def move(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("from_section"), end.alias("to_section"))
+
+    nowhere, was, now = F.lit(None).cast("string"), F.col("was.section"), F.col("section")
+    apart = F.unix_micros("request_time") - F.unix_micros("was.request_time") > gap_minutes * 60_000_000
+    moves = (F.when(F.col("was").isNull(), F.array(move(nowhere, now)))
+             .when(apart, F.array(move(was, nowhere), move(nowhere, now))).otherwise(F.array(move(was, now))))
+    last = rows.groupBy("ip").agg(F.max_by("section", F.struct(*order)).alias("section"))
+    return (steps.select(F.inline(moves)).unionByName(last.select(nowhere.alias("to_section"), now.alias("from_section")))
+            .groupBy("from_section", "to_section").agg(F.count(F.lit(1)).alias("moves")))
+
+
 def access_visit_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30,
                           bucket_seconds: int = 600) -> DataFrame:
     """Visits per address: a new visit starts after more than ``gap_minutes``
@@ -286,13 +321,13 @@ def access_expiring_path_counts(spark: SparkSession, data_dir: str, idle_seconds
 # like the tables.  Java split rules are spelled out: trailing spaces are
 # trimmed before splitting, and a text of only spaces has no tokens.
 LOG_LINE_SQL = LOG_LINE
-PARSED_REQUESTS_SQL = f"""
-SELECT log_host, received_at, g.ip, nullif(g.usr, '-') AS user,
+PARSED_LINES_SQL = f"""
+SELECT line, log_host, received_at, g.ip, nullif(g.usr, '-') AS user,
        try_strptime(g.ts || ' ' || g.zone, '%d/%b/%Y:%H:%M:%S %z') AS request_time,
        g.method, g.path, g.protocol, CAST(g.status AS INTEGER) AS status,
        CAST(nullif(g.bytes, '-') AS BIGINT) AS bytes, nullif(g.referer, '-') AS referer, g.agent
 FROM (
-  SELECT log_host, received_at,
+  SELECT line, log_host, received_at,
          regexp_extract(line, '{LOG_LINE_SQL}',
                         ['ip', 'usr', 'ts', 'zone', 'method', 'path', 'protocol', 'status', 'bytes',
                          'referer', 'agent']) AS g
@@ -300,6 +335,8 @@ FROM (
 ) WHERE try_strptime(g.ts || ' ' || g.zone, '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL
 """
 
+PARSED_REQUESTS_SQL = f"SELECT * EXCLUDE (line) FROM ({PARSED_LINES_SQL})"
+
 ACCESS_PAGE_VIEWS_SQL = "SELECT count(*) AS pv FROM access_log"
 
 ACCESS_UNIQUE_VISITORS_SQL = "SELECT count(DISTINCT split_part(line, ' ', 1)) AS uv FROM access_log"
@@ -348,6 +385,19 @@ SELECT p.day, count(*) AS requests, count(DISTINCT ip) AS visitors, coalesce(any
 FROM p LEFT JOIN f ON p.day = f.day LEFT JOIN v ON p.day = v.day GROUP BY 1
 """
 
+ACCESS_SECTION_FLOW_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM ({PARSED_LINES_SQL})),
+s AS (SELECT ip, request_time AS t, regexp_extract(path, '^(?s:.)[^/?#]*') AS section, row_number() OVER (
+             PARTITION BY ip ORDER BY request_time, received_at, log_host NULLS FIRST, line) AS n FROM p),
+m AS (SELECT a.section AS was, b.section AS now,
+             a.n IS NULL OR b.n IS NULL OR b.t - a.t > INTERVAL 30 MINUTE AS apart
+      FROM s a FULL JOIN s b ON a.ip = b.ip AND b.n = a.n + 1)
+SELECT from_section, to_section, count(*) AS moves
+FROM (SELECT was AS from_section, now AS to_section FROM m WHERE NOT apart
+      UNION ALL SELECT NULL, now FROM m WHERE apart AND now IS NOT NULL
+      UNION ALL SELECT was, NULL FROM m WHERE apart AND was IS NOT NULL) GROUP BY 1, 2
+"""
+
 ACCESS_PATH_COUNTS_PER_BATCH_SQL = """
 SELECT date_trunc('second', received_at) AS batch_start, string_split(line, ' ')[7] AS path, count(*) AS hits
 FROM access_log WHERE len(string_split(line, ' ')) >= 7 GROUP BY 1, 2

@@ -18,6 +18,7 @@ CASES = [
     (C.coffee_summary_by_type, C.COFFEE_SUMMARY_BY_TYPE_SQL),
     (C.coffee_top_product_per_market, C.COFFEE_TOP_PRODUCT_PER_MARKET_SQL),
     (C.sales_csv_schema, C.SALES_CSV_SCHEMA_SQL),
+    (C.coffee_monthly_results, C.COFFEE_MONTHLY_RESULTS_SQL),
 ]
 
 

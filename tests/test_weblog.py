@@ -17,6 +17,7 @@ CASES = [
     (W.access_cumulative_path_counts, W.ACCESS_CUMULATIVE_PATH_COUNTS_SQL),
     (W.access_expiring_path_counts, W.ACCESS_EXPIRING_PATH_COUNTS_SQL),
     (W.access_daily_report, W.ACCESS_DAILY_REPORT_SQL),
+    (W.access_section_flow, W.ACCESS_SECTION_FLOW_SQL),
 ]
 
 
