@@ -9,6 +9,7 @@ dropped; the rest are matched through an index from one token of each rule.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,8 @@ RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com"
 MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.9
 MAX_TOKENS = 3
+#: FP-growth is used while sets of more tokens than this can't be frequent.
+MAX_GROWN = 12
 BLOCKED = "=block"
 
 
@@ -70,53 +73,51 @@ def mine(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence:
     ``labelled`` has ``tokens`` and ``verdict``; every row counts, however many
     there are.  A set is kept if at least ``min_confidence`` of its rows are
     blocked and no smaller set within it is as sure.
-
-    Tokens that always occur together, such as the query keys of one page
-    template, are mined as one and then stand in for each other in the rules:
-    any of them says as much as all, and their combinations are too many.
     """
-    rows = labelled.select("tokens", "verdict").where(F.size("tokens") > 0)
-    twins = _twins(rows, min_support)
-    others = F.array(*[F.lit(t) for group in twins.values() for t in group[1:]]).cast("array<string>")
-    single = F.array_except("tokens", others)
-    baskets = rows.select(F.when(F.col("verdict") == "block", F.concat(single, F.array(F.lit(BLOCKED))))
-                          .otherwise(single).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    sure = stage(model.associationRules.where(
-        (F.size("consequent") == 1) & (F.col("consequent")[0] == BLOCKED) & (F.size("antecedent") <= max_tokens))
-        .select(F.array_sort("antecedent").alias("needs"), "confidence", "support"), "url-rules")
+    rows = labelled.select("tokens", (F.col("verdict") == "block").alias("blocked")).where(F.size("tokens") > 0)
+    total = rows.count()
+    least = min_support * total
+    # no rule can hold other tokens; support bounds how many there are
+    common = [r.token for r in rows.where("blocked").select(F.explode("tokens").alias("token")).groupBy("token")
+              .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).collect()]
+    baskets = stage(rows.select(F.filter("tokens", lambda t: t.isin(common)).alias("items"), "blocked"), "url-baskets")
+    crowded = baskets.where(F.size("items") > MAX_GROWN).count() >= max(least, 1)
+    found = _counted(baskets, total, max_tokens) if crowded else _grown(baskets, min_support, max_tokens)
+    sure = stage(found.where((F.col("confidence") >= min_confidence) & (F.col("support") * total >= least)), "url-rules")
     # a larger set is needless if one token less is as sure
     less = (sure.where(F.size("needs") > 1).select("needs", "confidence", F.explode("needs").alias("token"))
             .select("needs", F.col("confidence").alias("own"), F.array_remove("needs", F.col("token")).alias("part")))
     part = sure.select(F.col("needs").alias("part"), F.col("confidence").alias("surer"))
     needless = less.join(part, "part").where("surer >= own").select("needs").distinct()
-    return (_with_twins(sure.join(needless, "needs", "left_anti"), twins, max_tokens)
+    return (sure.join(needless, "needs", "left_anti")
             .select(F.xxhash64("needs").alias("rule_no"), "needs", "confidence", "support"))
 
 
-def _twins(rows: DataFrame, min_support: float) -> dict[str, list[str]]:
-    """Groups of frequent tokens that occur in the same rows, by their first.
-
-    Equal counts and equal sums of row hashes tell that the rows are the same.
-    Support bounds how many tokens are frequent, and thus what is collected."""
-    held = rows.select(F.xxhash64("tokens").cast("decimal(20,0)").alias("hash"), F.explode("tokens").alias("token"))
-    marks = held.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.sum("hash").alias("sum"))
-    groups = (marks.where(F.col("n") >= min_support * rows.count()).groupBy("n", "sum")
-              .agg(F.array_sort(F.collect_list("token")).alias("tokens")).where(F.size("tokens") > 1))
-    return {r.tokens[0]: r.tokens for r in groups.collect()}
-
-
-def _with_twins(found: DataFrame, twins: dict[str, list[str]], max_tokens: int) -> DataFrame:
-    """``found`` with every choice of twins for the tokens of each rule."""
-    if not twins:
-        return found
-    groups = F.create_map(*[c for first, group in twins.items() for c in (F.lit(first), F.array(*map(F.lit, group)))])
-    out = found.withColumn("chosen", F.array().cast("array<string>"))
-    for i in range(max_tokens):
-        token = F.get("needs", i)
-        out = (out.withColumn("token", F.explode(F.coalesce(F.try_element_at(groups, token), F.array(token))))
-               .withColumn("chosen", F.concat("chosen", F.array("token"))))
-    return out.withColumn("needs", F.array_sort(F.array_compact("chosen"))).select(*found.columns)
+def _grown(baskets: DataFrame, min_support: float, max_tokens: int) -> DataFrame:
+    """``(needs, confidence, support)`` of frequent sets, by FP-growth."""
+    items = F.when(F.col("blocked"), F.concat("items", F.array(F.lit(BLOCKED)))).otherwise(F.col("items"))
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=0.0).fit(baskets.select(items.alias("items")))
+    return (model.associationRules.where((F.size("consequent") == 1) & (F.col("consequent")[0] == BLOCKED)
+                                         & (F.size("antecedent") <= max_tokens))
+            .select(F.array_sort("antecedent").alias("needs"), "confidence", "support"))
+
+
+def _counted(baskets: DataFrame, total: int, max_tokens: int) -> DataFrame:
+    """The same for all sets of up to ``max_tokens``, each counted.
+
+    FP-growth finds sets of any size: where thirty tokens often occur together,
+    that would be a thousand million."""
+    sets = (baskets.where(F.size("items") > 0).groupBy(F.array_sort("items").alias("items"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if("blocked").alias("hits"))
+            .withColumn("needs", F.array().cast("array<string>")))
+    levels = []
+    for _ in range(max_tokens):
+        more = F.filter("items", lambda t: F.coalesce(t > F.get("needs", F.size("needs") - 1), F.lit(True)))
+        sets = (sets.select("items", "n", "hits", "needs", F.explode(more).alias("token"))
+                .select("items", "n", "hits", F.concat("needs", F.array("token")).alias("needs")))
+        levels.append(sets.groupBy("needs").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits")))
+    return reduce(DataFrame.unionByName, levels).select(
+        "needs", (F.col("hits") / F.col("n")).alias("confidence"), (F.col("hits") / total).alias("support"))
 
 
 def matched(urls: DataFrame, rules: DataFrame) -> DataFrame:
