@@ -143,13 +143,15 @@ def bulk_load(spark: SparkSession, cells: DataFrame, path: str, table: str, part
     ranges, or as many as the shuffle uses when not given) and
     ``sortWithinPartitions`` sorts it; a range larger than
     ``max_rows_per_file`` rows is split into several files, each still
-    sorted and disjoint, so file sizes stay bounded as the store grows and
-    Parquet min/max statistics prune key lookups.  The table is registered
-    over the files without rewriting them.
+    sorted and disjoint, so file sizes stay bounded as the store grows.  Key
+    ranges and Bloom filters in the files let a lookup read only the row
+    groups that hold its keys.  The table is registered over the files without
+    rewriting them.
     """
     ranged = cells.repartitionByRange(parts, "row_key") if parts else cells.repartitionByRange("row_key")
     (ranged.sortWithinPartitions(*COORD)
-     .write.mode("errorifexists").option("maxRecordsPerFile", max_rows_per_file).parquet(path))
+     .write.mode("errorifexists").option("maxRecordsPerFile", max_rows_per_file)
+     .option("parquet.bloom.filter.enabled#row_key", True).option("parquet.bloom.filter.adaptive.enabled", True).parquet(path))
     spark.catalog.createTable(table, path=path, source="parquet")
     return spark.table(table)
 

@@ -101,3 +101,23 @@ def test_bulk_load_files_are_sorted_and_key_ranged(spark, sf_dir, tmp_path):
     assert len(ranges) > 4
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
     spark.sql("DROP TABLE bulk_cells_test")
+
+
+def rows_scanned(df):
+    df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size()))
+
+
+def test_lookups_read_only_row_groups_that_may_hold_their_keys(spark, sf_dir, tmp_path):
+    from shoplake.plans import users
+    path = str(tmp_path / "bulk")
+    table = C.bulk_load(spark, users.current_cells(spark, sf_dir), path, "lookup_cells_test", 4, max_rows_per_file=50)
+    keys = [r.row_key for r in table.select("row_key").distinct().orderBy("row_key").collect()]
+    wanted = [keys[10], keys[-10]]
+    got = C.get_rows(table, wanted, families=["f1", "f2"])
+    assert keys_of(got) == wanted and rows_scanned(got) <= 200 < table.count()
+    between = C.get_rows(table, [f"{keys[10]}-none", f"{keys[-10]}-none"], families=["f1", "f2"])
+    assert between.count() == 0 and rows_scanned(between) == 0  # within a file's range, so its Bloom filter says no
+    assert rows_scanned(C.scan_range(table, keys[10], keys[12])) <= 100
+    spark.sql("DROP TABLE lookup_cells_test")
