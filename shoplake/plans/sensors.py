@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import ordered, patterns
 from ..session import scratch_path
 from ..sources.tables import load
-from ..streaming import alarms, disorder, ranges
+from ..streaming import alarms, disorder, ranges, spikes
 
 # Reading ids are unique, so an id bucket of this width bounds its rows.
 ID_BUCKET = 1_000_000
@@ -313,6 +313,18 @@ def sensor_temp_spikes(spark: SparkSession, data_dir: str, threshold: int = 40,
                           F.col("first_ts").alias("first_tp"), F.col("third_ts").alias("third_tp"))
 
 
+def sensor_temp_spikes_stream(spark: SparkSession, data_dir: str, step: int = 10_000_000) -> DataFrame:
+    """The same triples among readings in time, as a live job gives them that
+    tolerates two seconds of disorder: each once, as soon as it is complete.
+
+    The table is streamed in order of ``reading_id``, ``step`` ids at a time."""
+    root, rules = scratch_path(spark, "sensor-spikes"), spikes.Spikes()
+    ranges.run(readings(spark, data_dir), F.col("reading_id"),
+               lambda rows, i: spikes.apply_batch(rows, i, f"{root}/state", f"{root}/out", rules),
+               f"{root}/checkpoint", step=step)
+    return spikes.results(spark, f"{root}/state", f"{root}/out")
+
+
 # Reference SQL (DuckDB) for each query, over a view named sensor_readings.
 SENSOR_TUMBLE_STATS_SQL = """
 SELECT sensor_id, to_timestamp(tp // 5 * 5) AS window_start, to_timestamp(tp // 5 * 5 + 5) AS window_end,
@@ -500,3 +512,14 @@ FROM h a JOIN h b ON a.sensor_id = b.sensor_id AND (b.tp, b.reading_id) > (a.tp,
          JOIN h c ON a.sensor_id = c.sensor_id AND (c.tp, c.reading_id) > (b.tp, b.reading_id)
 WHERE c.tp - a.tp < 10
 """
+
+SENSOR_TEMP_SPIKES_STREAM_SQL = """
+WITH k AS (SELECT *, max(tp) OVER (ORDER BY reading_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+           FROM sensor_readings),
+h AS (SELECT sensor_id, reading_id, tp FROM k WHERE temp >= 40 AND (seen IS NULL OR tp >= seen - 2))
+SELECT a.sensor_id, a.reading_id AS first_id, b.reading_id AS second_id, c.reading_id AS third_id,
+       a.tp AS first_tp, c.tp AS third_tp
+FROM h a JOIN h b ON a.sensor_id = b.sensor_id AND (b.tp, b.reading_id) > (a.tp, a.reading_id)
+         JOIN h c ON a.sensor_id = c.sensor_id AND (c.tp, c.reading_id) > (b.tp, b.reading_id)
+WHERE c.tp - a.tp < 10
+"""

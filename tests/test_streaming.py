@@ -325,6 +325,27 @@ def test_alarm_log_is_the_same_for_any_batches(spark, data_root, sf, step):
     assert_same(S.sensor_alarm_log_stream(spark, d, step), d, S.SENSOR_ALARM_LOG_STREAM_SQL)
 
 
+@pytest.mark.parametrize("sf,step", [("odd", 1100), ("sf0.01", 10**7)])
+def test_spikes_are_the_same_for_any_batches(spark, data_root, sf, step):
+    d = f"{data_root}/{sf}"
+    assert_same(S.sensor_temp_spikes_stream(spark, d, step), d, S.SENSOR_TEMP_SPIKES_STREAM_SQL)
+
+
+def test_spikes_come_once_when_complete_and_state_shrinks(spark, tmp_path):
+    """Made-up readings; the second batch comes twice."""
+    from shoplake.sinks.tables import read_version
+    from shoplake.streaming import spikes
+    rows = [(1, "a", 100, 50), (2, "a", 103, 41), (3, "a", 102, 45), (4, "a", 104, 39), (5, "a", 104, 60), (6, "a", 90, 60), (7, "a", 200, 60)]
+    readings = spark.createDataFrame(rows, "reading_id long, sensor_id string, tp long, temp int")
+    root, out, rules, seen = str(tmp_path / "state"), str(tmp_path / "out"), spikes.Spikes(), []
+    for number, low, high in [(0, 1, 3), (1, 3, 5), (1, 3, 5), (2, 5, 7), (3, 7, 8)]:
+        spikes.apply_batch(readings.where(f"reading_id >= {low} and reading_id < {high}"), number, root, out, rules)
+        seen.append(sorted((r.first_id, r.second_id, r.third_id) for r in spikes.results(spark, root, out).collect()))
+    last = [(1, 2, 5), (1, 3, 2), (1, 3, 5), (3, 2, 5)]
+    assert seen == [[], [(1, 3, 2)], [(1, 3, 2)], last, last]
+    assert [r.reading_id for r in read_version(spark, f"{root}/hot").collect()] == [7]
+
+
 @pytest.mark.parametrize("sf,step", [("odd", 200_000), ("sf0.01", None)])
 def test_checkouts_are_the_same_for_any_batches(spark, data_root, sf, step):
     from shoplake.plans import payments as Pay
