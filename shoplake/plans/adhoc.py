@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import partitions, udfs
 from ..session import scratch_path
-from ..sources.files import inventory
-from ..sources.tables import load
+from ..sources.files import table_files
+from ..sources.tables import load, table_path
 
 # Temperature bands of the sensor report: a literal table (name, low, high).
 TEMPERATURE_BANDS = [("freezing", -1000, 0), ("normal", 0, 40), ("hot", 40, 1000)]
@@ -118,8 +118,9 @@ def map_partitions_side_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files under ``data_dir`` with sizes and modification times."""
-    return inventory(spark, data_dir)
+    """Files of the access log with their sizes and rows: what a compaction job
+    looks at first."""
+    return table_files(spark, table_path(data_dir, "access_log"))
 
 
 SQL_OVER_VIEWS_SQL = """

@@ -15,3 +15,15 @@ def inventory(spark: SparkSession, root: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     return files.select("path", F.col("length").alias("size"), "modificationTime")
+
+
+def table_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every file of the Parquet table at ``path`` with its size, modification
+    time and number of rows, so that small or empty files show.
+
+    Rows are counted per file without reading a column of them."""
+    name = F.col("_metadata.file_path")
+    rows = spark.read.parquet(path).groupBy(name.alias("path")).agg(F.count(F.lit(1)).alias("rows"))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return (files.select(name.alias("path"), F.col("length").alias("size"), "modificationTime")
+            .join(rows, "path", "left").withColumn("rows", F.coalesce("rows", F.lit(0))))

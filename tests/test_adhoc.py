@@ -36,3 +36,14 @@ def test_pandas_aggregate_over_bounded_groups(spark):
     df.createOrReplaceTempView("words_by_key")
     got = {r["k"]: r["l"] for r in spark.sql("SELECT k, longest_word(w) AS l FROM words_by_key GROUP BY k").collect()}
     assert got == {1: "aa", 2: "c", 3: None}
+
+
+def test_files_of_a_table_with_their_rows(spark, data_root, tmp_path):
+    path = str(tmp_path / "access_log.parquet")
+    log = spark.read.parquet(f"{data_root}/sf0.001/access_log.parquet")
+    log.limit(0).write.parquet(path)
+    log.limit(90).repartition(3).write.mode("append").parquet(path)
+    got = Ad.file_inventory(spark, str(tmp_path)).collect()
+    assert sorted(r.rows for r in got)[-3:] == [30, 30, 30] and sum(r.rows for r in got) == 90
+    sizes = {f.name: f.stat().st_size for f in tmp_path.rglob("*.parquet") if f.is_file()}
+    assert {r.path.rsplit("/", 1)[1]: r.size for r in got if r.path.endswith(".parquet")} == sizes
