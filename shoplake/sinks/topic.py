@@ -40,8 +40,8 @@ def topic_records(df: DataFrame, key: str | Column | None, value_cols: Sequence[
 
 
 def write_topic(records: DataFrame, servers: str, topic: str, options: dict | None = None) -> None:
-    """Publish ``key``/``value`` (and ``partition`` if present) to a topic."""
-    cols = ["key", "value"] + (["partition"] if "partition" in records.columns else [])
+    """Publish ``value``, with ``key`` and ``partition`` if present, to a topic."""
+    cols = [c for c in ("key", "value", "partition") if c in records.columns]
     (records.select(*cols).write.format("kafka")
      .option("kafka.bootstrap.servers", servers).option("topic", topic)
      .options(**(options or {})).save())
