@@ -26,7 +26,7 @@ def _time(df: DataFrame, ts: str) -> Column:
 def int_avg(col) -> Column:
     """Integer mean truncated toward zero; NULL when no value is present."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(F.count(c) > 0, (F.sum(c) / F.count(c)).cast("int"))
+    return F.when(F.count(c) > 0, F.call_function("div", F.sum(c), F.count(c)).cast("int"))
 
 
 def _windowed(df: DataFrame, keys: Sequence[str], w: Column, aggs: Mapping[str, Column]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ordered, patterns
+from ..operators.windows import int_avg
 from ..session import scratch_path
 from ..sources.tables import load
 from ..streaming import alarms, disorder, ranges, spikes
@@ -44,12 +45,6 @@ def _window_cols(w="w"):
     return [F.col(f"{w}.start").alias("window_start"), F.col(f"{w}.end").alias("window_end")]
 
 
-def int_avg(col) -> F.Column:
-    """Integer mean truncated toward zero; NULL when no value is present."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(F.count(c) > 0, (F.sum(c) / F.count(c)).cast("int"))
-
-
 # --- event-time windows ---------------------------------------------------
 
 def sensor_tumble_stats(spark: SparkSession, data_dir: str) -> DataFrame:

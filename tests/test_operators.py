@@ -249,3 +249,10 @@ def test_fractions_longer_than_microseconds_are_cut(spark):
     df = spark.createDataFrame([("2024-01-01 00:00:00.1234567",), ("2024-01-01 00:00:00.5",), ("2024-01-01 00:00:00.",)], "t string")
     got = [r[0] for r in df.select(F.date_format(parse_with_fraction("t"), "ss.SSSSSS")).collect()]
     assert got == ["00.123456", "00.500000", None]
+
+
+def test_integer_means_are_exact_and_truncated(spark):
+    near = 2**31 - 1
+    rows = [("a", -7), ("a", 0), ("b", None), ("c", 7), ("c", None), ("c", 2), ("d", near), ("d", near), ("d", near - 1)]
+    means = spark.createDataFrame(rows, "k string, v int").groupBy("k").agg(Wn.int_avg("v").alias("m"))
+    assert {r.k: r.m for r in means.collect()} == {"a": -3, "b": None, "c": 4, "d": near - 1}
