@@ -9,7 +9,8 @@ vectorised pandas code, so there is no per-row Python call.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark import SparkFiles
@@ -22,19 +23,20 @@ def ship_file(df: DataFrame, path: str) -> str:
     return os.path.basename(path.rstrip("/"))
 
 
-def ship_folder(df: DataFrame, path: str) -> str:
-    """Send a folder (on any file system Spark reads) to every executor."""
-    df.sparkSession.sparkContext.addFile(path, recursive=True)
-    return os.path.basename(path.rstrip("/"))
+def ship_folder(df: DataFrame, path: str) -> list[str]:
+    """Send the data files of a folder (on any file system Spark reads) to
+    every executor; returns the names to open them by.  The files go one by
+    one, as a cluster takes no whole folder from a local path."""
+    files = sorted(df.sparkSession.read.text(path).inputFiles())
+    return [unquote(ship_file(df, f)) for f in files]
 
 
-def read_lines(local_folder: str) -> list[str]:
-    """All lines of the data files in a shipped folder."""
+def read_lines(paths: Iterable[str]) -> list[str]:
+    """All lines that are not empty of the given local files."""
     lines: list[str] = []
-    for name in sorted(os.listdir(local_folder)):
-        if not name.startswith(("_", ".")):
-            with open(os.path.join(local_folder, name), encoding="utf-8") as fh:
-                lines += [ln.rstrip("\n") for ln in fh if ln.rstrip("\n")]
+    for path in paths:
+        with open(path, encoding="utf-8") as fh:
+            lines += [ln.rstrip("\n") for ln in fh if ln.rstrip("\n")]
     return lines
 
 

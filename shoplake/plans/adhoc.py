@@ -98,10 +98,10 @@ def write_side_file(spark: SparkSession, words: list[str]) -> str:
 def flag_blocked(log: DataFrame, side_folder: str) -> DataFrame:
     """Each log row with ``blocked`` set when its line holds a word from the
     shipped side folder; the words are read once per task."""
-    name = partitions.ship_folder(log, side_folder)
+    names = partitions.ship_folder(log, side_folder)
 
     def setup() -> list[str]:
-        return partitions.read_lines(partitions.side_file_path(name))
+        return partitions.read_lines(map(partitions.side_file_path, names))
 
     def flag(batch: pd.DataFrame, words: list[str]) -> pd.DataFrame:
         hit = pd.Series(False, index=batch.index)

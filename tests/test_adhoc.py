@@ -18,6 +18,19 @@ def test_matches_sql(spark, data_root, sf, fn, sql):
     assert_same(fn(spark, d), d, sql)
 
 
+def test_side_folder_is_shipped_file_by_file(spark, tmp_path, monkeypatch):
+    """A cluster refuses a whole folder from a local path."""
+    sent, add = [], type(spark.sparkContext).addFile
+    monkeypatch.setattr(type(spark.sparkContext), "addFile", lambda sc, path, *a, **kw: (sent.append(path), add(sc, path, *a, **kw)))
+    folder = tmp_path / "blocked words"
+    spark.createDataFrame([("drop",), ("alert",)], "value string").repartition(2).write.text(str(folder))
+    log = spark.createDataFrame([("h", None, "a drop"), ("h", None, "alert"), ("h", None, "fine"), ("h", None, None)],
+                                "log_host string, received_at timestamp, line string")
+    got = {r.line: r.blocked for r in Ad.flag_blocked(log, str(folder)).collect()}
+    assert got == {"a drop": True, "alert": True, "fine": False, None: False}
+    assert sent and all(path.endswith(".txt") for path in sent)
+
+
 def test_longest_word_ties_and_nulls():
     import pandas as pd
     assert Ad.longest(pd.Series(["bb", "aa", None, "c"])) == "aa"
