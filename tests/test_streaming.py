@@ -2,6 +2,9 @@
 stopped and restarted from their checkpoints; the final state must equal
 the batch query over the whole table."""
 
+import random
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -331,6 +334,30 @@ def test_spikes_are_the_same_for_any_batches(spark, data_root, sf, step):
     assert_same(S.sensor_temp_spikes_stream(spark, d, step), d, S.SENSOR_TEMP_SPIKES_STREAM_SQL)
 
 
+def planned(df, operator):
+    """How often an operator stands in the physical plan of ``df``."""
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    return len(re.findall(rf"(?m)^[ :+*()0-9-]*{operator} \[", plan))
+
+
+def test_late_readings_are_found_in_one_pass(spark):
+    """Made-up readings whose ids leave wide gaps."""
+    from shoplake.streaming import disorder
+    rnd = random.Random(5)
+    ids = sorted(rnd.sample(range(900_000), 400))
+    data = [(i, "a", 1000 + n + rnd.choice([0, 0, -2, -5, 4]), 20) for n, i in enumerate(ids)]
+    readings = spark.createDataFrame(data, "reading_id long, sensor_id string, tp long, temp int").repartition(5)
+    for high in (None, 1100):
+        want, top = [], high
+        for row in data:
+            if top is None or row[2] >= top - 2:
+                want.append(row)
+            top = max(row[2], top or 0)
+        kept, newest = disorder.in_time(readings, high, 2)
+        assert sorted(map(tuple, kept.collect())) == want and newest == top
+    assert planned(kept, "Window") == 2  # the readings, and the highest times of id ranges
+
+
 def test_spikes_come_once_when_complete_and_state_shrinks(spark, tmp_path):
     """Made-up readings; the second batch comes twice."""
     from shoplake.sinks.tables import read_version
