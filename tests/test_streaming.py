@@ -358,6 +358,12 @@ def test_late_readings_are_found_in_one_pass(spark):
     assert planned(kept, "Window") == 2  # the readings, and the highest times of id ranges
 
 
+def test_live_frames_sort_readings_once(spark):
+    from shoplake.streaming import disorder
+    rows = spark.createDataFrame([(1, "a", 5, 20, 20)], "reading_id long, sensor_id string, tp long, temp int, top int")
+    assert planned(disorder.Frames().over(rows), "Sort") == 1
+
+
 def test_spikes_come_once_when_complete_and_state_shrinks(spark, tmp_path):
     """Made-up readings; the second batch comes twice."""
     from shoplake.sinks.tables import read_version
