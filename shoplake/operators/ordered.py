Shuffle ordinary addresses once for their visits

Symptom: access_visit_sessions shuffled several times the size of the log it reads.
Evidence: Every request went through the shuffles that only very busy addresses need: by address and time slot twice, again for the join with the slots' summary, and twice more to count distinct paths. On 602,995 log lines that wrote and read 137 MB.
Fix: Addresses with more than a thousandth of all requests (fewer than 1,000 at any size) are still spread over tasks by time. All others are shuffled once by address, and their visits are found and summed up there.
Effect: at 1 GB of input CPU 481 -> 392 s, shuffle 1.41 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.68 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 218 -> 168 MB; at 6 GB of input CPU 1614 -> 983 s, shuffle 8.35 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 4.07 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 1107 -> 403 MB; with hot keys, at 1 GB of input CPU 496 -> 313 s, shuffle 1.41 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.68 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 218 -> 168 MB.

@@ -123,7 +123,15 @@ def _order_exprs(order: Sequence[Column]) -> list[Column]:
     return [o.alias(f"_o{i}") for i, o in enumerate(order)]
 
 
-def sessions(df: DataFrame, keys: Sequence[str], bucket: Column, ts: Column, gap,
+def busy_keys(df: DataFrame, key: str, share: int = 1000) -> list:
+    """Values of ``key`` that hold more than one row in ``share``: fewer than
+    ``share`` values, however large ``df`` is.  NULL is never among them."""
+    limit = df.count() / share
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return [row[key] for row in counts.where(F.col("_rows") > limit).collect()]
+
+
+def sessions(df: DataFrame, keys: Sequence[str], bucket: Column | None, ts: Column, gap,
              name: str = "session_start") -> DataFrame:
     """Gap sessions per key: a session starts at the key's first row and at
     every row whose ``ts`` is more than ``gap`` after the previous row's.
@@ -136,8 +144,14 @@ def sessions(df: DataFrame, keys: Sequence[str], bucket: Column, ts: Column, gap
     bucket's first session continues the one open at the end of the bucket
     before, and where that one started.  Only rows of a bucket's first
     session take the carried start.
+
+    With ``bucket`` None one sorted pass handles each whole key.  Rows then
+    move only once and stay partitioned by ``keys``, but one task gets all rows
+    of a key, so leave out the keys that ``busy_keys`` finds.
     """
     keys = list(keys)
+    if bucket is None:
+        return _whole_key_sessions(df, keys, ts, gap, name)
     d = df.withColumn("_ts", ts)
     if dict(d.dtypes)["_ts"].startswith("timestamp"):
         is_ts, num, gap_v = True, F.unix_micros(F.col("_ts")), int(gap * 1_000_000)
@@ -166,6 +180,18 @@ def sessions(df: DataFrame, keys: Sequence[str], bucket: Column, ts: Column, gap
     return out.withColumn(name, sess).drop("_ts", "_n", BUCKET, "_new", "_ls", "_first", "_fs")
 
 
+def _whole_key_sessions(df: DataFrame, keys: Sequence[str], ts: Column, gap, name: str) -> DataFrame:
+    w = Window.partitionBy(*_cols(keys)).orderBy(ts)
+    prev = F.lag(ts).over(w)
+    if df.select(ts.alias("_ts")).dtypes[0][1].startswith("timestamp"):
+        apart = F.unix_micros(ts) - F.unix_micros(prev) > int(gap * 1_000_000)
+    else:
+        apart = ts - prev > gap
+    start = F.when(prev.isNull() | apart, ts)
+    return df.withColumn("_start", start).withColumn(name, F.max("_start").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).drop("_start")
+
+
 def trailing_range_frame(df: DataFrame, keys: Sequence[str], ts: Column, width: int, span: int,
                          specs: Sequence[tuple[str, str, Column]]) -> DataFrame:
     """Aggregates over rows of the key with ``ts - span <= t <= ts`` (numeric ts).

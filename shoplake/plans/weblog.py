@@ -168,9 +168,10 @@ def access_clicks_per_ip_hour(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("ip", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "clicks"))
 
 
-def with_visits(requests: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 600) -> DataFrame:
-    """Requests with the start of the visit that they belong to."""
-    bucket = F.floor(F.unix_seconds("request_time") / bucket_seconds)
+def with_visits(requests: DataFrame, gap_minutes: int = 30, bucket_seconds: int | None = 600) -> DataFrame:
+    """Requests with the start of the visit that they belong to.  With
+    ``bucket_seconds`` None one task handles each whole address."""
+    bucket = None if bucket_seconds is None else F.floor(F.unix_seconds("request_time") / bucket_seconds)
     return ordered.sessions(requests, ["ip"], bucket, F.col("request_time"), gap_minutes * 60)
 
 
@@ -231,19 +232,37 @@ def access_section_flow(spark: SparkSession, data_dir: str, gap_minutes: int = 3
 def access_visit_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30,
                           bucket_seconds: int = 600) -> DataFrame:
     """Visits per address: a new visit starts after more than ``gap_minutes``
-    of silence; requests exactly that far apart share a visit."""
+    of silence; requests exactly that far apart share a visit.
+
+    Requests of ordinary addresses are shuffled once, by address, and summed
+    up where they are.  Only the busiest addresses are spread over tasks by
+    time and path, which takes several shuffles."""
     requests, _ = split_log_lines(access_log(spark, data_dir))
-    # The session steps read their input twice; staging the three columns
-    # they need as a table in the shared checkpoint folder parses the log
-    # once instead of once per read.
-    visits = stage(requests.select("ip", "request_time", "path"), "visit-requests")
-    s = with_visits(visits, gap_minutes, bucket_seconds)
-    return (s.groupBy("ip", "session_start")
-            .agg(F.max("request_time").alias("_last"), F.count(F.lit(1)).alias("requests"),
-                 F.count_distinct("path").alias("distinct_paths"))
-            .select("ip", "session_start",
-                    (F.col("_last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
-                    "requests", "distinct_paths"))
+    # The steps below read their input several times; staging the three
+    # columns they need as a table in the shared checkpoint folder parses the
+    # log once instead of once per read.
+    rows = stage(requests.select("ip", "request_time", "path"), "visit-requests")
+    busy = F.col("ip").isin(ordered.busy_keys(rows, "ip"))
+
+    spread = (with_visits(rows.where(busy), gap_minutes, bucket_seconds).groupBy("ip", "session_start")
+              .agg(F.max("request_time").alias("_last"), F.count(F.lit(1)).alias("requests"),
+                   F.count_distinct("path").alias("distinct_paths")))
+
+    # In path order, the running figures at a visit's last row are its totals.
+    # One more sort takes less memory than hash tables of all visits and paths.
+    visit = Window.partitionBy("ip", "session_start").orderBy("path")
+    so_far = visit.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = (with_visits(rows.where(~busy), gap_minutes, None)
+             .select("ip", "session_start", F.max("request_time").over(so_far).alias("_last"),
+                     F.row_number().over(visit).cast("bigint").alias("requests"),
+                     F.dense_rank().over(visit).cast("bigint").alias("distinct_paths"),
+                     F.lead(F.lit(True)).over(visit).isNull().alias("_ends"))
+             .where("_ends").drop("_ends"))
+
+    return whole.unionByName(spread).select(
+        "ip", "session_start",
+        (F.col("_last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
+        "requests", "distinct_paths")
 
 
 def access_path_counts_per_batch(spark: SparkSession, data_dir: str, batch_seconds: int = 1) -> DataFrame:

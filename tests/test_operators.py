@@ -220,6 +220,27 @@ def test_sessions_across_many_small_buckets(spark, seed):
     assert got == want
 
 
+def test_whole_key_sessions_equal_bucketed_ones(spark):
+    from shoplake.operators import ordered
+
+    times = [("a", 0), ("a", 5), ("a", 5), ("a", 11), ("a", 40), ("b", 7), (None, 1), (None, 6), (None, 30), ("b", None)]
+    df = spark.createDataFrame(times, "k string, t bigint").withColumn("at", F.timestamp_seconds("t"))
+    for ts, seconds in (("t", F.col("t")), ("at", F.unix_seconds("at"))):
+        whole = ordered.sessions(df, ["k"], None, F.col(ts), 5)
+        bucketed = ordered.sessions(df, ["k"], F.floor(seconds / 10), F.col(ts), 5)
+        assert whole.schema == bucketed.schema
+        assert rows(whole, "k", "t", "session_start") == rows(bucketed, "k", "t", "session_start")
+
+
+def test_busy_keys_hold_more_than_their_share(spark):
+    from shoplake.operators import ordered
+
+    df = spark.createDataFrame([("a",)] * 5 + [(None,)] * 4 + [("b",)] * 2 + [("c",)], "k string")
+    assert ordered.busy_keys(df, "k", 4) == ["a"]
+    assert sorted(ordered.busy_keys(df, "k", 12)) == ["a", "b"]
+    assert ordered.busy_keys(df.limit(0), "k") == []
+
+
 def test_ordered_helpers_keep_null_keys(spark):
     from pyspark.sql import Window
     from shoplake.operators import ordered

@@ -1,3 +1,6 @@
+import datetime
+
+import pandas as pd
 import pytest
 
 from shoplake.plans import weblog as W
@@ -42,3 +45,30 @@ def test_approx_visitors_within_bound(spark, data_root):
     est = W.access_unique_visitors_approx(spark, d).first()["uv_estimate"]
     exact = duck(d, W.ACCESS_UNIQUE_VISITORS_SQL)["uv"][0]
     assert abs(est - exact) <= 0.05 * exact
+
+
+def made_up_log(folder, requests):
+    """A log of made-up requests ``(address, seconds, path)`` and two broken lines."""
+    start = datetime.datetime(2024, 3, 4, tzinfo=datetime.timezone.utc)
+    lines = [f'{ip} - - [{start + datetime.timedelta(seconds=s):%d/%b/%Y:%H:%M:%S} +0000] "GET {path} HTTP/1.1" 200 1 "-" "test"'
+             for ip, s, path in requests]
+    log = pd.DataFrame({"log_host": "web", "received_at": start, "line": [*lines, None, "no request"]})
+    log.astype({"received_at": "datetime64[us, UTC]"}).to_parquet(folder / "access_log.parquet")
+    return str(folder)
+
+
+def test_visits_of_ordinary_addresses_take_one_shuffle(spark, tmp_path):
+    d = made_up_log(tmp_path, [(f"10.0.{i // 250}.{i % 250}", i, "/") for i in range(1500)])
+    visits = W.access_visit_sessions(spark, d)
+    assert visits._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert_same(visits, d, W.ACCESS_VISIT_SESSIONS_SQL)
+
+
+def test_visits_of_busy_and_ordinary_addresses(spark, tmp_path):
+    # Half an hour and one second more between requests, repeated requests,
+    # paths that return within a visit and in the next one.
+    steps = [(0, "/a"), (0, "/a"), (1800, "/b"), (1801, "/a"), (3602, "/a"), (3602, "/c")]
+    ordinary = [(f"10.0.{i // 250}.{i % 250}", i + s, path) for i in range(1200) for s, path in steps]
+    busy = [("10.9.9.9", i * 97 + i // 50 * 1801, f"/{i % 7}") for i in range(900)]
+    d = made_up_log(tmp_path, ordinary + busy)
+    assert_same(W.access_visit_sessions(spark, d), d, W.ACCESS_VISIT_SESSIONS_SQL)
